@@ -40,13 +40,14 @@ def category_counts(acts: DataFrame) -> DataFrame:
         F.sum("c").alias("click_count"), F.sum("o").alias("order_count"), F.sum("p").alias("pay_count"))
 
 
-HOT_ORDER = [F.col("click_count").desc(), F.col("order_count").desc(), F.col("pay_count").desc(),
-             F.col("category_id")]
+def hot_order() -> list:
+    return [F.col("click_count").desc(), F.col("order_count").desc(), F.col("pay_count").desc(),
+            F.col("category_id")]
 
 
 def hot_categories(acts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` hottest categories by clicks, then orders, then payments."""
-    return top_k(category_counts(acts), HOT_ORDER, k).select(
+    return top_k(category_counts(acts), hot_order(), k).select(
         "rank", "category_id", "click_count", "order_count", "pay_count")
 
 
