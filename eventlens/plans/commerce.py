@@ -190,7 +190,7 @@ def search_keyword_pii_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ACTIONS = f"WITH actions AS ({VISIT_ACTIONS_SQL})"
 
-CATEGORY_COUNTS_SQL = _ACTIONS + """,
+_CATEGORY_RANKING = _ACTIONS + """,
 events AS (
   SELECT click_category_id AS category_id, 1 AS c, 0 AS o, 0 AS p FROM actions WHERE action_type = 'click'
   UNION ALL SELECT unnest(order_category_ids), 0, 1, 0 FROM actions WHERE action_type = 'order'
@@ -205,11 +205,11 @@ events AS (
   FROM counts
 )"""
 
-HOT_CATEGORIES_TOP10_SQL = CATEGORY_COUNTS_SQL + """
+HOT_CATEGORIES_TOP10_SQL = _CATEGORY_RANKING + """
 SELECT rank, category_id, click_count, order_count, pay_count FROM ranked WHERE rank <= 10
 """
 
-HOT_CATEGORY_TOP_SESSIONS_SQL = CATEGORY_COUNTS_SQL + """,
+HOT_CATEGORY_TOP_SESSIONS_SQL = _CATEGORY_RANKING + """,
 sessions AS (
   SELECT click_category_id AS category_id, session_id, count(*) AS click_count
   FROM actions

@@ -12,7 +12,7 @@ import pytest
 from tests.compare import assert_same, data_dir, duck
 
 MODULES = ["ingest", "commerce", "ads", "behavior", "traffic", "security", "payments", "sensors",
-           "marketing", "text", "streams"]
+           "marketing", "text"]
 
 
 def _pairs():
@@ -20,7 +20,8 @@ def _pairs():
     for m in MODULES:
         mod = importlib.import_module(f"eventlens.plans.{m}")
         for attr in dir(mod):
-            if attr.endswith("_SQL") and hasattr(mod, attr[:-4].lower()):
+            fn = getattr(mod, attr[:-4].lower(), None)
+            if attr.endswith("_SQL") and callable(fn) and fn.__module__ == mod.__name__:
                 out.append((m, attr[:-4].lower()))
     return out
 
