@@ -40,8 +40,8 @@ def per_batch_counts(events: DataFrame, batch_millis: int = 3000) -> DataFrame:
     return events.groupBy(start.alias("batch_start"), "behavior").agg(F.count(F.lit(1)).alias("event_count"))
 
 
-def market_per_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marketing event counts per three-second micro-batch."""
+def market_counts_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketing event counts per behaviour and three-second interval of event time."""
     return per_batch_counts(market_events(spark, data_dir))
 
 
@@ -56,7 +56,7 @@ SELECT channel || '-' || behavior AS doc_id, channel, behavior, count(*) AS even
 FROM market_events WHERE channel IS NOT NULL GROUP BY 2, 3
 """
 
-MARKET_PER_BATCH_COUNTS_SQL = """
+MARKET_COUNTS_PER_INTERVAL_SQL = """
 SELECT make_timestamp((ts - ts % 3000) * 1000) AS batch_start, behavior, count(*) AS event_count
 FROM market_events GROUP BY 1, 2
 """
