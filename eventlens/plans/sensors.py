@@ -161,20 +161,17 @@ def sensor_mean_level(spark: SparkSession, data_dir: str) -> DataFrame:
 PROFILE_SCHEMA = "id string, window_start timestamp, window_end timestamp, reading_count bigint, levels array<int>"
 
 
-def _levels_in_order(window: pd.DataFrame) -> pd.DataFrame:
+def _levels_in_order(window) -> list[tuple]:
     """User code for one window: the levels in reading order."""
-    ordered = window.sort_values(["ts", "recv_ts", "vc"], kind="mergesort")
-    return pd.DataFrame({
-        "id": [ordered["id"].iloc[0]], "window_start": [ordered["window_start"].iloc[0]],
-        "window_end": [ordered["window_end"].iloc[0]], "reading_count": [len(ordered)],
-        "levels": [ordered["vc"].astype("int32").tolist()],
-    })
+    return [(window["id"][0], window["window_start"][0], window["window_end"][0], len(window),
+             window["vc"].tolist())]
 
 
 def sensor_minute_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor-minute handed to user code, which lists the levels in order."""
     rd = readings(spark, data_dir).select("id", "ts", "recv_ts", "vc", "event_time")
-    return window_apply(rd, ["id"], "event_time", "1 minute", _levels_in_order, PROFILE_SCHEMA)
+    return window_apply(rd, ["id"], "event_time", "1 minute", _levels_in_order, PROFILE_SCHEMA,
+                        order=READING_ORDER)
 
 
 def sensor_moving_sum3(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,8 +185,8 @@ NO_DROP_SCHEMA = "id string, armed_ts bigint, alert_ts bigint"
 
 
 def _no_drop_scan(span: int):
-    def scan(piece: pd.DataFrame) -> list[tuple]:
-        sensor = piece["id"].iloc[0]
+    def scan(piece) -> list[tuple]:
+        sensor = piece["id"][0]
         rows = []
         timer = armed = None
         for ts, drop in zip(piece["ts"].tolist(), piece["_drop"].tolist()):
@@ -200,7 +197,7 @@ def _no_drop_scan(span: int):
                 timer = None
             elif timer is None:
                 timer, armed = ts + span, ts
-        after = piece["_next_ts"].iloc[-1]
+        after = piece["_next_ts"][-1]
         if timer is not None and (pd.isna(after) or after > timer):
             rows.append((sensor, armed, timer))
         return rows
@@ -256,7 +253,7 @@ TOP3_SCHEMA = "id string, seq bigint, ts bigint, top3 array<int>"
 
 
 def _running_top(k: int):
-    def scan(sensor: pd.DataFrame) -> list[tuple]:
+    def scan(sensor) -> list[tuple]:
         best: list[int] = []
         rows = []
         for seq, (ident, ts, vc) in enumerate(zip(sensor["id"].tolist(), sensor["ts"].tolist(),
