@@ -175,3 +175,119 @@ def running(df: DataFrame, keys: Sequence[str], order: OrderSpec, aggs: dict[str
     for name, agg in aggs.items():
         df = df.withColumn(name, agg.over(w))
     return df
+
+
+class KeyedRanges:
+    """Per-key ordered scans that split hot keys over many tasks.
+
+    Each key's rows, in ``order``, are cut into ranges: the range of a row is
+    found from quantile bounds of ``hash(key) + (by - min) / (max - min + 1)``
+    (``by`` is the numeric first order column, the hash has 20 bits), which
+    grows with ``by`` inside every key,
+    so a key's ranges follow its order and a key holding a third of all rows
+    is spread over about a third of the ranges. Rows equal in ``by`` share
+    a range. Window functions then run per key and range, and a summary
+    table with one row per key and range carries counts, sums, maxima and
+    neighbouring rows across range boundaries.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], by: str,
+                 ranges: int | None = None):
+        self.keys, self.order = list(keys), list(order)
+        lo, hi = df.agg(F.min(by), F.max(by)).first()
+        bounds: list[float] = []
+        spot = F.lit(0.0)
+        if lo is not None:
+            width = float(hi) - float(lo) + 1.0
+            spot = (F.pmod(F.xxhash64(*self.keys), F.lit(1 << 20)).cast("double")
+                    + (F.col(by).cast("double") - float(lo)) / width)
+            probe = df.select(spot.alias("_spot")).where(F.col("_spot").isNotNull())
+            bounds = quantile_bounds(probe, "_spot", ranges)
+        self.df = df.withColumn("_range", range_bucket(spot, bounds) if bounds else F.lit(0))
+        self._local = Window.partitionBy(*self.keys, "_range").orderBy(*_cols(self.order))
+        self._across = Window.partitionBy(*self.keys).orderBy("_range")
+
+    def scan(self, df: DataFrame | None = None, seq: str | None = None, sums: dict[str, str] | None = None,
+             maxima: dict[str, Column] | None = None, lag: Sequence[str] = (), lead: Sequence[str] = (),
+             lag_prefix: str = "prev_", lead_prefix: str = "next_") -> DataFrame:
+        """Add, per key in order: ``seq`` (1, 2, ...), running ``sums``, running ``maxima``
+        (of any orderable expression), and the previous (``lag``) or next (``lead``) row's values.
+
+        ``df`` defaults to the ranged input; a later scan may pass an earlier
+        scan's output, which still carries the ``_range`` column.
+        """
+        base = self.df if df is None else df
+        sums, maxima = sums or {}, maxima or {}
+        frame = self._local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = base.withColumn("_lrn", F.row_number().over(self._local))
+        for name, col in sums.items():
+            local = local.withColumn(f"_ls_{name}", F.sum(col).over(frame))
+        for name, expr in maxima.items():
+            local = local.withColumn(f"_lm_{name}", F.max(expr).over(frame))
+        for c in lag:
+            local = local.withColumn(f"_lag_{c}", F.lag(c).over(self._local))
+        for c in lead:
+            local = local.withColumn(f"_lead_{c}", F.lead(c).over(self._local))
+
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        aggs += [F.sum(col).alias(f"_ts_{name}") for name, col in sums.items()]
+        aggs += [F.max(expr).alias(f"_tm_{name}") for name, expr in maxima.items()]
+        order_struct = F.struct(*self.order)
+        if lag:
+            aggs.append(F.max_by(F.struct(*lag), order_struct).alias("_last"))
+        if lead:
+            aggs.append(F.min_by(F.struct(*lead), order_struct).alias("_first"))
+        summary = base.groupBy(*self.keys, "_range").agg(*aggs)
+        before = self._across.rowsBetween(Window.unboundedPreceding, -1)
+        carry = [*self.keys, "_range", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n")]
+        carry += [F.coalesce(F.sum(f"_ts_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums]
+        carry += [F.max(f"_tm_{n}").over(before).alias(f"_offm_{n}") for n in maxima]
+        if lag:
+            carry.append(F.lag("_last").over(self._across).alias("_prev_last"))
+        if lead:
+            carry.append(F.lead("_first").over(self._across).alias("_next_first"))
+        # One row per key and range: small next to the rows it annotates.
+        out = local.join(summary.select(*carry), [*self.keys, "_range"])
+        if seq:
+            out = out.withColumn(seq, (F.col("_lrn") + F.col("_off_n")).cast("long"))
+        for name in sums:
+            out = out.withColumn(name, F.col(f"_ls_{name}") + F.col(f"_off_{name}"))
+        for name in maxima:
+            out = out.withColumn(name, F.greatest(f"_lm_{name}", f"_offm_{name}"))
+        for c in lag:
+            out = out.withColumn(f"{lag_prefix}{c}", F.when(F.col("_lrn") == 1, F.col(f"_prev_last.{c}"))
+                                 .otherwise(F.col(f"_lag_{c}")))
+        for c in lead:
+            out = out.withColumn(f"{lead_prefix}{c}", F.when(F.col("_lrn") == F.col("_n"), F.col(f"_next_first.{c}"))
+                                 .otherwise(F.col(f"_lead_{c}")))
+        helpers = ["_lrn", "_n", "_off_n", "_prev_last", "_next_first"]
+        helpers += [f"_{p}_{n}" for n in sums for p in ("ls", "off")]
+        helpers += [f"_{p}_{n}" for n in maxima for p in ("lm", "offm")]
+        helpers += [f"_lag_{c}" for c in lag] + [f"_lead_{c}" for c in lead]
+        return out.drop(*[h for h in helpers if h in out.columns])
+
+    def done(self, df: DataFrame) -> DataFrame:
+        """Drop the range column once a caller no longer needs it."""
+        return df.drop("_range")
+
+
+def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], by: str,
+               ranges: int | None = None, **kwargs) -> DataFrame:
+    """One ``KeyedRanges.scan`` with the range column dropped afterwards."""
+    kr = KeyedRanges(df, keys, order, by, ranges)
+    return kr.done(kr.scan(**kwargs))
+
+
+def moving_sums(df: DataFrame, keys: Sequence[str], seq: str, running: dict[str, str], rows: int) -> DataFrame:
+    """Sums over each row and the ``rows - 1`` rows before it, from running sums.
+
+    ``running`` maps an output name to a running-sum column; the window sum is
+    the running sum minus the running sum ``rows`` places earlier, found by an
+    equi-join on (key, seq), which spreads a hot key over all tasks.
+    """
+    earlier = df.select(*keys, (F.col(seq) + rows).alias(seq),
+                        *[F.col(col).alias(f"_early_{name}") for name, col in running.items()])
+    out = df.join(earlier, [*keys, seq], "left")
+    for name, col in running.items():
+        out = out.withColumn(name, F.col(col) - F.coalesce(F.col(f"_early_{name}"), F.lit(0)))
+    return out.drop(*[f"_early_{n}" for n in running])

@@ -4,13 +4,13 @@ keywords with personal data masked."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import flag_mobile_numbers, mask_emails
 from eventlens.operators.aggregates import share_summary
 from eventlens.operators.joins import bounded_broadcast
-from eventlens.operators.ordered import top_k, top_k_per_group
+from eventlens.operators.ordered import keyed_scan, top_k, top_k_per_group
 from eventlens.plans.ingest import VISIT_ACTIONS_SQL
 from eventlens.session import job_dir
 from eventlens.sources.logs import visit_actions
@@ -78,8 +78,9 @@ def page_conversion(acts: DataFrame, flow: tuple[int, ...] = (1, 2, 3, 4, 5, 6,
     Jumps are formed from all actions of a session in time order before any
     filtering; the rate divides direct a-to-b jumps by all views of a.
     """
-    w = Window.partitionBy("session_id").orderBy("action_time", "page_id")
-    jumps = acts.select("page_id", F.lead("page_id").over(w).alias("next_page"))
+    timed = acts.select("session_id", "page_id", "action_time", F.unix_seconds("action_time").alias("t"))
+    jumps = keyed_scan(timed, ["session_id"], ["t", "page_id"], "t", lead=["page_id"]).select(
+        "page_id", F.col("next_page_id").alias("next_page"))
     pairs = list(zip(flow[:-1], flow[1:]))
     nxt = F.element_at(F.map_from_arrays(F.array(*[F.lit(a) for a, _ in pairs]),
                                          F.array(*[F.lit(b) for _, b in pairs])), F.col("page_id"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import floor_seconds
 from eventlens.operators.aggregates import fold_all, two_level_agg
 from eventlens.operators.joins import asof_lookup, validity_ranges
-from eventlens.operators.ordered import (cumulative_by_value, global_scan, moving_agg, prior_max, running,
-                                         sequence_number, top_k_per_group)
+from eventlens.operators.ordered import (KeyedRanges, global_scan, keyed_scan, moving_sums, prior_max,
+                                         top_k_per_group)
 from eventlens.operators.udfs import ordered_group_scan, window_apply
 from eventlens.plans.ingest import SENSOR_READINGS_SQL
 from eventlens.sources.logs import sensor_readings
@@ -27,15 +27,21 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_readings(load(spark, data_dir, "sensor_log"))
 
 
-def numbered(rd: DataFrame) -> DataFrame:
-    return sequence_number(rd, ["id"], READING_ORDER, "seq").withColumn("seq", F.col("seq").cast("long"))
+def numbered(rd: DataFrame, sums: dict[str, str] | None = None) -> DataFrame:
+    """Readings numbered ``seq`` 1, 2, ... per sensor in reading order, with optional running sums.
+
+    Computed per sensor and range of its readings, so one busy sensor is
+    spread over many tasks.
+    """
+    return keyed_scan(rd, ["id"], READING_ORDER, "ts", seq="seq", sums=sums)
 
 
 def count_slides(rd: DataFrame, n: int = 5, slide: int = 2) -> DataFrame:
     """On every ``slide``-th reading of a sensor, count and sum of its last ``n`` readings."""
-    moved = moving_agg(numbered(rd), ["id"], READING_ORDER, n - 1,
-                       {"reading_count": F.count(F.lit(1)), "vc_sum": F.sum("vc")})
-    return moved.where(F.col("seq") % slide == 0).select("id", "seq", "ts", "reading_count", "vc_sum")
+    moved = moving_sums(numbered(rd, {"cum_vc": "vc"}), ["id"], "seq", {"vc_sum": "cum_vc"}, n)
+    return moved.where(F.col("seq") % slide == 0).select(
+        "id", "seq", "ts", F.least(F.col("seq"), F.lit(n)).cast("long").alias("reading_count"),
+        F.col("vc_sum").cast("long").alias("vc_sum"))
 
 
 def sensor_count_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +63,18 @@ def sensor_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_blocks(readings(spark, data_dir))
 
 
+def cumulative_counts(rd: DataFrame) -> DataFrame:
+    """Per reading, the sensor's count and level sum over readings at or before its time."""
+    per_second = rd.groupBy("id", "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("vc").alias("s"))
+    cum = keyed_scan(per_second, ["id"], ["ts"], "ts", sums={"cum_count": "n", "cum_vc_sum": "s"})
+    return rd.join(cum.select("id", "ts", "cum_count", "cum_vc_sum"), ["id", "ts"]).select(
+        "id", "ts", "vc", F.col("cum_count").cast("long").alias("cum_count"),
+        F.col("cum_vc_sum").cast("long").alias("cum_vc_sum"))
+
+
 def sensor_cumulative_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, the sensor's reading count and level sum up to its event time."""
-    rd = readings(spark, data_dir)
-    return cumulative_by_value(rd, ["id"], "ts", {"cum_count": F.count(F.lit(1)),
-                                                  "cum_vc_sum": F.sum("vc")}).select(
-        "id", "ts", "vc", "cum_count", "cum_vc_sum")
+    return cumulative_counts(readings(spark, data_dir))
 
 
 def sensor_daily_max_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +126,9 @@ def sensor_hourly_max_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jump_alerts(rd: DataFrame, threshold: int = 10) -> DataFrame:
     """Readings whose level differs from the sensor's previous reading by more than ``threshold``."""
-    w = Window.partitionBy("id").orderBy(*READING_ORDER)
-    prev = rd.select("id", "ts", "vc", F.lag("ts").over(w).alias("prev_ts"), F.lag("vc").over(w).alias("prev_vc"))
-    return prev.where(F.abs(F.col("vc") - F.col("prev_vc")) > threshold)
+    prev = keyed_scan(rd.select("id", "ts", "recv_ts", "vc"), ["id"], READING_ORDER, "ts", lag=["ts", "vc"])
+    return prev.where(F.abs(F.col("vc") - F.col("prev_vc")) > threshold).select(
+        "id", "ts", "vc", "prev_ts", "prev_vc")
 
 
 def sensor_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,11 +186,16 @@ def sensor_minute_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
                         order=READING_ORDER)
 
 
+def moving_window(rd: DataFrame, rows: int = 3) -> DataFrame:
+    """Count and level sum of each reading and the ``rows - 1`` readings before it."""
+    moved = moving_sums(numbered(rd, {"cum_vc": "vc"}), ["id"], "seq", {"win_sum": "cum_vc"}, rows)
+    return moved.select("id", "seq", "ts", "vc", F.least(F.col("seq"), F.lit(rows)).cast("long").alias("win_count"),
+                        F.col("win_sum").cast("long").alias("win_sum"))
+
+
 def sensor_moving_sum3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and sum of each sensor's last three readings after every reading."""
-    moved = moving_agg(numbered(readings(spark, data_dir)), ["id"], READING_ORDER, 2,
-                       {"win_count": F.count(F.lit(1)), "win_sum": F.sum("vc")})
-    return moved.select("id", "seq", "ts", "vc", "win_count", "win_sum")
+    return moving_window(readings(spark, data_dir))
 
 
 NO_DROP_SCHEMA = "id string, armed_ts bigint, alert_ts bigint"
@@ -189,7 +206,7 @@ def _no_drop_scan(span: int):
         sensor = piece["id"][0]
         rows = []
         timer = armed = None
-        for ts, drop in zip(piece["ts"].tolist(), piece["_drop"].tolist()):
+        for ts, drop in zip(piece["ts"].tolist(), piece["is_drop"].tolist()):
             if timer is not None and ts > timer:
                 rows.append((sensor, armed, timer))
                 timer = None
@@ -197,7 +214,7 @@ def _no_drop_scan(span: int):
                 timer = None
             elif timer is None:
                 timer, armed = ts + span, ts
-        after = piece["_next_ts"][-1]
+        after = piece["next_ts"][-1]
         if timer is not None and (pd.isna(after) or after > timer):
             rows.append((sensor, armed, timer))
         return rows
@@ -213,18 +230,13 @@ def no_drop_alerts(rd: DataFrame, span: int = 10) -> DataFrame:
     and after every pause longer than ``span``, so readings are cut into
     pieces there and each piece is replayed independently.
     """
-    w = Window.partitionBy("id").orderBy(*READING_ORDER)
-    prev_vc, prev_ts = F.lag("vc").over(w), F.lag("ts").over(w)
-    marked = rd.select("id", "ts", "recv_ts", "vc",
-                       F.coalesce(F.col("vc") < prev_vc, F.lit(False)).alias("_drop"),
-                       F.coalesce((F.col("vc") < prev_vc) | (F.col("ts") - prev_ts > span), F.lit(True))
-                       .cast("int").alias("_cut"),
-                       F.lead("ts").over(w).alias("_next_ts"))
-    pieces = marked.withColumn("_piece", F.sum("_cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    w_piece = Window.partitionBy("id", "_piece")
-    pieces = pieces.withColumn("_next_ts", F.last("_next_ts").over(
-        w_piece.orderBy(*READING_ORDER).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    return ordered_group_scan(pieces, ["id", "_piece"], READING_ORDER, _no_drop_scan(span), NO_DROP_SCHEMA)
+    kr = KeyedRanges(rd.select("id", "ts", "recv_ts", "vc"), ["id"], READING_ORDER, "ts")
+    near = kr.scan(lag=["vc", "ts"], lead=["ts"])
+    marked = (near.withColumn("is_drop", F.coalesce(F.col("vc") < F.col("prev_vc"), F.lit(False)))
+              .withColumn("cut", F.coalesce((F.col("vc") < F.col("prev_vc"))
+                                            | (F.col("ts") - F.col("prev_ts") > span), F.lit(True)).cast("int")))
+    pieces = kr.done(kr.scan(marked, sums={"piece": "cut"}))
+    return ordered_group_scan(pieces, ["id", "piece"], READING_ORDER, _no_drop_scan(span), NO_DROP_SCHEMA)
 
 
 def sensor_no_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,14 +246,12 @@ def sensor_no_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_stats(rd: DataFrame) -> DataFrame:
     """Running count, sum, mean and maximum per sensor, with the latest reading holding the maximum."""
-    seq = numbered(rd)
-    ran = running(seq, ["id"], READING_ORDER, {
-        "run_count": F.count(F.lit(1)), "run_sum": F.sum("vc"),
-        "_best": F.max(F.struct(F.col("vc"), F.col("seq"), F.col("ts"))),
-    })
-    return ran.select("id", "seq", "ts", "vc", "run_count", "run_sum",
-                      (F.col("run_sum") / F.col("run_count")).alias("run_avg"),
-                      F.col("_best.vc").alias("run_max"), F.col("_best.ts").alias("max_ts"))
+    best = F.struct(F.col("vc"), F.col("ts"), F.col("recv_ts"))
+    ran = keyed_scan(rd, ["id"], READING_ORDER, "ts", seq="seq", sums={"run_sum": "vc"}, maxima={"best": best})
+    return ran.select("id", "seq", "ts", "vc", F.col("seq").alias("run_count"),
+                      F.col("run_sum").cast("long").alias("run_sum"),
+                      (F.col("run_sum") / F.col("seq")).alias("run_avg"),
+                      F.col("best.vc").alias("run_max"), F.col("best.ts").alias("max_ts"))
 
 
 def sensor_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,27 +260,43 @@ def sensor_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP3_SCHEMA = "id string, seq bigint, ts bigint, top3 array<int>"
+LOCAL_TOP_SCHEMA = "id string, _range int, local_seq bigint, ts bigint, local_top array<int>"
 
 
 def _running_top(k: int):
-    def scan(sensor) -> list[tuple]:
+    def scan(part) -> list[tuple]:
         best: list[int] = []
         rows = []
-        for seq, (ident, ts, vc) in enumerate(zip(sensor["id"].tolist(), sensor["ts"].tolist(),
-                                                 sensor["vc"].tolist()), start=1):
+        ident, rng = part["id"][0], int(part["_range"][0])
+        for seq, (ts, vc) in enumerate(zip(part["ts"].tolist(), part["vc"].tolist()), start=1):
             if len(best) < k:
                 heapq.heappush(best, vc)
             elif vc > best[0]:
                 heapq.heapreplace(best, vc)
-            rows.append((ident, seq, ts, sorted(best, reverse=True)))
+            rows.append((ident, rng, seq, ts, sorted(best, reverse=True)))
         return rows
     return scan
 
 
 def running_top(rd: DataFrame, k: int = 3) -> DataFrame:
-    """After each reading, the sensor's ``k`` highest levels so far, in descending order."""
-    return ordered_group_scan(rd.select("id", "ts", "recv_ts", "vc"), ["id"], READING_ORDER, _running_top(k),
-                              TOP3_SCHEMA)
+    """After each reading, the sensor's ``k`` highest levels so far, in descending order.
+
+    Each range of a sensor's readings is scanned on its own; the top ``k`` of
+    all earlier ranges (a merge of their final top lists) is folded in after.
+    """
+    kr = KeyedRanges(rd.select("id", "ts", "recv_ts", "vc"), ["id"], READING_ORDER, "ts")
+    local = ordered_group_scan(kr.df, ["id", "_range"], READING_ORDER, _running_top(k), LOCAL_TOP_SCHEMA)
+    ends = local.groupBy("id", "_range").agg(F.max("local_seq").alias("n"),
+                                             F.max_by("local_top", "local_seq").alias("range_top"))
+    before = Window.partitionBy("id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select("id", "_range",
+                        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
+                        F.slice(F.sort_array(F.flatten(F.collect_list("range_top").over(before)), False), 1, k)
+                        .alias("carry_top"))
+    joined = local.join(carry, ["id", "_range"])
+    merged = F.slice(F.sort_array(F.concat("local_top", F.coalesce("carry_top", F.array().cast("array<int>"))),
+                                  False), 1, k)
+    return joined.select("id", (F.col("local_seq") + F.col("offset")).alias("seq"), "ts", merged.alias("top3"))
 
 
 def sensor_running_top3(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,12 +317,17 @@ def sensor_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_total(readings(spark, data_dir))
 
 
-def sessions(rd: DataFrame, gap: str = "5 seconds") -> DataFrame:
-    """Activity sessions per sensor, closed by ``gap`` without readings."""
-    per = rd.groupBy("id", F.session_window("event_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("reading_count"), F.max("vc").alias("vc_max"))
-    return per.select("id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                      "reading_count", "vc_max")
+def sessions(rd: DataFrame, gap: int = 5) -> DataFrame:
+    """Activity sessions per sensor: a reading more than ``gap`` seconds after the previous one starts a new one."""
+    kr = KeyedRanges(rd.select("id", "ts", "vc"), ["id"], ["ts"], "ts")
+    near = kr.scan(lag=["ts"]).withColumn(
+        "starts", F.coalesce(F.col("ts") - F.col("prev_ts") > gap, F.lit(True)).cast("int"))
+    numbered_sessions = kr.done(kr.scan(near, sums={"session_no": "starts"}))
+    per = numbered_sessions.groupBy("id", "session_no").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("reading_count"),
+        F.max("vc").alias("vc_max"))
+    return per.select("id", F.timestamp_seconds("first").alias("session_start"),
+                      F.timestamp_seconds(F.col("last") + gap).alias("session_end"), "reading_count", "vc_max")
 
 
 def sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,3 +221,29 @@ def test_relational_helpers(spark):
     typed = conform(spark.createDataFrame([(1, "a")], "n int, s string"),
                     spark.createDataFrame([], "s string, n long").schema)
     assert typed.columns == ["s", "n"] and dict(typed.dtypes)["n"] == "bigint"
+
+
+def test_keyed_ranges_split_a_hot_key_and_carry_across_ranges(spark):
+    from eventlens.operators.ordered import KeyedRanges, keyed_scan, moving_sums
+    random.seed(11)
+    data = [("hot", random.randint(0, 300), i, random.randint(0, 50)) for i in range(900)]
+    data += [(f"k{j}", random.randint(0, 300), 1000 + j, random.randint(0, 50)) for j in range(30)]
+    df = spark.createDataFrame(data, "k string, t long, id long, v long")
+    kr = KeyedRanges(df, ["k"], ["t", "id"], "t", ranges=12)
+    assert kr.df.where("k = 'hot'").select("_range").distinct().count() >= 6
+    out = kr.done(kr.scan(seq="seq", sums={"run": "v"}, maxima={"mx": F.col("v")}, lag=["v"], lead=["t"]))
+    out = moving_sums(out, ["k"], "seq", {"last3": "run"}, 3)
+    got = sorted((r.k, r.seq, r.run, r.mx, r.prev_v, r.next_t, r.last3) for r in out.collect())
+    expected = []
+    for key in {d[0] for d in data}:
+        rows_k = sorted((t, i, v) for k, t, i, v in data if k == key)
+        run, mx = 0, None
+        for n, (t, i, v) in enumerate(rows_k):
+            run += v
+            mx = v if mx is None else max(mx, v)
+            prev_v = rows_k[n - 1][2] if n else None
+            next_t = rows_k[n + 1][0] if n + 1 < len(rows_k) else None
+            last3 = sum(x[2] for x in rows_k[max(0, n - 2):n + 1])
+            expected.append((key, n + 1, run, mx, prev_v, next_t, last3))
+    assert got == sorted(expected)
+    assert keyed_scan(df, ["k"], ["t", "id"], "t", ranges=12, seq="seq").count() == len(data)
