@@ -17,34 +17,60 @@ from eventlens.functions.text import percent_half_even
 
 def sliding_window_sums(df: DataFrame, keys: Sequence[str], ts: str | Column, size: int, slide: int,
                         measures: dict[str, Column], first_start: Column | None = None,
-                        start: str = "window_start", end: str | None = "window_end") -> DataFrame:
+                        start: str = "window_start", end: str | None = "window_end",
+                        expand_limit: int = 16) -> DataFrame:
     """Sums of ``measures`` per key in windows ``[s, s + size)``, ``s`` a multiple of ``slide``.
 
-    Rows are first summed per pane of ``gcd(size, slide)`` seconds; only the
-    pane totals are copied into the ``size / slide`` windows that contain
-    them. ``ts`` is epoch seconds. ``first_start`` optionally gives, per row,
-    the earliest window start the row may count toward (later windows only).
-    Window bounds come out as timestamps.
+    Rows are first summed per pane of ``gcd(size, slide)`` seconds. ``ts`` is
+    epoch seconds; ``first_start`` optionally gives, per row, the earliest
+    window start the row may count toward (later windows only). Only windows
+    with a non-zero measure are returned; bounds come out as timestamps.
+
+    A pane belongs to a run of consecutive windows. With few windows per pane
+    (at most ``expand_limit``) the pane totals are copied into each window.
+    With many, each pane instead adds its totals at its first window start
+    and removes them after its last; a running sum per key (over key ranges,
+    so hot keys are split) gives the totals of every run of identical
+    windows, which is then expanded once. The work is proportional to the
+    output rather than to panes times windows per pane.
     """
+    from eventlens.operators.ordered import keyed_scan
+
     ts_col = F.col(ts) if isinstance(ts, str) else ts
     pane = math.gcd(size, slide)
     group = [*keys, (ts_col - F.pmod(ts_col, F.lit(pane))).alias("_pane")]
     if first_start is not None:
         group.append(first_start.alias("_first"))
-    panes = df.groupBy(*group).agg(*[F.sum(m).alias(n) for n, m in measures.items()])
+    panes = df.groupBy(*group).agg(*[F.sum(m).alias(n) for n, m in measures.items()],
+                                    F.count(F.lit(1)).alias("_rows"))
     p = F.col("_pane")
     lo = F.ceil((p - size + pane) / slide).cast("long") * slide
     if first_start is not None:
         lo = F.greatest(lo, F.ceil(F.col("_first") / slide).cast("long") * slide)
     hi = F.floor(p / slide).cast("long") * slide
-    windows = panes.where(lo <= hi).select(
-        *keys, F.explode(F.sequence(lo, hi, F.lit(slide).cast("long"))).alias("_start"),
-        *measures.keys())
-    out = windows.groupBy(*keys, "_start").agg(*[F.sum(n).alias(n) for n in measures])
+    live = panes.where(lo <= hi)
+
+    if size // slide <= expand_limit:
+        windows = live.select(
+            *keys, F.explode(F.sequence(lo, hi, F.lit(slide).cast("long"))).alias("_start"), *measures.keys())
+        out = windows.groupBy(*keys, "_start").agg(*[F.sum(n).alias(n) for n in measures])
+    else:
+        counted = [*measures, "_rows"]
+
+        def edge(at: Column, sign: int) -> Column:
+            return F.struct(at.alias("_pos"), *[(F.col(n) * sign).alias(n) for n in counted])
+        deltas = live.select(*keys, F.explode(F.array(edge(lo, 1), edge(hi + slide, -1))).alias("_d")).select(
+            *keys, "_d.*")
+        per_pos = deltas.groupBy(*keys, "_pos").agg(*[F.sum(n).alias(f"_d_{n}") for n in counted])
+        runs = keyed_scan(per_pos, list(keys), ["_pos"], "_pos", sums={n: f"_d_{n}" for n in counted},
+                          lead=["_pos"], lead_prefix="_next")
+        out = runs.where((F.col("_rows") != 0) & F.col("_next_pos").isNotNull()).select(
+            *keys, F.explode(F.sequence(F.col("_pos"), F.col("_next_pos") - slide, F.lit(slide).cast("long")))
+            .alias("_start"), *[F.col(n) for n in measures])
     cols = [*keys, F.timestamp_seconds("_start").alias(start)]
     if end:
         cols.append(F.timestamp_seconds(F.col("_start") + size).alias(end))
-    return out.select(*cols, *measures.keys())
+    return out.select(*cols, *[F.col(n).cast("long").alias(n) for n in measures])
 
 
 def two_level_agg(df: DataFrame, keys: Sequence[str], bucket: Column, value: str,

@@ -100,15 +100,15 @@ def global_scan(df: DataFrame, order: OrderSpec, bucket_by: str, position: str |
     # One row per range: the totals of every earlier range.
     offsets = totals.select(
         "_range",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
         *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sums],
     )
     out = local.join(F.broadcast(offsets), "_range")
     if position:
-        out = out.withColumn(position, F.col("_local_pos") + F.col("_off_n"))
+        out = out.withColumn(position, F.col("_local_pos") + F.col("_rows_before"))
     for name in sums:
         out = out.withColumn(name, F.col(f"_local_{name}") + F.col(f"_off_{name}"))
-    drop = ["_range", "_local_pos", "_off_n"] + [f"_local_{n}" for n in sums] + [f"_off_{n}" for n in sums]
+    drop = ["_range", "_local_pos", "_rows_before"] + [f"_local_{n}" for n in sums] + [f"_off_{n}" for n in sums]
     return out.drop(*drop)
 
 
@@ -181,9 +181,9 @@ class KeyedRanges:
     """Per-key ordered scans that split hot keys over many tasks.
 
     Each key's rows, in ``order``, are cut into ranges: the range of a row is
-    found from quantile bounds of ``hash(key) + (by - min) / (max - min + 1)``
-    (``by`` is the numeric first order column, the hash has 20 bits), which
-    grows with ``by`` inside every key,
+    found from quantile bounds of ``hash(key) + by / 2**31`` (``by`` is the
+    numeric first order column in epoch seconds, or microseconds scaled by
+    2**51; the hash has 20 bits), which grows with ``by`` inside every key,
     so a key's ranges follow its order and a key holding a third of all rows
     is spread over about a third of the ranges. Rows equal in ``by`` share
     a range. Window functions then run per key and range, and a summary
@@ -192,17 +192,16 @@ class KeyedRanges:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], by: str,
-                 ranges: int | None = None):
+                 ranges: int | None = None, unit: str = "seconds"):
         self.keys, self.order = list(keys), list(order)
-        lo, hi = df.agg(F.min(by), F.max(by)).first()
-        bounds: list[float] = []
-        spot = F.lit(0.0)
-        if lo is not None:
-            width = float(hi) - float(lo) + 1.0
-            spot = (F.pmod(F.xxhash64(*self.keys), F.lit(1 << 20)).cast("double")
-                    + (F.col(by).cast("double") - float(lo)) / width)
-            probe = df.select(spot.alias("_spot")).where(F.col("_spot").isNotNull())
-            bounds = quantile_bounds(probe, "_spot", ranges)
+        # Epoch seconds stay below 2**31 and epoch microseconds below 2**51 until
+        # 2038 and 2041, so the scaled order value lies in [0, 1) and a double
+        # still resolves about half a second of it next to a 20-bit hash.
+        scale = float(1 << (31 if unit == "seconds" else 51))
+        spot = (F.pmod(F.xxhash64(*self.keys), F.lit(1 << 20)).cast("double")
+                + F.col(by).cast("double") / scale)
+        probe = df.select(spot.alias("_spot")).where(F.col("_spot").isNotNull())
+        bounds = quantile_bounds(probe, "_spot", ranges, rel_error=0.005)
         self.df = df.withColumn("_range", range_bucket(spot, bounds) if bounds else F.lit(0))
         self._local = Window.partitionBy(*self.keys, "_range").orderBy(*_cols(self.order))
         self._across = Window.partitionBy(*self.keys).orderBy("_range")
@@ -239,7 +238,7 @@ class KeyedRanges:
             aggs.append(F.min_by(F.struct(*lead), order_struct).alias("_first"))
         summary = base.groupBy(*self.keys, "_range").agg(*aggs)
         before = self._across.rowsBetween(Window.unboundedPreceding, -1)
-        carry = [*self.keys, "_range", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n")]
+        carry = [*self.keys, "_range", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before")]
         carry += [F.coalesce(F.sum(f"_ts_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums]
         carry += [F.max(f"_tm_{n}").over(before).alias(f"_offm_{n}") for n in maxima]
         if lag:
@@ -249,7 +248,7 @@ class KeyedRanges:
         # One row per key and range: small next to the rows it annotates.
         out = local.join(summary.select(*carry), [*self.keys, "_range"])
         if seq:
-            out = out.withColumn(seq, (F.col("_lrn") + F.col("_off_n")).cast("long"))
+            out = out.withColumn(seq, (F.col("_lrn") + F.col("_rows_before")).cast("long"))
         for name in sums:
             out = out.withColumn(name, F.col(f"_ls_{name}") + F.col(f"_off_{name}"))
         for name in maxima:
@@ -260,7 +259,7 @@ class KeyedRanges:
         for c in lead:
             out = out.withColumn(f"{lead_prefix}{c}", F.when(F.col("_lrn") == F.col("_n"), F.col(f"_next_first.{c}"))
                                  .otherwise(F.col(f"_lead_{c}")))
-        helpers = ["_lrn", "_n", "_off_n", "_prev_last", "_next_first"]
+        helpers = ["_lrn", "_n", "_rows_before", "_prev_last", "_next_first"]
         helpers += [f"_{p}_{n}" for n in sums for p in ("ls", "off")]
         helpers += [f"_{p}_{n}" for n in maxima for p in ("lm", "offm")]
         helpers += [f"_lag_{c}" for c in lag] + [f"_lead_{c}" for c in lead]
@@ -272,9 +271,9 @@ class KeyedRanges:
 
 
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], by: str,
-               ranges: int | None = None, **kwargs) -> DataFrame:
+               ranges: int | None = None, unit: str = "seconds", **kwargs) -> DataFrame:
     """One ``KeyedRanges.scan`` with the range column dropped afterwards."""
-    kr = KeyedRanges(df, keys, order, by, ranges)
+    kr = KeyedRanges(df, keys, order, by, ranges, unit)
     return kr.done(kr.scan(**kwargs))
 
 

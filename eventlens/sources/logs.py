@@ -1,8 +1,8 @@
 """Parsers for the raw text logs.
 
 Each ``parse_*`` function keeps every input row and adds the typed fields plus
-a boolean ``valid``; ``split_valid`` turns that into the parsed table and the
-quarantine table. Parsing is made of built-in column expressions only, so it
+a boolean ``valid``; the ``*_requests``/``*_actions``/``*_readings`` functions
+keep the valid rows and ``quarantine`` keeps the rejected lines. Parsing is made of built-in column expressions only, so it
 runs inside whole-stage code generation and needs no shuffle.
 """
 
@@ -128,7 +128,8 @@ def parse_sensor_log(log: DataFrame, line: str = "line") -> DataFrame:
     csv_ts, csv_vc = strict_long(c_ts), strict_int(c_vc)
     csv_ok = (F.size(parts) == 3) & (F.length(c_id) > 0) & csv_ts.isNotNull() & csv_vc.isNotNull()
 
-    doc = F.try_parse_json(F.col(line))
+    # Only lines that look like an object pay for JSON parsing.
+    doc = F.when(F.startswith(F.ltrim(F.col(line)), F.lit("{")), F.try_parse_json(F.col(line)))
 
     def member_type(name: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant"))

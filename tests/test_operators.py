@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import mask_emails, flag_mobile_numbers, percent_half_even
@@ -112,11 +114,11 @@ def test_bitmap_distinct_counts_distinct_slots(spark):
     assert out == {g: len(s) for g, s in expected.items()}
 
 
-def test_sliding_window_sums_brute_force(spark):
+@pytest.mark.parametrize("size,slide", [(60, 15), (600, 5), (300, 20)])
+def test_sliding_window_sums_brute_force(spark, size, slide):
     random.seed(3)
-    data = [(random.choice("ab"), random.randint(0, 200), random.randint(-5, 100)) for _ in range(300)]
+    data = [(random.choice("ab"), random.randint(0, 2000), random.randint(-5, 1500)) for _ in range(300)]
     df = spark.createDataFrame(data, "k string, ts long, first long")
-    size, slide = 60, 15
     got = rows(sliding_window_sums(df, ["k"], "ts", size, slide, {"n": F.lit(1).cast("long")},
                                    first_start=F.col("first"), end=None), "k", "window_start", "n")
     expected = {}
