@@ -16,6 +16,7 @@ from eventlens.operators.joins import asof_lookup, validity_ranges
 from eventlens.operators.ordered import (KeyedRanges, global_scan, keyed_scan, moving_sums, prior_max,
                                          top_k_per_group)
 from eventlens.operators.udfs import ordered_group_scan, window_apply
+from eventlens.streaming import machines
 from eventlens.plans.ingest import SENSOR_READINGS_SQL
 from eventlens.sources.logs import sensor_readings
 from eventlens.sources.tables import load
@@ -202,22 +203,12 @@ NO_DROP_SCHEMA = "id string, armed_ts bigint, alert_ts bigint"
 
 
 def _no_drop_scan(span: int):
+    machine = machines.no_drop(span)
+
     def scan(piece) -> list[tuple]:
-        sensor = piece["id"][0]
-        rows = []
-        timer = armed = None
-        for ts, drop in zip(piece["ts"].tolist(), piece["is_drop"].tolist()):
-            if timer is not None and ts > timer:
-                rows.append((sensor, armed, timer))
-                timer = None
-            if drop:
-                timer = None
-            elif timer is None:
-                timer, armed = ts + span, ts
         after = piece["next_ts"][-1]
-        if timer is not None and (pd.isna(after) or after > timer):
-            rows.append((sensor, armed, timer))
-        return rows
+        until = float("inf") if pd.isna(after) else int(after) - 1
+        return [(piece["id"][0], *row) for row in machines.run_to_end(machine, piece.records(), until)]
     return scan
 
 

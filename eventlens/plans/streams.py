@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.plans import ads, marketing, sensors, text
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+from eventlens.plans import ads, marketing, payments, security, sensors, text
 from eventlens.session import job_dir
 from eventlens.sources.logs import sensor_readings
 from eventlens.sources.tables import load
 from eventlens.streaming.run import Replay, per_batch, pipe, run_replayed
+from eventlens.session import ship_package, use_rocksdb
 from eventlens.streaming.sinks import KeyedTable
+from eventlens.streaming import machines
+from eventlens.streaming.state import ordered_alerts_stream, payment_timeouts_stream
 
 SLICES = 3
 
@@ -124,6 +129,93 @@ def market_per_batch_counts(spark: SparkSession, data_dir: str, slices: int = SL
                                           "event_count")
 
 
+def with_end_marker(df: DataFrame, time_col: str, values: dict) -> DataFrame:
+    """Add one row far past the last event, so the watermark passes every pending timer.
+
+    Replays of a finite table end with it; the jobs ignore the row itself.
+    """
+    last = df.agg(F.max(time_col)).first()[0] or 0
+    marker = {c: F.lit(values.get(c)).cast(t) for c, t in df.dtypes}
+    marker[time_col] = F.lit(last + 30 * 86400).cast(dict(df.dtypes)[time_col])
+    if "recv_ts" in marker:
+        marker["recv_ts"] = F.timestamp_seconds(F.lit(last + 30 * 86400))
+    return df.unionByName(df.sparkSession.range(1).select(*[marker[c].alias(c) for c in df.columns]))
+
+
+def order_pay_timeouts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Paid, timed-out and orphan payments decided by event-time timers on a stream of order events."""
+    ship_package(spark)
+    use_rocksdb(spark)
+    base = job_dir(spark, "order_pay_timeouts")
+    events = with_end_marker(payments.order_events(spark, data_dir), "event_time",
+                             {"order_id": -1, "event_type": "end", "tx_id": ""})
+    replay = Replay(events, F.unix_micros("recv_ts"), slices, f"{base}/input")
+    out = f"{base}/decisions"
+
+    def build(stream: DataFrame):
+        decided = payment_timeouts_stream(stream)
+        return decided.writeStream.outputMode("append").format("parquet").option("path", out)
+
+    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    return spark.read.parquet(out).where(F.col("order_id") != -1)
+
+
+BURST_ROWS = StructType([StructField("event_time", LongType()), StructField("arrival", LongType()),
+                         StructField("fail_first", IntegerType()), StructField("event_type", StringType())])
+BURST_OUTPUT = StructType([StructField("user_id", LongType()), StructField("first_fail_time", LongType()),
+                           StructField("last_fail_time", LongType()), StructField("fail_count", LongType())])
+
+
+def login_failure_bursts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Failure bursts from an event-time stream of logins, spans closed by event-time timers."""
+    ship_package(spark)
+    use_rocksdb(spark)
+    base = job_dir(spark, "login_failure_bursts")
+    logins = with_end_marker(security.logins(spark, data_dir), "event_time",
+                             {"user_id": -1, "event_type": "end"})
+    replay = Replay(logins, F.unix_micros("recv_ts"), slices, f"{base}/input")
+    out = f"{base}/bursts"
+
+    def build(stream: DataFrame):
+        prepared = stream.select("user_id", "event_time", F.unix_micros("recv_ts").alias("arrival"),
+                                 security.fail_first().alias("fail_first"), "event_type")
+        bursts = ordered_alerts_stream(prepared, ["user_id"], machines.failure_bursts(2, 2), BURST_ROWS,
+                                       "event_time", security.event_order(), BURST_OUTPUT, "3 hours")
+        return bursts.writeStream.outputMode("append").format("parquet").option("path", out)
+
+    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    return spark.read.parquet(out).where(F.col("user_id") != -1)
+
+
+NO_DROP_ROWS = StructType([StructField("ts", LongType()), StructField("arrival", LongType()),
+                           StructField("vc", IntegerType())])
+NO_DROP_OUTPUT = StructType([StructField("id", StringType()), StructField("armed_ts", LongType()),
+                             StructField("alert_ts", LongType())])
+END_SENSOR = "__end__"
+
+
+def sensor_no_drop_alerts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """No-drop alerts from a stream of sensor lines, one event-time timer per sensor in keyed state."""
+    ship_package(spark)
+    use_rocksdb(spark)
+    base = job_dir(spark, "sensor_no_drop_alerts")
+    log = load(spark, data_dir, "sensor_log")
+    last = sensors.readings(spark, data_dir).agg(F.max("ts")).first()[0] or 0
+    end = spark.range(1).select(F.lit(f"{END_SENSOR},{last + 30 * 86400},0").alias("line"),
+                                F.timestamp_seconds(F.lit(last + 30 * 86400)).alias("recv_ts"))
+    replay = Replay(log.unionByName(end), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    out = f"{base}/alerts"
+
+    def build(stream: DataFrame):
+        rd = sensor_readings(stream).select("id", "ts", F.unix_micros("recv_ts").alias("arrival"), "vc")
+        alerts = ordered_alerts_stream(rd, ["id"], machines.no_drop(10), NO_DROP_ROWS, "ts",
+                                       ["ts", "arrival", "vc"], NO_DROP_OUTPUT, "3 hours")
+        return alerts.writeStream.outputMode("append").format("parquet").option("path", out)
+
+    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    return spark.read.parquet(out).where(F.col("id") != END_SENSOR)
+
+
 # --- Reference SQL (DuckDB): a stream's final result equals the batch result --
 
 WORD_COUNT_STREAM_UPSERT_SQL = text.WORD_COUNT_SQL
@@ -131,3 +223,6 @@ DAILY_TOP_ADS_BY_AREA_SQL = ads.DAILY_TOP_ADS_BY_AREA_SQL
 CHANNEL_COUNTS_UPSERT_SQL = marketing.CHANNEL_COUNTS_UPSERT_SQL
 SENSOR_LATEST_UPSERT_SQL = sensors.SENSOR_LATEST_UPSERT_SQL
 SENSOR_FILTER_RELAY_SQL = sensors.SENSOR_FILTER_RELAY_SQL
+ORDER_PAY_TIMEOUTS_SQL = payments.ORDER_PAY_TIMEOUTS_SQL
+LOGIN_FAILURE_BURSTS_SQL = security.LOGIN_FAILURE_BURSTS_SQL
+SENSOR_NO_DROP_ALERTS_SQL = sensors.SENSOR_NO_DROP_ALERTS_SQL

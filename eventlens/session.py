@@ -84,3 +84,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("eventlens", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the shared folder).
+
+    Keyed processors with several state variables need it, and it keeps large
+    state off the JVM heap. New queries pick the setting up; a query resumed
+    from a checkpoint keeps the provider it started with.
+    """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
