@@ -81,10 +81,13 @@ def validity_ranges(changes: DataFrame, at: str, order: Sequence[str], value: st
     At equal ``at`` the last change in ``order`` wins. Before the first change
     the value is ``initial``; the last range is open-ended (``valid_to`` null).
     """
+    from eventlens.operators.ordered import keyed_scan
+
     latest = changes.groupBy(at).agg(F.max_by(F.col(value), F.struct(*order)).alias(value))
-    # One row per change time: a small control table.
-    w = Window.orderBy(at)
-    ranges = latest.select(F.col(at).alias(start), F.lead(at).over(w).alias(end), value)
+    # Each change is valid until the next one; the scan runs over ranges of
+    # change times, so even a long control history never lands in one task.
+    nexts = keyed_scan(latest.withColumn("_all", F.lit(0)), ["_all"], [at], at, lead=[at])
+    ranges = nexts.select(F.col(at).alias(start), F.col(f"next_{at}").alias(end), value)
     first = latest.agg(F.min(at).alias(end))
     head = first.select(F.lit(None).cast(changes.schema[at].dataType).alias(start), end,
                         F.lit(initial).cast(changes.schema[value].dataType).alias(value))

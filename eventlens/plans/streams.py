@@ -25,6 +25,7 @@ from eventlens.streaming import machines
 from eventlens.streaming.state import ordered_alerts_stream, payment_timeouts_stream
 
 SLICES = 3
+COMPACT_EVERY = 20  # micro-batches between compactions of a keyed table
 
 
 def word_count_stream_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
@@ -51,6 +52,8 @@ def daily_top_ads_by_area(spark: SparkSession, data_dir: str, slices: int = SLIC
 
     def upsert_and_rank(changed: DataFrame, batch: int) -> None:
         counts.upsert(changed, batch)
+        if batch and batch % COMPACT_EVERY == 0:
+            counts.compact(batch)
         touched = changed.select("day", "area").distinct()
         current = counts.read().join(touched, ["day", "area"], "left_semi")
         best = ads.rank_daily_area(current)
