@@ -24,7 +24,7 @@ from eventlens.streaming.sinks import KeyedTable
 from eventlens.streaming import machines
 from eventlens.streaming.state import ordered_alerts_stream, payment_timeouts_stream
 
-SLICES = 3
+SLICES = 2
 COMPACT_EVERY = 20  # micro-batches between compactions of a keyed table
 
 
