@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_seconds
-from eventlens.operators.aggregates import bitmap_distinct, count_map, sliding_window_sums
+from eventlens.operators.aggregates import bitmap_distinct, count_map, salted_agg, sliding_window_sums
 from eventlens.operators.joins import bag_subtract
 from eventlens.operators.ordered import global_scan, prior_max, top_k_per_group
 from eventlens.session import job_dir
@@ -42,6 +42,24 @@ def page_views_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_views(behavior(spark, data_dir))
 
 
+def hourly_views_salted(events: DataFrame, salts: int = 16) -> DataFrame:
+    """Hourly page views counted in ``salts`` sub-groups per hour first, then merged.
+
+    Spreading each hour over sub-groups keyed by a hash of the item keeps a
+    hot item or a hot hour from landing on one task even where partial
+    aggregation cannot help (for example in a streaming aggregation).
+    """
+    per_hour = salted_agg(views(events).withColumn("_h", hour_start()), ["_h"], ["item_id", "user_id", "ts"],
+                          {"pv_count": F.lit(1).cast("long")}, salts)
+    return per_hour.select(F.timestamp_seconds("_h").alias("window_start"),
+                           F.timestamp_seconds(F.col("_h") + HOUR).alias("window_end"), "pv_count")
+
+
+def page_views_salted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly page views with salted two-step counting."""
+    return hourly_views_salted(behavior(spark, data_dir))
+
+
 def hourly_visitors(events: DataFrame) -> DataFrame:
     """Exact distinct viewing users per hour, labelled by the hour's end."""
     per_hour = views(events).groupBy(hour_start().alias("_h")).agg(
@@ -231,6 +249,8 @@ SELECT to_timestamp(h) AS window_start, to_timestamp(h + 3600) AS window_end, co
 FROM v GROUP BY h
 """
 
+PAGE_VIEWS_SALTED_SQL = PAGE_VIEWS_HOURLY_SQL
+
 UNIQUE_VISITORS_HOURLY_SQL = _VIEWS + """
 SELECT to_timestamp(h + 3600) AS window_end, count(DISTINCT user_id) AS uv_count FROM v GROUP BY h
 """

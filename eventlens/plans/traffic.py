@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import full_match
-from eventlens.functions.time import hour_of_day
+from eventlens.functions.time import hour_of_day, utc_date
 from eventlens.operators.aggregates import sliding_window_sums
 from eventlens.operators.ordered import prior_max, top_k_per_group
 from eventlens.plans.ingest import ACCESS_REQUESTS_SQL
@@ -29,6 +29,17 @@ def hits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits_per_hour(requests(spark, data_dir))
 
 
+def hits_per_day_hour(reqs: DataFrame) -> DataFrame:
+    """Requests per UTC date and hour of day."""
+    return reqs.groupBy(utc_date(F.unix_seconds("ts")).alias("day"), hour_of_day(F.col("ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("hit_count"))
+
+
+def hits_by_hour_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per hour of day, separately for every date of the log."""
+    return hits_per_day_hour(requests(spark, data_dir))
+
+
 def hot_url_ranking(reqs: DataFrame, size: int = 600, slide: int = 5, delay: int = 1,
                     allowed: int = 60, k: int = 5) -> DataFrame:
     """Top ``k`` GET URLs per sliding window, counting late rows while the window is open.
@@ -79,6 +90,12 @@ HITS_BY_HOUR_SQL = _REQUESTS + """
 SELECT CAST((epoch(ts)::BIGINT // 3600) % 24 AS INTEGER) AS hour, count(*) AS hit_count FROM requests GROUP BY 1
 """
 
+HITS_BY_HOUR_PER_DAY_SQL = _REQUESTS + """
+SELECT DATE '1970-01-01' + CAST(epoch(ts)::BIGINT // 86400 AS INTEGER) AS day,
+       CAST((epoch(ts)::BIGINT // 3600) % 24 AS INTEGER) AS hour, count(*) AS hit_count
+FROM requests GROUP BY 1, 2
+"""
+
 HOT_URLS_SQL = _REQUESTS + """,
 seen AS (
   SELECT *, epoch(ts)::BIGINT AS t,
