@@ -1,10 +1,10 @@
-"""Joins the reference jobs need beyond a plain equi-join."""
+"""Joins the analytics jobs need beyond a plain equi-join."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables up to this many rows are broadcast; larger ones are shuffled.

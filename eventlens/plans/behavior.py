@@ -240,7 +240,7 @@ def new_visitors_running(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_visitors(behavior(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 _VIEWS = "WITH v AS (SELECT *, ts - ts % 3600 AS h FROM user_behavior WHERE behavior = 'pv')"
 

@@ -187,7 +187,7 @@ def search_keyword_pii_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_report(actions(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 _ACTIONS = f"WITH actions AS ({VISIT_ACTIONS_SQL})"
 

@@ -26,7 +26,7 @@ class IngestResult:
     quarantined_lines: int
 
 
-def write_routed(parsed: DataFrame, columns: list[str], extra_bad: list[str], out: str) -> IngestResult:
+def write_routed(parsed: DataFrame, columns: list[str], out: str) -> IngestResult:
     """Write valid rows and rejected lines as two partitions of one dataset."""
     obs = Observation("ingest")
     routed = parsed.select(
@@ -41,15 +41,15 @@ def write_routed(parsed: DataFrame, columns: list[str], extra_bad: list[str], ou
 
 
 def ingest_visit_log(lines: DataFrame, out: str) -> IngestResult:
-    return write_routed(logs.parse_visit_log(lines), logs.VISIT_COLUMNS, [], out)
+    return write_routed(logs.parse_visit_log(lines), logs.VISIT_COLUMNS, out)
 
 
 def ingest_access_log(log: DataFrame, out: str) -> IngestResult:
-    return write_routed(logs.parse_access_log(log), logs.ACCESS_COLUMNS, [], out)
+    return write_routed(logs.parse_access_log(log), logs.ACCESS_COLUMNS, out)
 
 
 def ingest_sensor_log(log: DataFrame, out: str) -> IngestResult:
-    return write_routed(logs.parse_sensor_log(log), logs.SENSOR_COLUMNS, ["recv_ts"], out)
+    return write_routed(logs.parse_sensor_log(log), logs.SENSOR_COLUMNS, out)
 
 
 def _read_parsed(spark: SparkSession, result: IngestResult, columns: list[str]) -> DataFrame:
@@ -74,7 +74,7 @@ def sensor_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_parsed(spark, result, logs.SENSOR_COLUMNS)
 
 
-# --- Reference SQL (DuckDB) for the parsed tables -------------------------
+# --- Expected results as DuckDB SQL, for the parsed tables -----------------
 
 VISIT_ACTIONS_SQL = r"""
 WITH raw AS (

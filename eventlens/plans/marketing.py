@@ -45,7 +45,7 @@ def market_counts_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_batch_counts(market_events(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 CHANNEL_BEHAVIOR_COUNTS_SQL = """
 SELECT channel, behavior, count(*) AS event_count FROM market_events GROUP BY 1, 2

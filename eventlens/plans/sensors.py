@@ -387,7 +387,7 @@ def late_readings_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_late(readings(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 _READINGS = f"WITH readings AS ({SENSOR_READINGS_SQL}), " + """
 numbered AS (

@@ -219,7 +219,7 @@ def sensor_no_drop_alerts(spark: SparkSession, data_dir: str, slices: int = SLIC
     return spark.read.parquet(out).where(F.col("id") != END_SENSOR)
 
 
-# --- Reference SQL (DuckDB): a stream's final result equals the batch result --
+# --- Expected results as DuckDB SQL: a stream's final result equals the batch result
 
 WORD_COUNT_STREAM_UPSERT_SQL = text.WORD_COUNT_SQL
 DAILY_TOP_ADS_BY_AREA_SQL = ads.DAILY_TOP_ADS_BY_AREA_SQL

@@ -45,7 +45,7 @@ def first_seen_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_occurrences(documents(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 _WORDS = """
 WITH pieces AS (

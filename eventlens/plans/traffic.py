@@ -82,7 +82,7 @@ def item_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_requests(requests(spark, data_dir), load(spark, data_dir, "user_behavior"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Expected results as DuckDB SQL ------------------------------------------
 
 _REQUESTS = f"WITH requests AS ({ACCESS_REQUESTS_SQL})"
 

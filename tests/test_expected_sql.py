@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return exactly the rows DuckDB returns.
+"""Every job that has expected-result SQL must return exactly the rows DuckDB returns.
 
 The pairs are found in the job modules: a function ``name`` and a constant
 ``NAME_SQL`` beside it. Each pair runs on the regular tables and on the small
@@ -38,7 +38,7 @@ def _duck(name):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", PAIRS, ids=[f"{m}.{n}" for m, n in PAIRS])
-def test_matches_reference_sql(spark, module, name, dataset):
+def test_matches_expected_sql(spark, module, name, dataset):
     mod = importlib.import_module(f"eventlens.plans.{module}")
     df = getattr(mod, name)(spark, data_dir(dataset))
     assert_same(df, _duck(dataset), getattr(mod, f"{name.upper()}_SQL"))
