@@ -93,3 +93,43 @@ def test_payloads(spark):
 def test_run_sql_registers_views(spark):
     out = sinks.run_sql(spark, "SELECT sum(n) AS s FROM nums", nums=spark.range(5).withColumnRenamed("id", "n"))
     assert out.first().s == 10
+
+
+def test_closed_window_ranking_matches_batch(spark):
+    from eventlens.streaming.windows import closed_window_top_k
+    events = behavior.views(behavior.behavior(spark, data_dir("sf0.01"))).where(F.col("ts") >= 1772323200)
+    ordered = events.withColumn("recv_ts", F.timestamp_seconds("ts"))
+    last = ordered.agg(F.max("ts")).first()[0]
+    # A final row far past the data closes every window; it is not a view of a real item.
+    marker = ordered.limit(1).withColumn("ts", F.lit(last + 10 * 86400)).withColumn("item_id", F.lit(-1))
+    base = job_dir(spark, "closed_windows")
+    replay = Replay(ordered.unionByName(marker.withColumn("recv_ts", F.timestamp_seconds("ts"))),
+                    F.col("ts"), 2, f"{base}/input")
+    out = f"{base}/ranking"
+
+    def write(rows, batch):
+        rows.write.mode("overwrite").parquet(f"{out}/batch={batch}")
+
+    run_replayed(spark, replay, lambda s: closed_window_top_k(s, "item_id", "ts", "1 hour", "5 minutes", 5,
+                                                              "10 minutes", write), f"{base}/checkpoint")
+    streamed = sorted((r.window_end, r.item_id, r.view_count, r.rank)
+                      for r in spark.read.parquet(out).where("item_id <> -1").collect())
+    batch = sorted((r.window_end, r.item_id, r.view_count, r.rank)
+                   for r in behavior.sliding_top_items(ordered).collect())
+    assert streamed == batch
+
+
+def test_late_rows_are_tagged_not_dropped(spark):
+    from eventlens.streaming.windows import tag_late_stream
+    base = job_dir(spark, "late_tags")
+    folder = f"{base}/input"
+    schema = "id string, ts long, vc int"
+    out, ckpt = f"{base}/out", f"{base}/ckpt"
+    # made-up readings: the second file holds one reading far behind the watermark
+    for rows in ([("s", 100, 1), ("s", 200, 2)], [("s", 150, 3), ("s", 201, 4)]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        q = start(tag_late_stream(spark.readStream.schema(schema).parquet(folder)).writeStream
+                  .format("parquet").option("path", out), ckpt, available_now=True)
+        q.awaitTermination()
+    got = sorted((r.ts, r.is_late) for r in spark.read.parquet(out).collect())
+    assert got == [(100, False), (150, True), (200, False), (201, False)]
