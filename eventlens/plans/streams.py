@@ -190,6 +190,34 @@ def login_failure_bursts(spark: SparkSession, data_dir: str, slices: int = SLICE
     return spark.read.parquet(out).where(F.col("user_id") != -1)
 
 
+PAIR_OUTPUT = StructType([StructField("user_id", LongType()), StructField("first_time", LongType()),
+                          StructField("second_time", LongType())])
+
+
+def consecutive_login_failures(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Two failures in a row in event order, less than five seconds apart, from a login stream.
+
+    Logins wait in keyed state until the watermark passes them, so they are
+    matched in event order even when they arrive out of order.
+    """
+    ship_package(spark)
+    use_rocksdb(spark)
+    base = job_dir(spark, "consecutive_login_failures")
+    logins = with_end_marker(security.logins(spark, data_dir), "event_time", {"user_id": -1, "event_type": "end"})
+    replay = Replay(logins, F.unix_micros("recv_ts"), slices, f"{base}/input")
+    out = f"{base}/pairs"
+
+    def build(stream: DataFrame):
+        prepared = stream.select("user_id", "event_time", F.unix_micros("recv_ts").alias("arrival"),
+                                 security.fail_first().alias("fail_first"), "event_type")
+        pairs = ordered_alerts_stream(prepared, ["user_id"], machines.consecutive_failures(5, strict=True),
+                                      BURST_ROWS, "event_time", security.event_order(), PAIR_OUTPUT, "3 hours")
+        return pairs.writeStream.outputMode("append").format("parquet").option("path", out)
+
+    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    return spark.read.parquet(out).where(F.col("user_id") != -1)
+
+
 NO_DROP_ROWS = StructType([StructField("ts", LongType()), StructField("arrival", LongType()),
                            StructField("vc", IntegerType())])
 NO_DROP_OUTPUT = StructType([StructField("id", StringType()), StructField("armed_ts", LongType()),
@@ -229,3 +257,4 @@ SENSOR_FILTER_RELAY_SQL = sensors.SENSOR_FILTER_RELAY_SQL
 ORDER_PAY_TIMEOUTS_SQL = payments.ORDER_PAY_TIMEOUTS_SQL
 LOGIN_FAILURE_BURSTS_SQL = security.LOGIN_FAILURE_BURSTS_SQL
 SENSOR_NO_DROP_ALERTS_SQL = sensors.SENSOR_NO_DROP_ALERTS_SQL
+CONSECUTIVE_LOGIN_FAILURES_SQL = security.CONSECUTIVE_LOGIN_FAILURES_SQL
