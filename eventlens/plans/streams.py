@@ -218,6 +218,52 @@ def consecutive_login_failures(spark: SparkSession, data_dir: str, slices: int =
     return spark.read.parquet(out).where(F.col("user_id") != -1)
 
 
+def reconcile_streams(pays: DataFrame, receipts_stream: DataFrame, before: int = 5, after: int = 10,
+                      delay: str = "3 hours") -> DataFrame:
+    """Stream-stream full outer join of payments and receipts within ``[-before, +after]`` seconds.
+
+    Both sides carry a watermark, so Spark keeps each row only as long as a
+    partner can still arrive and emits an unmatched row once its wait is over.
+    Repeats are removed per side within the watermark.
+    """
+    p = (pays.where(F.col("event_type") == "pay")
+         .select("tx_id", F.col("event_time").alias("pay_time"), F.timestamp_seconds("event_time").alias("pay_ts"))
+         .withWatermark("pay_ts", delay).dropDuplicates(["tx_id", "pay_time", "pay_ts"]))
+    r = (receipts_stream.select(F.col("tx_id").alias("r_tx"), F.col("event_time").alias("receipt_time"),
+                                F.timestamp_seconds("event_time").alias("receipt_ts"))
+         .withWatermark("receipt_ts", delay).dropDuplicates(["r_tx", "receipt_time", "receipt_ts"]))
+    cond = ((F.col("tx_id") == F.col("r_tx"))
+            & (F.col("receipt_ts") >= F.col("pay_ts") - F.expr(f"INTERVAL {before} SECONDS"))
+            & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr(f"INTERVAL {after} SECONDS")))
+    joined = p.join(r, cond, "full_outer")
+    status = (F.when(F.col("pay_time").isNotNull() & F.col("receipt_time").isNotNull(), "matched")
+              .when(F.col("receipt_time").isNull(), "no_receipt").otherwise("no_payment"))
+    return joined.select(F.coalesce("tx_id", "r_tx").alias("tx_id"), status.alias("status"), "pay_time",
+                         "receipt_time")
+
+
+END_TX = "__end__"
+
+
+def payment_receipt_reconcile(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Matched, unreceipted and unpaid transactions from two watermarked streams."""
+    base = job_dir(spark, "payment_receipt_reconcile")
+    use_rocksdb(spark)
+    pays = with_end_marker(payments.order_events(spark, data_dir), "event_time",
+                           {"order_id": -1, "event_type": "pay", "tx_id": END_TX})
+    got = with_end_marker(payments.receipts(spark, data_dir), "event_time", {"tx_id": END_TX})
+    replays = [Replay(pays, F.unix_micros("recv_ts"), slices, f"{base}/payments"),
+               Replay(got, F.unix_micros("recv_ts"), slices, f"{base}/receipts")]
+    out = f"{base}/reconciled"
+
+    def build(pay_stream: DataFrame, receipt_stream: DataFrame):
+        rows = reconcile_streams(pay_stream, receipt_stream)
+        return rows.writeStream.outputMode("append").format("parquet").option("path", out)
+
+    run_replayed(spark, replays, build, f"{base}/checkpoint")
+    return spark.read.parquet(out).where(F.col("tx_id") != END_TX)
+
+
 NO_DROP_ROWS = StructType([StructField("ts", LongType()), StructField("arrival", LongType()),
                            StructField("vc", IntegerType())])
 NO_DROP_OUTPUT = StructType([StructField("id", StringType()), StructField("armed_ts", LongType()),
@@ -258,3 +304,4 @@ ORDER_PAY_TIMEOUTS_SQL = payments.ORDER_PAY_TIMEOUTS_SQL
 LOGIN_FAILURE_BURSTS_SQL = security.LOGIN_FAILURE_BURSTS_SQL
 SENSOR_NO_DROP_ALERTS_SQL = sensors.SENSOR_NO_DROP_ALERTS_SQL
 CONSECUTIVE_LOGIN_FAILURES_SQL = security.CONSECUTIVE_LOGIN_FAILURES_SQL
+PAYMENT_RECEIPT_RECONCILE_SQL = payments.PAYMENT_RECEIPT_RECONCILE_SQL

@@ -55,21 +55,26 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = "5 seco
     return writer.start()
 
 
-def run_replayed(spark: SparkSession, replay: Replay, build: Callable[[DataFrame], DataStreamWriter],
+def run_replayed(spark: SparkSession, replay: Replay | list[Replay], build: Callable[..., DataStreamWriter],
                  checkpoint: str) -> int:
     """Append each slice, then run the query to completion from its checkpoint.
 
     Every run is a fresh start of the same query, so each slice also checks
-    that state and progress resume from the checkpoint after a stop. Returns
-    the number of runs.
+    that state and progress resume from the checkpoint after a stop. Several
+    replays (one per input of a join) advance slice by slice together, and
+    ``build`` then receives one stream per replay. Returns the number of runs.
     """
-    for i in range(replay.slices):
-        replay.write(i)
-        query = start(build(replay.stream(spark)), checkpoint, available_now=True)
+    replays = replay if isinstance(replay, list) else [replay]
+    slices = max(r.slices for r in replays)
+    for i in range(slices):
+        for r in replays:
+            if i < r.slices:
+                r.write(i)
+        query = start(build(*[r.stream(spark) for r in replays]), checkpoint, available_now=True)
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
-    return replay.slices
+    return slices
 
 
 def per_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None]) -> DataStreamWriter:
