@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from eventlens.plans import ads, marketing, payments, security, sensors, text
 from eventlens.session import job_dir
@@ -190,6 +190,52 @@ def login_failure_bursts(spark: SparkSession, data_dir: str, slices: int = SLICE
     return spark.read.parquet(out).where(F.col("user_id") != -1)
 
 
+QUOTA_ROWS = StructType([StructField("ts", LongType()), StructField("arrival", LongType()),
+                         StructField("province", StringType()), StructField("city", StringType()),
+                         StructField("day_end", LongType())])
+QUOTA_OUTPUT = StructType([
+    StructField("user_id", LongType()), StructField("ad_id", LongType()), StructField("day", DateType()),
+    StructField("route", StringType()), StructField("ts", LongType()), StructField("province", StringType()),
+    StructField("city", StringType()), StructField("total_clicks", LongType()),
+    StructField("passed_clicks", LongType()), StructField("dropped_clicks", LongType()),
+    StructField("warned_at", LongType())])
+
+
+def click_quota_stream(clicks_stream: DataFrame, limit: int = 100, delay: str = "3 hours") -> DataFrame:
+    """Forwarded clicks (``route = 'pass'``) and day-end warnings (``route = 'warning'``) from a click stream."""
+    day = ads.utc_date(F.col("ts"), ads.LOCAL_OFFSET)
+    prepared = clicks_stream.select(
+        "user_id", "ad_id", day.alias("day"), "ts", F.unix_micros("recv_ts").alias("arrival"), "province", "city",
+        ((F.floor((F.col("ts") + ads.LOCAL_OFFSET) / 86400) + 1) * 86400 - ads.LOCAL_OFFSET).cast("long")
+        .alias("day_end"))
+    return ordered_alerts_stream(prepared, ["user_id", "ad_id", "day"], machines.click_quota(limit), QUOTA_ROWS,
+                                 "ts", ["ts", "arrival"], QUOTA_OUTPUT, delay)
+
+
+def ad_click_blacklist_stream(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Click-fraud filter on a stream: passed clicks forwarded, one warning per user, ad and local day.
+
+    Every user, ad and day is a key with its own state and timer, so this
+    form suits a live feed; a backfill of stored clicks is cheaper as the
+    batch per-group limit (``ads.click_warnings``), which gives the same rows.
+    """
+    ship_package(spark)
+    use_rocksdb(spark)
+    base = job_dir(spark, "ad_click_blacklist")
+    clicks = with_end_marker(ads.clicks(spark, data_dir), "ts", {"user_id": -1, "ad_id": -1})
+    replay = Replay(clicks, F.unix_micros("recv_ts"), slices, f"{base}/input")
+    out = f"{base}/routes"
+
+    def build(stream: DataFrame):
+        routed = click_quota_stream(stream)
+        return routed.writeStream.outputMode("append").partitionBy("route").format("parquet").option("path", out)
+
+    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    warnings = spark.read.parquet(f"{out}/route=warning")
+    return warnings.where(F.col("user_id") != -1).select(
+        "user_id", "ad_id", "day", "total_clicks", "passed_clicks", "dropped_clicks", "warned_at")
+
+
 PAIR_OUTPUT = StructType([StructField("user_id", LongType()), StructField("first_time", LongType()),
                           StructField("second_time", LongType())])
 
@@ -305,3 +351,4 @@ LOGIN_FAILURE_BURSTS_SQL = security.LOGIN_FAILURE_BURSTS_SQL
 SENSOR_NO_DROP_ALERTS_SQL = sensors.SENSOR_NO_DROP_ALERTS_SQL
 CONSECUTIVE_LOGIN_FAILURES_SQL = security.CONSECUTIVE_LOGIN_FAILURES_SQL
 PAYMENT_RECEIPT_RECONCILE_SQL = payments.PAYMENT_RECEIPT_RECONCILE_SQL
+AD_CLICK_BLACKLIST_STREAM_SQL = ads.AD_CLICK_BLACKLIST_SQL
