@@ -133,3 +133,65 @@ def test_late_rows_are_tagged_not_dropped(spark):
         q.awaitTermination()
     got = sorted((r.ts, r.is_late) for r in spark.read.parquet(out).collect())
     assert got == [(100, False), (150, True), (200, False), (201, False)]
+
+
+def test_stream_joins_and_first_seen(spark):
+    from eventlens.operators.joins import validity_ranges
+    from eventlens.streaming.joins import first_seen, stream_match, with_control
+    base = job_dir(spark, "stream_joins")
+    schema_l, schema_r = "tx string, p long", "tx string, r long"
+    # made-up payments and receipts arriving in two rounds, some receipts first
+    rounds = [([("a", 1), ("b", 2)], [("b", 3), ("c", 4)]), ([("c", 5), ("a", 1)], [("a", 6)])]
+    out, ckpt = f"{base}/pairs", f"{base}/ckpt"
+    for left_rows, right_rows in rounds:
+        spark.createDataFrame(left_rows, schema_l).write.mode("append").parquet(f"{base}/l")
+        spark.createDataFrame(right_rows, schema_r).write.mode("append").parquet(f"{base}/r")
+        left = spark.readStream.schema(schema_l).parquet(f"{base}/l")
+        right = spark.readStream.schema(schema_r).parquet(f"{base}/r")
+        start(stream_match(left, right, ["tx"]).writeStream.format("parquet").option("path", out), ckpt,
+              available_now=True).awaitTermination()
+    pairs = sorted(map(tuple, spark.read.parquet(out).select("tx", "p", "r").collect()))
+    assert pairs == [("a", 1, 6), ("a", 1, 6), ("b", 2, 3), ("c", 5, 4)]
+
+    firsts = f"{base}/firsts"
+    start(first_seen(spark.readStream.schema(schema_l).parquet(f"{base}/l"), ["tx"]).writeStream
+          .format("parquet").option("path", firsts), f"{base}/ckpt2", available_now=True).awaitTermination()
+    assert sorted(r.tx for r in spark.read.parquet(firsts).collect()) == ["a", "b", "c"]
+
+    changes = spark.createDataFrame([(1, 10, 50), (2, 20, 60)], "change_id long, changed_at long, limit_vc int")
+    checked = f"{base}/checked"
+    readings = spark.createDataFrame([(5,), (10,), (25,)], "ts long")
+    readings.write.parquet(f"{base}/readings")
+
+    def load_control():
+        return validity_ranges(changes, "changed_at", ["changed_at", "change_id"], "limit_vc", 30)
+    start(with_control(spark.readStream.schema("ts long").parquet(f"{base}/readings"), load_control, "ts",
+                       "limit_vc", lambda rows, b: rows.write.mode("append").parquet(checked)),
+          f"{base}/ckpt3", available_now=True).awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(checked).collect())) == [(5, 30), (10, 50), (25, 60)]
+
+
+def test_count_window_machines():
+    from eventlens.streaming import machines
+    rows = [{"vc": v} for v in [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11]]
+    assert machines.run_to_end(machines.count_window(5), rows) == [(1, 15), (2, 40)]
+    assert machines.run_to_end(machines.count_window(5, slide=2), rows) == [
+        (2, 3), (4, 10), (6, 20), (8, 30), (10, 40)]
+
+
+def test_windows_accept_late_rows_within_allowed_lateness(spark):
+    from eventlens.streaming.windows import counts_with_lateness
+    base = job_dir(spark, "lateness")
+    schema = "id string, ts long"
+    out, ckpt = f"{base}/out", f"{base}/ckpt"
+    # made-up rows: round two brings a row 19 s late (accepted), round three one 28 s late (dropped)
+    for rows in ([("s", 0), ("s", 4), ("s", 20)], [("s", 1), ("s", 30)], [("s", 2), ("s", 90)]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{base}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{base}/in")
+        start(counts_with_lateness(stream, ["id"], "ts", "5 seconds", delay=2, allowed=20).writeStream
+              .outputMode("update").foreachBatch(lambda rows, b: rows.write.mode("overwrite")
+                                                 .parquet(f"{out}/batch={b}")), ckpt, available_now=True
+              ).awaitTermination()
+    final = {r.window_start.timestamp(): r.n for r in spark.read.parquet(out).groupBy("window_start")
+             .agg(F.max("n").alias("n")).collect()}
+    assert final[0.0] == 3
