@@ -75,7 +75,14 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="eventlens-pkg-"), "eventlens.zip")
+    shared = shared_dir(spark)
+    if "://" in shared and not shared.startswith("file:"):
+        # A remote shared folder cannot be written from Python; the archive is
+        # only served from the driver to the executors, so a driver folder does.
+        folder = tempfile.mkdtemp(prefix="eventlens-pkg-")
+    else:
+        folder = job_dir(spark, "package").removeprefix("file:")
+    archive = os.path.join(folder, "eventlens.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
