@@ -146,3 +146,51 @@ def test_market_batches_add_up(spark):
     want = {r.behavior: r.n for r in streams.load(spark, d, "market_events").groupBy("behavior")
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
+
+
+def test_ttl_left_join_equals_brute_force(spark):
+    d = data_dir("sf0.01")
+    events = payments.order_events(spark, d)
+    recs = payments.receipts(spark, d)
+    ttl = 10_000_000
+    arrivals = []
+    for r in events.where("event_type = 'pay'").collect():
+        arrivals.append((r.recv_ts, 0, r.event_time, r.tx_id, r.order_id, None))
+    for r in recs.collect():
+        arrivals.append((r.recv_ts, 1, r.event_time, r.tx_id, None, r.pay_channel))
+    arrivals.sort(key=lambda a: (a[3], a[0], a[1], a[2]))
+    lefts, rights, seqs, expected = {}, {}, {}, []
+
+    def us(t):
+        return int(t.timestamp() * 1_000_000)
+    for recv, side, et, tx, order, channel in arrivals:
+        now = us(recv)
+        live_l = [x for x in lefts.get(tx, []) if x["touched"] >= now - ttl]
+        live_r = [x for x in rights.get(tx, []) if x["touched"] >= now - ttl]
+
+        def emit(op, left, right):
+            n = seqs.get(tx, 0)
+            seqs[tx] = n + 1
+            expected.append((tx, n, op, left["order"], left["et"], right["et"] if right else None,
+                             right["channel"] if right else None))
+        if side == 0:
+            me = {"order": order, "et": et, "touched": now, "padded": not live_r}
+            for r in live_r:
+                r["touched"] = now
+                emit("+I", me, r)
+            if not live_r:
+                emit("+I", me, None)
+            live_l.append(me)
+        else:
+            me = {"et": et, "channel": channel, "touched": now}
+            for left in live_l:
+                if left["padded"]:
+                    emit("-D", left, None)
+                    left["padded"] = False
+                emit("+I", left, me)
+                left["touched"] = now
+            live_r.append(me)
+        lefts[tx], rights[tx] = live_l, live_r
+    got = sorted((r.tx_id, r.seq, r.op, r.order_id, r.pay_time, r.receipt_time, r.pay_channel)
+                 for r in payments.ttl_left_join(events, recs).collect())
+    assert got == sorted(expected)
