@@ -236,6 +236,33 @@ def ad_click_blacklist_stream(spark: SparkSession, data_dir: str, slices: int =
         "user_id", "ad_id", "day", "total_clicks", "passed_clicks", "dropped_clicks", "warned_at")
 
 
+BEAT_OUTPUT = StructType([StructField("id", StringType()), StructField("fired", LongType()),
+                          StructField("last_reading_ts", LongType()), StructField("readings_in_interval", LongType())])
+
+
+def sensor_heartbeat(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Per-sensor heartbeat timers in keyed state: fire every second while readings keep arriving."""
+    ship_package(spark)
+    use_rocksdb(spark)
+    base = job_dir(spark, "sensor_heartbeat")
+    log = load(spark, data_dir, "sensor_log")
+    last = sensors.readings(spark, data_dir).agg(F.max("ts")).first()[0] or 0
+    end = spark.range(1).select(F.lit(f"{END_SENSOR},{last + 30 * 86400},0").alias("line"),
+                                F.timestamp_seconds(F.lit(last + 30 * 86400)).alias("recv_ts"))
+    replay = Replay(log.unionByName(end), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    out = f"{base}/beats"
+
+    def build(stream: DataFrame):
+        rd = sensor_readings(stream).select("id", "ts", F.unix_micros("recv_ts").alias("arrival"), "vc")
+        beats = ordered_alerts_stream(rd, ["id"], machines.heartbeat(1, 5), NO_DROP_ROWS, "ts",
+                                      ["ts", "arrival", "vc"], BEAT_OUTPUT, "3 hours")
+        return beats.writeStream.outputMode("append").format("parquet").option("path", out)
+
+    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    return spark.read.parquet(out).where(F.col("id") != END_SENSOR).select(
+        "id", F.timestamp_seconds("fired").alias("fired_at"), "last_reading_ts", "readings_in_interval")
+
+
 PAIR_OUTPUT = StructType([StructField("user_id", LongType()), StructField("first_time", LongType()),
                           StructField("second_time", LongType())])
 
@@ -352,3 +379,4 @@ SENSOR_NO_DROP_ALERTS_SQL = sensors.SENSOR_NO_DROP_ALERTS_SQL
 CONSECUTIVE_LOGIN_FAILURES_SQL = security.CONSECUTIVE_LOGIN_FAILURES_SQL
 PAYMENT_RECEIPT_RECONCILE_SQL = payments.PAYMENT_RECEIPT_RECONCILE_SQL
 AD_CLICK_BLACKLIST_STREAM_SQL = ads.AD_CLICK_BLACKLIST_SQL
+SENSOR_HEARTBEAT_SQL = sensors.SENSOR_HEARTBEAT_SQL
