@@ -16,22 +16,37 @@ class Replay:
     """Feed a stored table to a file-stream source in arrival-ordered slices.
 
     The table is cut into ``slices`` ranges of a numeric arrival column
-    (bounds from ``approxQuantile``); slice ``i`` is appended to ``folder`` as
-    its own files, so a file-stream reader sees the rows arrive in order.
+    (bounds from ``approxQuantile``) and written once, partitioned by slice,
+    to a staging folder beside ``folder``. Releasing slice ``i`` moves its
+    files into ``folder`` (a rename, no data copy), so a file-stream reader
+    sees the rows arrive in order while the source is scanned only once.
     This is the backfill path for stream jobs and the way tests drive them.
     """
 
     def __init__(self, df: DataFrame, arrival: Column, slices: int, folder: str):
+        self.spark = df.sparkSession
         self.folder = folder.rstrip("/")
+        self.staging = f"{self.folder}-staged"
         self.schema = df.schema
         tagged = df.withColumn("_arrival", arrival)
         bounds = quantile_bounds(tagged, "_arrival", slices)
         self.slices = len(bounds) + 1
-        self._tagged = tagged.withColumn("_slice", range_bucket(F.col("_arrival"), bounds))
+        (tagged.withColumn("slice_no", range_bucket(F.col("_arrival"), bounds)).drop("_arrival")
+         .write.mode("overwrite").partitionBy("slice_no").parquet(self.staging))
 
     def write(self, i: int) -> None:
-        rows = self._tagged.where(F.col("_slice") == i).drop("_arrival", "_slice")
-        rows.write.mode("append").parquet(self.folder)
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        src = jvm.org.apache.hadoop.fs.Path(f"{self.staging}/slice_no={i}")
+        dst = jvm.org.apache.hadoop.fs.Path(self.folder)
+        fs = src.getFileSystem(conf)
+        fs.mkdirs(dst)
+        if not fs.exists(src):
+            return
+        for status in fs.listStatus(src):
+            name = status.getPath().getName()
+            if name.endswith(".parquet"):
+                fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst, f"slice{i:05d}-{name}"))
 
     def stream(self, spark: SparkSession, files_per_trigger: int | None = None) -> DataFrame:
         reader = spark.readStream.schema(self.schema)
