@@ -65,7 +65,10 @@ def quantile_bounds(df: DataFrame, col: str, ranges: int | None = None,
     Returns at most ``ranges - 1`` numbers, so the driver receives a bounded list.
     """
     spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if ranges is None:
+        setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+        ranges = int(setting) if setting.isdigit() else 200
+    n = ranges
     if n <= 1:
         return []
     probs = [i / n for i in range(1, n)]
