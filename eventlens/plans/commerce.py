@@ -140,8 +140,8 @@ def top_products_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three product names per area with city shares, written as a table."""
     cities, products = _dims(spark, data_dir)
     ranking = top_products_per_area(actions(spark, data_dir), cities, products)
-    out = job_dir(spark, "top_products_by_area")
-    ranking.write.mode("overwrite").parquet(out)
+    out = job_dir(spark, "top_products_by_area") + "/ranking"
+    ranking.write.parquet(out)
     return spark.read.parquet(out)
 
 

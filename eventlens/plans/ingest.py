@@ -34,7 +34,7 @@ def write_routed(parsed: DataFrame, columns: list[str], out: str) -> IngestResul
         F.when(F.col("valid"), "parsed").otherwise("quarantine").alias("route"),
     ).observe(obs, F.count_if(F.col("route") == "parsed").alias("parsed"),
               F.count_if(F.col("route") == "quarantine").alias("quarantined"))
-    routed.write.mode("overwrite").partitionBy("route").parquet(out)
+    routed.write.partitionBy("route").parquet(out)
     counts = obs.get
     return IngestResult(f"{out}/route=parsed", f"{out}/route=quarantine",
                         int(counts.get("parsed", 0)), int(counts.get("quarantined", 0)))
@@ -58,19 +58,19 @@ def _read_parsed(spark: SparkSession, result: IngestResult, columns: list[str])
 
 def visit_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the visit log, write actions and quarantined lines, return the actions table."""
-    result = ingest_visit_log(load(spark, data_dir, "visit_log"), job_dir(spark, "visit_log_ingest"))
+    result = ingest_visit_log(load(spark, data_dir, "visit_log"), job_dir(spark, "visit_log_ingest") + "/tables")
     return _read_parsed(spark, result, logs.VISIT_COLUMNS)
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the access log, write requests and quarantined lines, return the requests table."""
-    result = ingest_access_log(load(spark, data_dir, "access_log"), job_dir(spark, "access_log_ingest"))
+    result = ingest_access_log(load(spark, data_dir, "access_log"), job_dir(spark, "access_log_ingest") + "/tables")
     return _read_parsed(spark, result, logs.ACCESS_COLUMNS)
 
 
 def sensor_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the sensor log, write readings and quarantined lines, return the readings table."""
-    result = ingest_sensor_log(load(spark, data_dir, "sensor_log"), job_dir(spark, "sensor_log_ingest"))
+    result = ingest_sensor_log(load(spark, data_dir, "sensor_log"), job_dir(spark, "sensor_log_ingest") + "/tables")
     return _read_parsed(spark, result, logs.SENSOR_COLUMNS)
 
 

@@ -32,7 +32,7 @@ class Replay:
         bounds = quantile_bounds(tagged, "_arrival", slices)
         self.slices = len(bounds) + 1
         (tagged.withColumn("slice_no", range_bucket(F.col("_arrival"), bounds)).drop("_arrival")
-         .write.mode("overwrite").partitionBy("slice_no").parquet(self.staging))
+         .write.partitionBy("slice_no").parquet(self.staging))
 
     def write(self, i: int) -> None:
         jvm = self.spark.sparkContext._jvm
