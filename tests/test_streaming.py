@@ -195,3 +195,26 @@ def test_windows_accept_late_rows_within_allowed_lateness(spark):
     final = {r.window_start.timestamp(): r.n for r in spark.read.parquet(out).groupBy("window_start")
              .agg(F.max("n").alias("n")).collect()}
     assert final[0.0] == 3
+
+
+def test_text_readers_handle_bad_lines(spark):
+    import pytest
+    from eventlens.sources import tables
+    base = job_dir(spark, "readers")
+    os.makedirs(f"{base}/csv")
+    with open(f"{base}/csv/readings.txt", "w") as fh:  # made-up sensor lines, one malformed
+        fh.write("s1,100,5\ns2,oops,7\ns3,102,9\n")
+    schema = "id string, ts long, vc int"
+    assert sorted(map(tuple, tables.read_delimited(spark, f"{base}/csv", schema, on_error="drop").collect())) == [
+        ("s1", 100, 5), ("s3", 102, 9)]
+    kept = tables.read_delimited(spark, f"{base}/csv", schema + ", _corrupt_record string", on_error="keep")
+    assert sorted(r._corrupt_record for r in kept.collect() if r._corrupt_record) == ["s2,oops,7"]
+    with pytest.raises(Exception):
+        tables.read_delimited(spark, f"{base}/csv", schema, on_error="fail").collect()
+    assert sorted(r.line for r in tables.read_lines(spark, f"{base}/csv").collect()) == [
+        "s1,100,5", "s2,oops,7", "s3,102,9"]
+    os.makedirs(f"{base}/json")
+    with open(f"{base}/json/people.json", "w") as fh:  # made-up people
+        fh.write('{"name": "ann", "age": 30}\n{"name": "bo"}\n')
+    people = tables.read_json(spark, f"{base}/json")
+    assert sorted((r.name, r.age) for r in people.collect()) == [("ann", 30), ("bo", None)]
