@@ -249,3 +249,19 @@ def test_keyed_ranges_split_a_hot_key_and_carry_across_ranges(spark):
             expected.append((key, n + 1, run, mx, prev_v, next_t, last3))
     assert got == sorted(expected)
     assert keyed_scan(df, ["k"], ["t", "id"], "t", ranges=12, seq="seq").count() == len(data)
+
+
+def test_csv_messages_round_trip_and_time_labels(spark):
+    from eventlens.functions.codec import decode, encode
+    from eventlens.functions.time import hour_of_day, time_label, to_event_time, utc_date
+    df = spark.createDataFrame([(1, "a b", 3.5), (2, None, 0.0)], "n int, s string, x double")
+    back = decode(encode(df, "csv"), "csv", "n int, s string, x double")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    t = 1_772_380_799  # 2026-03-01 15:59:59 UTC
+    row = spark.range(1).select(
+        time_label(F.lit(t), "day").alias("d"), time_label(F.lit(t), "hour", 8 * 3600).alias("h8"),
+        time_label(F.lit(t), "minute").alias("m"), utc_date(F.lit(t), 9 * 3600).alias("d9"),
+        hour_of_day(to_event_time(F.lit(t), "seconds")).alias("hr"),
+        F.unix_millis(to_event_time(F.lit(t * 1000 + 5), "millis")).alias("ms")).first()
+    assert (row.d, row.h8, row.m, str(row.d9), row.hr, row.ms) == (
+        "2026-03-01", "2026-03-01 23", "2026-03-01 15:59", "2026-03-02", 15, t * 1000 + 5)
