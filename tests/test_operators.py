@@ -265,3 +265,15 @@ def test_csv_messages_round_trip_and_time_labels(spark):
         F.unix_millis(to_event_time(F.lit(t * 1000 + 5), "millis")).alias("ms")).first()
     assert (row.d, row.h8, row.m, str(row.d9), row.hr, row.ms) == (
         "2026-03-01", "2026-03-01 23", "2026-03-01 15:59", "2026-03-02", 15, t * 1000 + 5)
+
+
+def test_catalog_views_and_semi_join(spark):
+    from eventlens.operators.joins import semi_join
+    from eventlens.sources import tables
+    from tests.compare import data_dir
+    tables.register(spark, data_dir("sf0.001"), ["city_info", "product_info"])
+    assert {"city_info", "product_info"} <= set(tables.list_tables(spark))
+    assert tables.read_table(spark, "city_info").count() == tables.load(spark, data_dir("sf0.001"), "city_info").count()
+    df = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z"), (1, "w")], "k long, v string")
+    keys = spark.createDataFrame([(1,), (3,), (3,)], "k long")
+    assert sorted(map(tuple, semi_join(df, keys, ["k"]).collect())) == [(1, "w"), (1, "x"), (3, "z")]
