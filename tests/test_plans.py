@@ -65,3 +65,18 @@ def test_log_parsing_stays_in_the_jvm(spark):
     for df in (commerce.actions(spark, data_dir("sf0.001")), sensors.readings(spark, data_dir("sf0.001")),
                traffic.requests(spark, data_dir("sf0.001"))):
         assert "Python" not in plan(df)
+
+
+def test_per_key_sequences_are_split_by_range(spark):
+    for df in (sensors.sensor_running_stats(spark, data_dir("sf0.001")),
+               sensors.sensor_jump_alerts(spark, data_dir("sf0.001")),
+               commerce.page_conversion_rates(spark, data_dir("sf0.001"))):
+        text = plan(df)
+        assert "_range" in text and "hashpartitioning(" in text
+        window_parts = [line for line in text.splitlines() if "Window [" in line]
+        assert window_parts and all("_range" in line for line in window_parts if "lag(" in line or "row_number" in line)
+
+
+def test_fine_sliding_windows_avoid_copying_into_every_window(spark):
+    text = plan(ads.ad_clicks_by_province_sliding(spark, data_dir("sf0.001")))
+    assert "sequence" in text and "_range" in text
