@@ -4,7 +4,8 @@ Two models, of toxic and of ordinary labelled texts, give the probability of
 every letter after the three before it. Both fall back on one distribution of
 shorter contexts, counted over both classes, so an expression that neither has
 seen speaks for neither. The mean log-likelihood ratio of a letter becomes a
-probability by logistic regression on labelled texts outside the models.
+probability by logistic regression on labelled texts, each measured by models
+that have not counted it.
 """
 
 from __future__ import annotations
@@ -22,10 +23,14 @@ from eventlens.llm.common import fit_logistic, labelled, logistic
 SYMBOLS = 48
 ORDER = 4
 DISCOUNT = 0.75
-#: Every tenth labelled text, at most this many, calibrates the score and stays out of the models.
+#: At most this many labelled texts calibrate the score.
 CALIBRATION_ROWS = 20_000
+#: Labelled texts are counted in so many parts; a part is measured by models of the others.
+PARTS = 3
 #: Neutral letters added to every text, so that a few letters alone say little.
 NEUTRAL = 50
+#: A mean ratio counts up to this limit, which texts of one repeated word would pass.
+LIMIT = 0.2
 
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
@@ -72,30 +77,30 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 
 
 def ratio(text: bytes | None, symbols: bytes, ratios: np.ndarray) -> float:
-    """The mean log-likelihood ratio of a text's letters, ``NEUTRAL`` ones included."""
+    """The mean log-likelihood ratio of a text's letters, ``NEUTRAL`` ones included, within ``LIMIT``."""
     found = grams(text, symbols)
-    return float(ratios[found].sum(dtype=np.float64)) / (len(found) + NEUTRAL)
+    return min(LIMIT, max(-LIMIT, float(ratios[found].sum(dtype=np.float64)) / (len(found) + NEUTRAL)))
 
 
 def count_grams(docs: DataFrame, text_col: str, symbols: bytes) -> np.ndarray:
-    """Counts of all runs by ``label``, over all rows: two arrays of a fixed size."""
+    """Counts of all runs by ``part`` and ``label``, over all rows: arrays of a fixed size."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, SYMBOLS ** ORDER), np.int32)
+        total = np.zeros((2 * PARTS, SYMBOLS ** ORDER), np.int32)
         for batch in batches:
-            for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
+            for text, place in zip(batch.column("text"), batch.column("place").to_pylist()):
                 found, n = np.unique(grams(text.as_py(), symbols), return_counts=True)
-                total[label, found] += n.astype(np.int32)
-        for label in (0, 1):
-            found = np.flatnonzero(total[label])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), label, np.int32)), pa.array(found),
-                                              pa.array(total[label, found].astype(np.int64))], names=["label", "gram", "n"])
-
-    found = (docs.select(F.col(text_col).cast("binary").alias("text"), "label")
-             .mapInArrow(step, "label int, gram bigint, n bigint").groupBy("label", "gram").agg(F.sum("n").alias("n"))
+                total[place, found] += n.astype(np.int32)
+        for place, counts in enumerate(total):
+            found = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), place, np.int32)), pa.array(found),
+                                              pa.array(counts[found].astype(np.int64))], names=["place", "gram", "n"])
+
+    found = (docs.select(F.col(text_col).cast("binary").alias("text"), (2 * F.col("part") + F.col("label")).alias("place"))
+             .mapInArrow(step, "place int, gram bigint, n bigint").groupBy("place", "gram").agg(F.sum("n").alias("n"))
              .toArrow())
-    counts = np.zeros((2, SYMBOLS ** ORDER), np.float32)
-    counts[found["label"].to_numpy(), found["gram"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    counts = np.zeros((2 * PARTS, SYMBOLS ** ORDER), np.float32)
+    counts[found["place"].to_numpy(), found["gram"].to_numpy()] = found["n"].to_numpy()
+    return counts.reshape(PARTS, 2, -1)
 
 
 def common_bytes(docs: DataFrame, text_col: str) -> list[int]:
@@ -122,30 +127,35 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: str | Column =
     labels of both classes all texts get the share of toxic labels, or 0.
     """
     known = labelled(docs.where(training).select(id_col, text_col), labels, id_col, label_col)
-    tenth = F.pmod(F.xxhash64(id_col), F.lit(10)) == 0
+    known = known.withColumn("part", F.pmod(F.xxhash64(id_col), F.lit(PARTS)).cast("int"))
     symbols = alphabet(common_bytes(known, text_col))
-    ratios = kneser_ney(count_grams(known.where(~tenth), text_col, symbols))
-    spread = docs.sparkSession.sparkContext.broadcast(ratios)  # SYMBOLS ** ORDER numbers
+    counts = count_grams(known, text_col, symbols)
+    context = docs.sparkSession.sparkContext
 
-    def measure(text: DataFrame, into: str) -> DataFrame:
-        rows = text.withColumn(into, F.lit(0.0))
+    # Each table has SYMBOLS ** ORDER numbers.
+    tables = context.broadcast([kneser_ney(counts.sum(0) - part) for part in counts])
+    sample = (_measured(known, text_col, symbols, tables, None).select(id_col, "score", "label")
+              .orderBy(F.xxhash64(id_col, F.lit(1))).limit(CALIBRATION_ROWS).toArrow())
+    tables.destroy()
+    score, label = sample["score"].to_numpy(), sample["label"].to_numpy()
+    if len(set(label.tolist())) < 2:
+        return docs.withColumn("score", F.lit(float(label.mean()) if len(label) else 0.0))
+    weights = fit_logistic(score[:, None], label)
+    return _measured(docs, text_col, symbols, context.broadcast([kneser_ney(counts.sum(0))]), weights)
 
-        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = batch.column(text_col).cast(pa.binary())
-                values = np.array([ratio(t.as_py(), symbols, spread.value) for t in texts])
-                place = batch.schema.get_field_index(into)
-                values = values if weights is None else logistic(values[:, None], weights)
-                yield batch.set_column(place, batch.schema.field(place), pa.array(values, pa.float64()))
 
-        return rows.mapInArrow(step, rows.schema)
+def _measured(rows: DataFrame, text_col: str, symbols: bytes, tables, weights: np.ndarray | None) -> DataFrame:
+    """``rows`` with ``score``: the probability, or without weights the mean ratio by the table of the row's ``part``."""
+    rows = rows.withColumn("score", F.lit(0.0))
 
-    weights = None
-    sample = (measure(known.where(tenth), "score").select(id_col, "score", "label")
-              .orderBy(F.xxhash64(id_col, F.lit(1))).limit(CALIBRATION_ROWS).toArrow())
-    score, label = sample["score"].to_numpy(), sample["label"].to_numpy()
-    if len(set(label.tolist())) == 2:
-        weights = fit_logistic(score[:, None], label)
-    else:
-        weights = np.array([10.0, -2.0])  # too few labels to calibrate: a toxic text is one that leans clearly that way
-    return measure(docs, "score")
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios = tables.value
+        for batch in batches:
+            texts = batch.column(text_col).cast(pa.binary())
+            parts = batch.column("part").to_pylist() if weights is None else [0] * len(batch)
+            values = np.array([ratio(t.as_py(), symbols, ratios[p]) for t, p in zip(texts, parts)])
+            place = batch.schema.get_field_index("score")
+            values = values if weights is None else logistic(values[:, None], weights)
+            yield batch.set_column(place, batch.schema.field(place), pa.array(values, pa.float64()))
+
+    return rows.mapInArrow(step, rows.schema)
