@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import fit_logistic, labelled, logistic
@@ -63,16 +63,28 @@ class Sizes:
 
 
 def sample_blocks(known: DataFrame, text_col: str) -> tuple[bytes, bytes]:
-    """Dictionaries of label 0 and 1, from a bounded number of blocks chosen by hash."""
+    """Dictionaries of label 0 and 1, from a bounded number of blocks chosen by hash.
+
+    The blocks are counted first, so that only about as many as are needed leave their tasks.
+    """
     text = F.col(text_col).cast("binary")
     last = F.floor((F.octet_length(text) - 1) / BLOCK).cast("int")
     numbers = F.slice(F.array_sort(F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
         F.xxhash64(text, i).alias("order"), i.alias("number")))), 1, BLOCKS_PER_TEXT)
-    some = (known.where(F.octet_length(text) > 0).select("label", text.alias("body"), F.explode(numbers).alias("block"))
-            .select("label", "block.order", F.substring("body", F.col("block.number") * BLOCK + 1, BLOCK).alias("bytes")))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("order", "bytes"))
-    found = some.withColumn("rank", rank).where(F.col("rank") <= DICTIONARY_BLOCKS).select("label", "bytes").collect()
-    return tuple(dictionary([bytes(r.bytes) for r in found if r.label == label]) for label in (0, 1))
+    filled = known.where(F.octet_length(text) > 0)
+    total = {r.label: r.n for r in filled.groupBy("label").agg(
+        F.sum(F.least(last + 1, F.lit(BLOCKS_PER_TEXT))).alias("n")).collect()}
+    dictionaries = []
+    for label in (0, 1):
+        share = min(1.0, 1.2 * DICTIONARY_BLOCKS / max(total.get(label, 0), 1))
+        place = F.pmod(F.xxhash64("block.order"), F.lit(1 << 30)) / (1 << 30)
+        some = (filled.where(F.col("label") == label).select(text.alias("body"), F.explode(numbers).alias("block"))
+                .where(place < share)
+                .select("block.order", F.substring("body", F.col("block.number") * BLOCK + 1, BLOCK).alias("bytes"))
+                .distinct())  # copies of a text share their hash
+        found = sorted((r.order, bytes(r.bytes)) for r in some.collect())[:DICTIONARY_BLOCKS]
+        dictionaries.append(dictionary([b for _, b in found]))
+    return tuple(dictionaries)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, training: str | Column = "true", id_col: str = "doc_id",
