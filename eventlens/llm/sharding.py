@@ -22,8 +22,9 @@ COPIES_AT_ONCE = 4_096
 
 def ring_owners(spark: SparkSession, shards: int, points: int) -> list[int]:
     """The owner of each ring cell: the shard of the next virtual node clockwise."""
+    shard = F.col("id") % shards
     nodes = (spark.range(shards * points)
-             .select((F.col("id") % shards).alias("shard"), F.xxhash64(F.lit("node"), "id").alias("hash"))
+             .select(shard.alias("shard"), F.xxhash64(shard, F.floor(F.col("id") / shards)).alias("hash"))
              .groupBy(F.pmod("hash", F.lit(CELLS)).alias("cell")).agg(F.min_by("shard", "hash").alias("shard")))
     at = {row.cell: row.shard for row in nodes.collect()}  # at most one row for each cell
     owner, owners = at[min(at)], [0] * CELLS
