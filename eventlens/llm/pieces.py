@@ -24,7 +24,7 @@ from eventlens.llm.common import slices
 SPACE = "▁"
 _NONE = np.iinfo(np.int32).max
 _POINTS = 0x110000
-_WORDS_HELD = 300_000
+_WORDS_HELD = 200_000
 _LONG = 400
 
 
@@ -229,7 +229,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataF
         encoder = Encoder(PieceModel(model))
         for batch in batches:
             lengths = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_pylist()
-            for s, e in slices(lengths, 4_000_000):
+            for s, e in slices(lengths, 2_000_000):
                 part = batch.slice(s, e - s)
                 ids, sizes = encoder.encode(part.column(text_col).to_pylist())
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
