@@ -11,7 +11,9 @@ INTEGER_PATTERN = r"-?[0-9]+"
 # E-mail address: a local part of letters, digits, '_' and '-', optionally
 # followed by dot-separated groups that may also hold '+', then '@' and a
 # domain of dot-separated groups ending in a dot and at least two letters.
-EMAIL_PATTERN = r"[A-Za-z0-9_-]+(\.[A-Za-z0-9_+-]+)*@(([A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
+# Possessive groups and the limit of 126 domain labels (the most that a domain
+# name can have) keep the matcher's stack small on texts of any length.
+EMAIL_PATTERN = r"[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_+-]++)*+@((?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,})"
 
 # Mainland China mobile numbers: prefixes 13x, 145, 147, 149, 15x (x not 4),
 # 18x and 170, 171, 173, 175, 176, 177, 178, followed by eight digits.
@@ -50,7 +52,7 @@ def words(col: Column) -> Column:
 
 def mask_emails(col: Column) -> Column:
     """Replace each e-mail address's local part by ``*****``, keeping the domain."""
-    return F.regexp_replace(col, F.lit(EMAIL_PATTERN), F.lit("*****@$2"))
+    return F.when(F.contains(col, F.lit("@")), F.regexp_replace(col, F.lit(EMAIL_PATTERN), F.lit("*****@$1"))).otherwise(col)
 
 
 def flag_mobile_numbers(col: Column) -> Column:

@@ -208,15 +208,24 @@ def users_viewed_not_bought(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def behavior_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 2026) -> DataFrame:
-    """Seeded Bernoulli sample of behaviour rows, each row kept independently."""
-    return behavior(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Seeded Bernoulli sample of behaviour rows, each row kept independently.
+
+    The draw hashes the seed with the row's place in its file, so the same
+    seed and files give the same rows however the files are split into tasks.
+    """
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    events = load(spark, data_dir, "user_behavior")
+    return events.where(F.pmod(draw, F.lit(1 << 40)) < int(fraction * (1 << 40))).select(*BEHAVIOR_COLUMNS)
 
 
 def archive_by_date(events: DataFrame, path: str) -> None:
-    """Write rows partitioned by UTC event date ``dt``, replacing only the dates present."""
+    """Write rows partitioned by UTC event date ``dt``, replacing only the dates present.
+
+    Rows are gathered by date, and a date too large for one task is split over several.
+    """
     dated = events.withColumn("dt", F.date_format(F.date_from_unix_date(
         F.floor(F.col("ts") / 86400).cast("int")), "yyyy-MM-dd"))
-    (dated.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (dated.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(path))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from eventlens.plans import ads, marketing, payments, security, sensors, text
+from eventlens.operators.ordered import prior_max
 from eventlens.session import job_dir
 from eventlens.sources.logs import sensor_readings
 from eventlens.sources.tables import load
@@ -25,7 +26,6 @@ from eventlens.streaming import machines
 from eventlens.streaming.state import ordered_alerts_stream, payment_timeouts_stream
 
 SLICES = 2
-COMPACT_EVERY = 20  # micro-batches between compactions of a keyed table
 
 
 def word_count_stream_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
@@ -52,8 +52,6 @@ def daily_top_ads_by_area(spark: SparkSession, data_dir: str, slices: int = SLIC
 
     def upsert_and_rank(changed: DataFrame, batch: int) -> None:
         counts.upsert(changed, batch)
-        if batch and batch % COMPACT_EVERY == 0:
-            counts.compact(batch)
         touched = changed.select("day", "area").distinct()
         current = counts.read().join(touched, ["day", "area"], "left_semi")
         best = ads.rank_daily_area(current)
@@ -132,16 +130,35 @@ def market_per_batch_counts(spark: SparkSession, data_dir: str, slices: int = SL
                                           "event_count")
 
 
+def end_of_input(df: DataFrame, time_col: str) -> int:
+    """A time so late that a row with it moves the watermark past every row and timer of ``df``."""
+    first, last, received = df.agg(F.min(time_col), F.max(time_col), F.max(F.unix_seconds("recv_ts"))).first()
+    last = last or 0
+    return max(last, received or 0) + last - (first or last) + 30 * 86400
+
+
+def measured_delay(df: DataFrame, time_col: str) -> str:
+    """A watermark delay under which no stored row is late.
+
+    It is the longest time that a row's event time lies behind that of an
+    earlier arrival; rows without an arrival time may come last.
+    """
+    rows = df.select(F.col(time_col).alias("_t"), F.unix_micros("recv_ts").alias("_arrival")).where("_t IS NOT NULL")
+    seen = prior_max(rows.where("_arrival IS NOT NULL"), "_arrival", "_t", "_seen")
+    late = seen.agg(F.max(F.col("_seen") - F.col("_t"))).first()[0] or 0
+    unknown = rows.agg(F.max("_t") - F.min(F.when(F.col("_arrival").isNull(), F.col("_t")))).first()[0] or 0
+    return f"{max(late, unknown, 0) + 1} seconds"
+
+
 def with_end_marker(df: DataFrame, time_col: str, values: dict) -> DataFrame:
     """Add one row far past the last event, so the watermark passes every pending timer.
 
     Replays of a finite table end with it; the jobs ignore the row itself.
     """
-    last = df.agg(F.max(time_col)).first()[0] or 0
+    end = end_of_input(df, time_col)
     marker = {c: F.lit(values.get(c)).cast(t) for c, t in df.dtypes}
-    marker[time_col] = F.lit(last + 30 * 86400).cast(dict(df.dtypes)[time_col])
-    if "recv_ts" in marker:
-        marker["recv_ts"] = F.timestamp_seconds(F.lit(last + 30 * 86400))
+    marker[time_col] = F.lit(end).cast(dict(df.dtypes)[time_col])
+    marker["recv_ts"] = F.timestamp_seconds(F.lit(end))
     return df.unionByName(df.sparkSession.range(1).select(*[marker[c].alias(c) for c in df.columns]))
 
 
@@ -150,13 +167,14 @@ def order_pay_timeouts(spark: SparkSession, data_dir: str, slices: int = SLICES)
     ship_package(spark)
     use_rocksdb(spark)
     base = job_dir(spark, "order_pay_timeouts")
+    delay = measured_delay(payments.order_events(spark, data_dir), "event_time")
     events = with_end_marker(payments.order_events(spark, data_dir), "event_time",
                              {"order_id": -1, "event_type": "end", "tx_id": ""})
     replay = Replay(events, F.unix_micros("recv_ts"), slices, f"{base}/input")
     out = f"{base}/decisions"
 
     def build(stream: DataFrame):
-        decided = payment_timeouts_stream(stream)
+        decided = payment_timeouts_stream(stream, delay=delay)
         return decided.writeStream.outputMode("append").format("parquet").option("path", out)
 
     run_replayed(spark, replay, build, f"{base}/checkpoint")
@@ -174,6 +192,7 @@ def login_failure_bursts(spark: SparkSession, data_dir: str, slices: int = SLICE
     ship_package(spark)
     use_rocksdb(spark)
     base = job_dir(spark, "login_failure_bursts")
+    delay = measured_delay(security.logins(spark, data_dir), "event_time")
     logins = with_end_marker(security.logins(spark, data_dir), "event_time",
                              {"user_id": -1, "event_type": "end"})
     replay = Replay(logins, F.unix_micros("recv_ts"), slices, f"{base}/input")
@@ -183,7 +202,7 @@ def login_failure_bursts(spark: SparkSession, data_dir: str, slices: int = SLICE
         prepared = stream.select("user_id", "event_time", F.unix_micros("recv_ts").alias("arrival"),
                                  security.fail_first().alias("fail_first"), "event_type")
         bursts = ordered_alerts_stream(prepared, ["user_id"], machines.failure_bursts(2, 2), BURST_ROWS,
-                                       "event_time", security.event_order(), BURST_OUTPUT, "3 hours")
+                                       "event_time", security.event_order(), BURST_OUTPUT, delay)
         return bursts.writeStream.outputMode("append").format("parquet").option("path", out)
 
     run_replayed(spark, replay, build, f"{base}/checkpoint")
@@ -222,12 +241,13 @@ def ad_click_blacklist_stream(spark: SparkSession, data_dir: str, slices: int =
     ship_package(spark)
     use_rocksdb(spark)
     base = job_dir(spark, "ad_click_blacklist")
+    delay = measured_delay(ads.clicks(spark, data_dir), "ts")
     clicks = with_end_marker(ads.clicks(spark, data_dir), "ts", {"user_id": -1, "ad_id": -1})
     replay = Replay(clicks, F.unix_micros("recv_ts"), slices, f"{base}/input")
     out = f"{base}/routes"
 
     def build(stream: DataFrame):
-        routed = click_quota_stream(stream)
+        routed = click_quota_stream(stream, delay=delay)
         return routed.writeStream.outputMode("append").partitionBy("route").format("parquet").option("path", out)
 
     run_replayed(spark, replay, build, f"{base}/checkpoint")
@@ -246,16 +266,16 @@ def sensor_heartbeat(spark: SparkSession, data_dir: str, slices: int = SLICES) -
     use_rocksdb(spark)
     base = job_dir(spark, "sensor_heartbeat")
     log = load(spark, data_dir, "sensor_log")
-    last = sensors.readings(spark, data_dir).agg(F.max("ts")).first()[0] or 0
-    end = spark.range(1).select(F.lit(f"{END_SENSOR},{last + 30 * 86400},0").alias("line"),
-                                F.timestamp_seconds(F.lit(last + 30 * 86400)).alias("recv_ts"))
+    delay, last = (f(sensor_readings(log), "ts") for f in (measured_delay, end_of_input))
+    end = spark.range(1).select(F.lit(f"{END_SENSOR},{last},0").alias("line"),
+                                F.timestamp_seconds(F.lit(last)).alias("recv_ts"))
     replay = Replay(log.unionByName(end), F.unix_micros("recv_ts"), slices, f"{base}/input")
     out = f"{base}/beats"
 
     def build(stream: DataFrame):
         rd = sensor_readings(stream).select("id", "ts", F.unix_micros("recv_ts").alias("arrival"), "vc")
         beats = ordered_alerts_stream(rd, ["id"], machines.heartbeat(1, 5), NO_DROP_ROWS, "ts",
-                                      ["ts", "arrival", "vc"], BEAT_OUTPUT, "3 hours")
+                                      ["ts", "arrival", "vc"], BEAT_OUTPUT, delay)
         return beats.writeStream.outputMode("append").format("parquet").option("path", out)
 
     run_replayed(spark, replay, build, f"{base}/checkpoint")
@@ -276,6 +296,7 @@ def consecutive_login_failures(spark: SparkSession, data_dir: str, slices: int =
     ship_package(spark)
     use_rocksdb(spark)
     base = job_dir(spark, "consecutive_login_failures")
+    delay = measured_delay(security.logins(spark, data_dir), "event_time")
     logins = with_end_marker(security.logins(spark, data_dir), "event_time", {"user_id": -1, "event_type": "end"})
     replay = Replay(logins, F.unix_micros("recv_ts"), slices, f"{base}/input")
     out = f"{base}/pairs"
@@ -284,7 +305,7 @@ def consecutive_login_failures(spark: SparkSession, data_dir: str, slices: int =
         prepared = stream.select("user_id", "event_time", F.unix_micros("recv_ts").alias("arrival"),
                                  security.fail_first().alias("fail_first"), "event_type")
         pairs = ordered_alerts_stream(prepared, ["user_id"], machines.consecutive_failures(5, strict=True),
-                                      BURST_ROWS, "event_time", security.event_order(), PAIR_OUTPUT, "3 hours")
+                                      BURST_ROWS, "event_time", security.event_order(), PAIR_OUTPUT, delay)
         return pairs.writeStream.outputMode("append").format("parquet").option("path", out)
 
     run_replayed(spark, replay, build, f"{base}/checkpoint")
@@ -292,7 +313,7 @@ def consecutive_login_failures(spark: SparkSession, data_dir: str, slices: int =
 
 
 def reconcile_streams(pays: DataFrame, receipts_stream: DataFrame, before: int = 5, after: int = 10,
-                      delay: str = "3 hours") -> DataFrame:
+                      delay: str = "3 hours", receipt_delay: str | None = None) -> DataFrame:
     """Stream-stream full outer join of payments and receipts within ``[-before, +after]`` seconds.
 
     Both sides carry a watermark, so Spark keeps each row only as long as a
@@ -304,7 +325,7 @@ def reconcile_streams(pays: DataFrame, receipts_stream: DataFrame, before: int =
          .withWatermark("pay_ts", delay).dropDuplicates(["tx_id", "pay_time", "pay_ts"]))
     r = (receipts_stream.select(F.col("tx_id").alias("r_tx"), F.col("event_time").alias("receipt_time"),
                                 F.timestamp_seconds("event_time").alias("receipt_ts"))
-         .withWatermark("receipt_ts", delay).dropDuplicates(["r_tx", "receipt_time", "receipt_ts"]))
+         .withWatermark("receipt_ts", receipt_delay or delay).dropDuplicates(["r_tx", "receipt_time", "receipt_ts"]))
     cond = ((F.col("tx_id") == F.col("r_tx"))
             & (F.col("receipt_ts") >= F.col("pay_ts") - F.expr(f"INTERVAL {before} SECONDS"))
             & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr(f"INTERVAL {after} SECONDS")))
@@ -322,6 +343,8 @@ def payment_receipt_reconcile(spark: SparkSession, data_dir: str, slices: int =
     """Matched, unreceipted and unpaid transactions from two watermarked streams."""
     base = job_dir(spark, "payment_receipt_reconcile")
     use_rocksdb(spark)
+    pay_delay = measured_delay(payments.order_events(spark, data_dir), "event_time")
+    receipt_delay = measured_delay(payments.receipts(spark, data_dir), "event_time")
     pays = with_end_marker(payments.order_events(spark, data_dir), "event_time",
                            {"order_id": -1, "event_type": "pay", "tx_id": END_TX})
     got = with_end_marker(payments.receipts(spark, data_dir), "event_time", {"tx_id": END_TX})
@@ -330,7 +353,7 @@ def payment_receipt_reconcile(spark: SparkSession, data_dir: str, slices: int =
     out = f"{base}/reconciled"
 
     def build(pay_stream: DataFrame, receipt_stream: DataFrame):
-        rows = reconcile_streams(pay_stream, receipt_stream)
+        rows = reconcile_streams(pay_stream, receipt_stream, delay=pay_delay, receipt_delay=receipt_delay)
         return rows.writeStream.outputMode("append").format("parquet").option("path", out)
 
     run_replayed(spark, replays, build, f"{base}/checkpoint")
@@ -350,16 +373,16 @@ def sensor_no_drop_alerts(spark: SparkSession, data_dir: str, slices: int = SLIC
     use_rocksdb(spark)
     base = job_dir(spark, "sensor_no_drop_alerts")
     log = load(spark, data_dir, "sensor_log")
-    last = sensors.readings(spark, data_dir).agg(F.max("ts")).first()[0] or 0
-    end = spark.range(1).select(F.lit(f"{END_SENSOR},{last + 30 * 86400},0").alias("line"),
-                                F.timestamp_seconds(F.lit(last + 30 * 86400)).alias("recv_ts"))
+    delay, last = (f(sensor_readings(log), "ts") for f in (measured_delay, end_of_input))
+    end = spark.range(1).select(F.lit(f"{END_SENSOR},{last},0").alias("line"),
+                                F.timestamp_seconds(F.lit(last)).alias("recv_ts"))
     replay = Replay(log.unionByName(end), F.unix_micros("recv_ts"), slices, f"{base}/input")
     out = f"{base}/alerts"
 
     def build(stream: DataFrame):
         rd = sensor_readings(stream).select("id", "ts", F.unix_micros("recv_ts").alias("arrival"), "vc")
         alerts = ordered_alerts_stream(rd, ["id"], machines.no_drop(10), NO_DROP_ROWS, "ts",
-                                       ["ts", "arrival", "vc"], NO_DROP_OUTPUT, "3 hours")
+                                       ["ts", "arrival", "vc"], NO_DROP_OUTPUT, delay)
         return alerts.writeStream.outputMode("append").format("parquet").option("path", out)
 
     run_replayed(spark, replay, build, f"{base}/checkpoint")

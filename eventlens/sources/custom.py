@@ -1,15 +1,18 @@
 """A user-defined, partitioned and replayable stream source.
 
 ``FolderLinesSource`` reads the text files of a folder as a stream: the
-offset is the number of files (in name order) already handed out, each new
-file is one input partition, and a restart resumes from the committed offset,
-so batches replay exactly after a failure.
+offset names the files already handed out, so files may arrive in any order of
+names; each new file is one input partition, and a restart resumes from the
+committed offset, so batches replay exactly after a failure. The folder must
+be mounted on every machine.
 """
 
 from __future__ import annotations
 
 import os
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -28,13 +31,13 @@ class _FolderLinesReader(DataSourceStreamReader):
         return sorted(f for f in os.listdir(self.folder) if not f.startswith((".", "_")))
 
     def initialOffset(self) -> dict:
-        return {"files": 0}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        return {"files": len(self._files())}
+        return {"files": self._files()}
 
     def partitions(self, start: dict, end: dict):
-        names = self._files()[start["files"]:end["files"]]
+        names = sorted(set(end["files"]) - set(start["files"]))
         return [_FilePartition(os.path.join(self.folder, n)) for n in names]
 
     def read(self, partition: _FilePartition):
@@ -60,6 +63,10 @@ class FolderLinesSource(DataSource):
         return _FolderLinesReader(self.options["path"])
 
 
+# The source travels to the Python workers by value, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def read_custom(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the lines of the files in ``folder`` through the custom source."""
     spark.dataSource.register(FolderLinesSource)

@@ -22,10 +22,9 @@ VISIT_COLUMNS = [
 
 ACCESS_COLUMNS = ["ip", "user_id", "ts", "method", "url", "status", "bytes", "recv_ts"]
 
-SENSOR_COLUMNS = ["id", "ts", "event_time", "vc", "recv_ts"]
-
-_ID_LIST = r"null|-?[0-9]+(,-?[0-9]+)*"
+LAST_SECOND = (2 ** 63 - 1) // 1_000_000  # the largest epoch second that a timestamp holds
 
+SENSOR_COLUMNS = ["id", "ts", "event_time", "vc", "recv_ts"]
 
 def _id_list(text: Column) -> Column:
     """``null`` or comma-separated integers as an array of bigint (null for ``null``)."""
@@ -33,8 +32,8 @@ def _id_list(text: Column) -> Column:
 
 
 def _list_ok(text: Column) -> Column:
-    return full_match(text, _ID_LIST) & (
-        (text == "null") | F.forall(_id_list(text), lambda x: x.isNotNull()))
+    """Whether each id is an integer in range; ids are checked one by one, so a list may have any length."""
+    return (text == "null") | F.forall(F.split(text, ",", -1), lambda x: strict_long(x).isNotNull())
 
 
 def parse_visit_log(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -119,6 +118,7 @@ def access_requests(log: DataFrame) -> DataFrame:
 def parse_sensor_log(log: DataFrame, line: str = "line") -> DataFrame:
     """Water-level readings written as ``id,ts,vc`` or as a JSON object.
 
+    ``event_time`` is null for a ``ts`` beyond the range of timestamps.
     The CSV form needs exactly three fields; blanks around a field are
     removed. The JSON form needs a string ``id`` and integer ``ts`` and ``vc``
     members; other members are ignored.
@@ -152,7 +152,7 @@ def parse_sensor_log(log: DataFrame, line: str = "line") -> DataFrame:
         (csv_ok | json_ok).alias("valid"),
         F.when(csv_ok, c_id).when(json_ok, j_id).alias("id"),
         ts.alias("ts"),
-        F.timestamp_seconds(ts).alias("event_time"),
+        F.when(ts.between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds(ts)).alias("event_time"),
         F.when(csv_ok, csv_vc).when(json_ok, j_vc).alias("vc"),
         F.col("recv_ts"),
     )
