@@ -121,7 +121,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     small enough for every task's memory; a larger benchmark takes a pass over
     the texts for each part, with the results saved between passes.
     """
-    spark = docs.sparkSession
     size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     parts = -(-size // part_bytes) or 1
     kind = dict(benchmark.dtypes)[item_id]
@@ -129,18 +128,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                               "hit_spans": F.lit(None).cast("array<struct<start:int,end:int>>")})
     for part in range(parts):
         some = benchmark if parts == 1 else benchmark.where(F.pmod(F.xxhash64(item_text), F.lit(parts)) == part)
-        index = spark.sparkContext.broadcast(read_items(some, item_id, item_text, window, run))
-        found = found.mapInArrow(_search(index, text_col), found.schema)
+        ids, passages = read_items(some, item_id, item_text, window, run)
+        found = found.mapInArrow(_search(ids, passages, text_col), found.schema)
         if part + 1 < parts:
             found = saved(found)
-            index.destroy()
     return found
 
 
-def _search(index, text_col: str):
+def _search(ids: list, passages: list[Passages], text_col: str):
     """The scan of one part of the benchmark; adds to what earlier parts found."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, passages = index.value
         hashes = WordHashes()
         for batch in batches:
             texts = batch.column(text_col).cast(pa.binary())

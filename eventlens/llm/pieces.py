@@ -223,10 +223,10 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataF
     A null or empty text has none. Rows and other columns stay; an older
     ``ids`` column is replaced.
     """
-    rows = docs.withColumn("ids", F.lit(None).cast("array<int>"))
+    rows, tables = docs.withColumn("ids", F.lit(None).cast("array<int>")), PieceModel(model)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(PieceModel(model))
+        encoder = Encoder(tables)
         for batch in batches:
             lengths = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_pylist()
             for s, e in slices(lengths, 2_000_000):
@@ -242,10 +242,9 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataF
 
 def decode_ids(rows: DataFrame, model: bytes, ids_col: str = "ids", into: str = "decoded") -> DataFrame:
     """``rows`` with the text of their piece numbers; null and empty lists give an empty text."""
-    rows = rows.withColumn(into, F.lit(""))
+    rows, tables = rows.withColumn(into, F.lit("")), PieceModel(model)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = PieceModel(model)
         for batch in batches:
             texts = [decode(tables, ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.column(ids_col)]
             place = batch.schema.get_field_index(into)
