@@ -2,8 +2,9 @@
 
 Each job parses its log once and writes a single Parquet dataset partitioned
 by ``route`` (``parsed`` or ``quarantine``), so the two tables cost one scan
-and one write. Line counts per route are gathered during that write with
-``observe``, without a second pass.
+and one write. Parsed rows do not repeat their line; it is kept for rejected
+ones. Line counts per route are gathered during that write with ``observe``,
+without a second pass, and stored as a table of one row beside the dataset.
 """
 
 from __future__ import annotations
@@ -22,22 +23,25 @@ from eventlens.sources.tables import load
 class IngestResult:
     parsed_path: str
     quarantine_path: str
+    counts_path: str
     parsed_lines: int
     quarantined_lines: int
 
 
 def write_routed(parsed: DataFrame, columns: list[str], out: str) -> IngestResult:
-    """Write valid rows and rejected lines as two partitions of one dataset."""
+    """Write valid rows and rejected lines as two partitions of ``out``, and their numbers to ``<out>_counts``."""
     obs = Observation("ingest")
     routed = parsed.select(
-        *columns, "line",
+        *columns, F.when(~F.coalesce("valid", F.lit(False)), F.col("line")).alias("line"),
         F.when(F.col("valid"), "parsed").otherwise("quarantine").alias("route"),
     ).observe(obs, F.count_if(F.col("route") == "parsed").alias("parsed"),
               F.count_if(F.col("route") == "quarantine").alias("quarantined"))
     routed.write.partitionBy("route").parquet(out)
-    counts = obs.get
-    return IngestResult(f"{out}/route=parsed", f"{out}/route=quarantine",
-                        int(counts.get("parsed", 0)), int(counts.get("quarantined", 0)))
+    kept, rejected = (int(obs.get.get(name, 0)) for name in ("parsed", "quarantined"))
+    (parsed.sparkSession.range(1).select(F.lit(kept).cast("long").alias("parsed_lines"),
+                                         F.lit(rejected).cast("long").alias("quarantined_lines"))
+     .write.parquet(f"{out}_counts"))
+    return IngestResult(f"{out}/route=parsed", f"{out}/route=quarantine", f"{out}_counts", kept, rejected)
 
 
 def ingest_visit_log(lines: DataFrame, out: str) -> IngestResult:

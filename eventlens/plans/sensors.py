@@ -18,7 +18,9 @@ from eventlens.operators.ordered import (KeyedRanges, global_scan, keyed_scan, m
 from eventlens.operators.udfs import ordered_group_scan, window_apply
 from eventlens.streaming import machines
 from eventlens.plans.ingest import SENSOR_READINGS_SQL
+from eventlens.session import job_dir
 from eventlens.sources.logs import sensor_readings
+from eventlens.sources.sinks import write_routes
 from eventlens.sources.tables import load
 
 READING_ORDER = ["ts", "recv_ts", "vc"]
@@ -155,8 +157,9 @@ def route_levels(rd: DataFrame, high: int = 30) -> DataFrame:
 
 
 def sensor_level_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings split into a high-water main route and a side route."""
-    return route_levels(readings(spark, data_dir))
+    """Readings split into a high-water main table and a side table, read back from both."""
+    return write_routes(route_levels(readings(spark, data_dir)), "route",
+                        job_dir(spark, "sensor_level_routing") + "/readings")
 
 
 def mean_levels(rd: DataFrame) -> DataFrame:

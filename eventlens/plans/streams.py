@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from eventlens.plans import ads, marketing, payments, security, sensors, text
+from eventlens.plans import ads, behavior, marketing, payments, security, sensors, text
 from eventlens.operators.ordered import prior_max
 from eventlens.session import job_dir
 from eventlens.sources.logs import sensor_readings
+from eventlens.sources.sinks import write_routes
 from eventlens.sources.tables import load
 from eventlens.streaming.run import Replay, per_batch, pipe, run_replayed
 from eventlens.session import ship_package, use_rocksdb
 from eventlens.streaming.sinks import KeyedTable
 from eventlens.streaming import machines
 from eventlens.streaming.state import ordered_alerts_stream, payment_timeouts_stream
+from eventlens.streaming.windows import closed_window_top_k, counts_with_lateness, with_event_time
 
 SLICES = 2
 
@@ -162,6 +164,90 @@ def with_end_marker(df: DataFrame, time_col: str, values: dict) -> DataFrame:
     return df.unionByName(df.sparkSession.range(1).select(*[marker[c].alias(c) for c in df.columns]))
 
 
+END_ITEM = -1
+
+
+def page_views_hourly(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Page views per event-time hour from a stream; each hour is written once, when the watermark closes it.
+
+    The watermark waits as long as the worst client clock is behind, so views
+    stamped far too early still form their own hours.
+    """
+    use_rocksdb(spark)
+    base = job_dir(spark, "page_views_hourly")
+    views = behavior.views(behavior.behavior(spark, data_dir)).select("behavior", "ts", "recv_ts")
+    delay = measured_delay(views, "ts")
+    replay = Replay(with_end_marker(views, "ts", {"behavior": "pv"}), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    out = f"{base}/hours"
+
+    def build(stream: DataFrame):
+        hours = (with_event_time(behavior.views(stream), "ts", delay).groupBy(F.window("event_time", "1 hour").alias("w"))
+                 .agg(F.count(F.lit(1)).alias("pv_count")))
+        rows = hours.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pv_count")
+        return rows.writeStream.outputMode("append").format("parquet").option("path", out)
+
+    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    return spark.read.parquet(out)
+
+
+def rank_closed_windows(spark: SparkSession, views: DataFrame, delay: str, slices: int, base: str) -> DataFrame:
+    """The five most viewed items of every hour-long window sliding by five minutes, written once it has closed."""
+    use_rocksdb(spark)
+    views = with_end_marker(views.select("item_id", "ts", "recv_ts"), "ts", {"item_id": END_ITEM})
+    replay = Replay(views, F.unix_micros("recv_ts"), slices, f"{base}/input")
+    out = f"{base}/ranking"
+
+    def write(ranking: DataFrame, batch: int) -> None:
+        ranking.write.mode("overwrite").parquet(f"{out}/batch={batch}")
+
+    run_replayed(spark, replay, lambda stream: closed_window_top_k(
+        stream, "item_id", "ts", "1 hour", "5 minutes", 5, delay, write), f"{base}/checkpoint")
+    return spark.read.parquet(out).select("window_end", "item_id", "view_count", "rank")
+
+
+def hot_items_sliding(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Hot items per sliding window from a stream whose watermark waits for every stored view."""
+    views = behavior.views(behavior.behavior(spark, data_dir))
+    return rank_closed_windows(spark, views, measured_delay(views, "ts"), slices, job_dir(spark, "hot_items_sliding"))
+
+
+def hot_items_stream_backfill(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Hot items per sliding window from a stream with a watermark of one hour.
+
+    Views that the watermark had passed when they arrived are dropped first,
+    row by row, so the result does not depend on where micro-batches end.
+    """
+    kept = behavior.drop_late(behavior.views(behavior.behavior(spark, data_dir)), behavior.HOUR)
+    return rank_closed_windows(spark, kept, "1 hour", slices, job_dir(spark, "hot_items_stream_backfill"))
+
+
+def divert_late_readings(spark: SparkSession, tagged: DataFrame, base: str, slices: int = SLICES) -> DataFrame:
+    """Late readings to a side table, the others to a stream of window counts; returns all readings as stored.
+
+    ``<base>/readings`` has a folder for late readings (``is_late=true``) and
+    one for the rest. ``<base>/window_counts`` is a keyed table of the rest's
+    counts by ``id`` and five-second window, where a reading that comes after
+    the watermark, but within the allowed lateness, revises its window.
+    """
+    use_rocksdb(spark)
+    stored = write_routes(tagged, "is_late", f"{base}/readings")
+    replay = Replay(stored.where("NOT is_late"), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    counts = KeyedTable(spark, f"{base}/window_counts", ["id", "window_start"])
+
+    def build(stream: DataFrame):
+        revised = counts_with_lateness(stream, ["id"], "ts", "5 seconds", delay=2, allowed=2)
+        return revised.writeStream.outputMode("update").foreachBatch(lambda rows, batch: counts.upsert(rows, batch))
+
+    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    return stored
+
+
+def late_readings_side_output(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Readings tagged on time or late; on-time ones are counted per window, late ones go to a side table."""
+    return divert_late_readings(spark, sensors.tag_late(sensors.readings(spark, data_dir)),
+                                job_dir(spark, "late_readings_side_output"), slices)
+
+
 def order_pay_timeouts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Paid, timed-out and orphan payments decided by event-time timers on a stream of order events."""
     ship_package(spark)
@@ -403,3 +489,7 @@ CONSECUTIVE_LOGIN_FAILURES_SQL = security.CONSECUTIVE_LOGIN_FAILURES_SQL
 PAYMENT_RECEIPT_RECONCILE_SQL = payments.PAYMENT_RECEIPT_RECONCILE_SQL
 AD_CLICK_BLACKLIST_STREAM_SQL = ads.AD_CLICK_BLACKLIST_SQL
 SENSOR_HEARTBEAT_SQL = sensors.SENSOR_HEARTBEAT_SQL
+PAGE_VIEWS_HOURLY_SQL = behavior.PAGE_VIEWS_HOURLY_SQL
+HOT_ITEMS_SLIDING_SQL = behavior.HOT_ITEMS_SLIDING_SQL
+HOT_ITEMS_STREAM_BACKFILL_SQL = behavior.HOT_ITEMS_STREAM_BACKFILL_SQL
+LATE_READINGS_SIDE_OUTPUT_SQL = sensors.LATE_READINGS_SIDE_OUTPUT_SQL
