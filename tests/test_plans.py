@@ -10,7 +10,7 @@ from tests.compare import data_dir
 BATCH_MODULES = ["ingest", "commerce", "ads", "behavior", "traffic", "security", "payments", "sensors",
                  "marketing", "text"]
 WRITING_JOBS = {"visit_log_ingest", "access_log_ingest", "sensor_log_ingest", "top_products_by_area",
-                "behavior_daily_archive", "sensor_level_routing"}
+                "behavior_daily_archive", "sensor_level_routing", "ad_click_blacklist"}
 
 
 def plan(df) -> str:
