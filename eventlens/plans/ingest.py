@@ -78,6 +78,26 @@ def sensor_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_parsed(spark, result, logs.SENSOR_COLUMNS)
 
 
+def line_quality(parsed: DataFrame, name: str) -> DataFrame:
+    """One row that counts a parser's accepted, rejected, blank and repeated lines."""
+    texts = parsed.groupBy("line", "valid").agg(F.count(F.lit(1)).alias("n"))
+    blank = ~F.col("valid") & (F.trim("line") == "")
+    counts = {"line_count": F.lit(True), "parsed_count": F.col("valid"), "rejected_count": ~F.col("valid"),
+              "blank_count": blank}
+    repeats = F.sum(F.when(F.col("valid"), F.col("n") - 1))
+    return texts.agg(*[F.coalesce(F.sum(F.when(c, F.col("n"))), F.lit(0)).alias(k) for k, c in counts.items()],
+                     F.coalesce(repeats, F.lit(0)).alias("repeat_count")).select(F.lit(name).alias("log_name"), "*")
+
+
+def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed, rejected, blank and repeated lines of each raw log."""
+    parsers = {"visit_log": logs.parse_visit_log, "access_log": logs.parse_access_log,
+               "sensor_log": logs.parse_sensor_log}
+    visits, requests, readings = (line_quality(parse(load(spark, data_dir, name)), name)
+                                  for name, parse in parsers.items())
+    return visits.unionByName(requests).unionByName(readings)
+
+
 # --- Expected results as DuckDB SQL, for the parsed tables -----------------
 
 VISIT_ACTIONS_SQL = r"""
@@ -181,3 +201,18 @@ FROM checked WHERE csv_ok OR json_ok
 VISIT_LOG_INGEST_SQL = VISIT_ACTIONS_SQL
 ACCESS_LOG_INGEST_SQL = ACCESS_REQUESTS_SQL
 SENSOR_LOG_INGEST_SQL = SENSOR_READINGS_SQL
+
+_LINE_QUALITY = """
+SELECT '{log}' AS log_name, count(*) AS line_count, (SELECT count(*) FROM ({parsed})) AS parsed_count,
+       count(*) - (SELECT count(*) FROM ({parsed})) AS rejected_count,
+       count(*) FILTER (WHERE trim(line, ' ') = '') AS blank_count,
+       (SELECT count(*) - count(DISTINCT line) FROM ({parsed})) AS repeat_count
+FROM {log}
+"""
+
+LOG_QUALITY_REPORT_SQL = " UNION ALL ".join(_LINE_QUALITY.format(log=log, parsed=parsed) for log, parsed in {
+    "visit_log": VISIT_ACTIONS_SQL.replace("SELECT action_date,", "SELECT line, action_date,"),
+    "access_log": ACCESS_REQUESTS_SQL.replace("SELECT f[1] AS ip", "SELECT line, f[1] AS ip"),
+    "sensor_log": SENSOR_READINGS_SQL.replace("SELECT\n  CASE WHEN csv_ok THEN c_id",
+                                              "SELECT line,\n  CASE WHEN csv_ok THEN c_id"),
+}.items())
