@@ -148,15 +148,17 @@ def hot_items_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliding_top_items(views(behavior(spark, data_dir)))
 
 
-def drop_late(v: DataFrame, delay: int) -> DataFrame:
+def drop_late(v: DataFrame, delay: int, until: Column | None = None) -> DataFrame:
     """Drop rows too late for a watermark of ``delay`` seconds in arrival order.
 
     The watermark a row meets is the largest ``ts`` among rows that arrived
-    strictly earlier, minus ``delay``; a row at or below it is late.
+    strictly earlier, minus ``delay``; a row is late when the watermark has
+    reached ``until``, by default its own ``ts``.
     """
+    until = F.col("ts") if until is None else until
     arrived = v.withColumn("_arrival", F.unix_micros("recv_ts"))
     seen = prior_max(arrived, "_arrival", "ts", "_seen")
-    return seen.where(F.col("_seen").isNull() | (F.col("ts") > F.col("_seen") - delay)).drop("_arrival", "_seen")
+    return seen.where(F.col("_seen").isNull() | (until > F.col("_seen") - delay)).drop("_arrival", "_seen")
 
 
 def hot_items_stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,6 +306,29 @@ seen AS (
   FROM v
 ), kept AS (SELECT * FROM seen WHERE prior IS NULL OR ts > prior - 3600)""" + _SLIDING_TOP_ITEMS
 
+HOT_ITEMS_STREAM_SQL = _VIEWS + """,
+newest AS (SELECT epoch_us(recv_ts) // 21600000000 AS batch, max(ts) AS ts FROM v GROUP BY 1),
+clock AS (SELECT batch, max(ts) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3600 AS watermark
+          FROM newest),
+starts AS (
+  SELECT item_id, watermark, unnest(generate_series(ts // 300 * 300 - 3300, ts // 300 * 300, 300)) AS s
+  FROM v JOIN clock ON batch = epoch_us(recv_ts) // 21600000000
+), counts AS (
+  SELECT s, item_id, count(*) AS view_count FROM starts WHERE watermark IS NULL OR s + 3600 > watermark GROUP BY 1, 2
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY s ORDER BY view_count DESC, item_id) AS INTEGER) AS rank FROM counts
+)
+SELECT to_timestamp(s + 3600) AS window_end, item_id, view_count, rank FROM ranked WHERE rank <= 5
+"""
+
+PAGE_VIEWS_HOURLY_STREAM_SQL = _VIEWS + """,
+seen AS (
+  SELECT *, max(ts) OVER (ORDER BY epoch_us(recv_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM v
+)
+SELECT to_timestamp(h) AS window_start, to_timestamp(h + 3600) AS window_end, count(*) AS pv_count
+FROM seen WHERE prior IS NULL OR h + 3600 > prior - 7200 GROUP BY h
+"""
+
 ITEM_VIEWS_HOURLY_SQL = _VIEWS + """
 SELECT to_timestamp(h) AS window_start, item_id, count(*) AS view_count FROM v GROUP BY h, item_id
 """

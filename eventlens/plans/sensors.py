@@ -385,6 +385,25 @@ def tag_late(rd: DataFrame, size: int = 5, delay: int = 2, allowed: int = 2) ->
                        late.alias("is_late"))
 
 
+def tag_by_batch(rd: DataFrame, period: int, size: int = 5, delay: int = 2, allowed: int = 2) -> DataFrame:
+    """Mark readings as accepted late or as too late, for arrival in batches of ``period`` seconds.
+
+    All readings of a batch meet one watermark, the largest event time of the
+    batches before it minus ``delay``. A reading is ``is_accepted`` from its
+    window's end on, and ``is_late`` from ``allowed`` seconds after that.
+    """
+    batch = F.floor(F.unix_seconds("recv_ts") / period)
+    before = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per batch: the watermark that it meets.
+    clock = (rd.groupBy(batch.alias("_batch")).agg(F.max("ts").alias("_newest"))
+             .select("_batch", (F.max("_newest").over(before) - delay).alias("_watermark")))
+    start = floor_seconds(F.col("ts"), size)
+    late_by = F.coalesce(F.col("_watermark") - (start + size), F.lit(-1))
+    return (rd.withColumn("_batch", batch).join(F.broadcast(clock), "_batch")
+            .select("id", "ts", "vc", "recv_ts", F.timestamp_seconds(start).alias("window_start"),
+                    late_by.between(0, allowed - 1).alias("is_accepted"), (late_by >= allowed).alias("is_late")))
+
+
 def late_readings_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading tagged on time or too late for its window."""
     return tag_late(readings(spark, data_dir))
@@ -569,3 +588,17 @@ SELECT id, ts, vc, recv_ts, to_timestamp(ts // 5 * 5) AS window_start,
        COALESCE(prior - 2 >= ts // 5 * 5 + 7, false) AS is_late
 FROM seen
 """
+
+LATE_READINGS_STREAM_SQL = f"WITH readings AS ({SENSOR_READINGS_SQL})" + """,
+newest AS (SELECT epoch_us(recv_ts) // 21600000000 AS batch, max(ts) AS ts FROM readings GROUP BY 1),
+clock AS (SELECT batch, max(ts) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS watermark
+          FROM newest),
+tagged AS (
+  SELECT id, vc, ts // 5 * 5 AS w, COALESCE(watermark - (ts // 5 * 5 + 5), -1) AS late_by
+  FROM readings JOIN clock ON batch = epoch_us(recv_ts) // 21600000000
+)
+SELECT id, to_timestamp(w) AS window_start, count(*) FILTER (WHERE late_by < 0) AS on_time_count,
+       count(*) FILTER (WHERE late_by IN (0, 1)) AS accepted_count, count(*) FILTER (WHERE late_by >= 2) AS late_count,
+       CAST(sum(vc) FILTER (WHERE late_by < 2) AS BIGINT) AS vc_sum
+FROM tagged GROUP BY id, w
+"""

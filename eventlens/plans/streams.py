@@ -9,10 +9,10 @@ from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from eventlens.plans import ads, behavior, marketing, payments, security, sensors, text
 from eventlens.operators.ordered import prior_max
@@ -28,6 +28,7 @@ from eventlens.streaming.state import ordered_alerts_stream, payment_timeouts_st
 from eventlens.streaming.windows import closed_window_top_k, counts_with_lateness, with_event_time
 
 SLICES = 2
+SIX_HOURS = 6 * 3600
 
 
 def word_count_stream_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
@@ -83,6 +84,20 @@ def channel_counts_upsert(spark: SparkSession, data_dir: str, slices: int = SLIC
     return store.read().select("doc_id", "channel", "behavior", "event_count")
 
 
+def channel_behavior_counts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Events per channel and behaviour, kept up to date as they arrive; a null channel is a group of its own."""
+    base = job_dir(spark, "channel_behavior_counts")
+    replay = Replay(load(spark, data_dir, "market_events"), F.col("ts"), slices, f"{base}/input")
+    table = KeyedTable(spark, f"{base}/counts", ["channel", "behavior"])
+
+    def build(stream: DataFrame):
+        counts = marketing.channel_counts(stream)
+        return counts.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(rows, batch))
+
+    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    return table.read().select("channel", "behavior", "event_count")
+
+
 def sensor_latest_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Each sensor's latest reading and count, upserted by id into a keyed table."""
     base = job_dir(spark, "sensor_latest_upsert")
@@ -139,17 +154,22 @@ def end_of_input(df: DataFrame, time_col: str) -> int:
     return max(last, received or 0) + last - (first or last) + 30 * 86400
 
 
-def measured_delay(df: DataFrame, time_col: str) -> str:
-    """A watermark delay under which no stored row is late.
+def longest_delay(df: DataFrame, time_col: str) -> int:
+    """Seconds that a watermark must wait so that no stored row is late.
 
-    It is the longest time that a row's event time lies behind that of an
+    This is the longest time that a row's event time lies behind that of an
     earlier arrival; rows without an arrival time may come last.
     """
     rows = df.select(F.col(time_col).alias("_t"), F.unix_micros("recv_ts").alias("_arrival")).where("_t IS NOT NULL")
     seen = prior_max(rows.where("_arrival IS NOT NULL"), "_arrival", "_t", "_seen")
     late = seen.agg(F.max(F.col("_seen") - F.col("_t"))).first()[0] or 0
     unknown = rows.agg(F.max("_t") - F.min(F.when(F.col("_arrival").isNull(), F.col("_t")))).first()[0] or 0
-    return f"{max(late, unknown, 0) + 1} seconds"
+    return max(late, unknown, 0) + 1
+
+
+def measured_delay(df: DataFrame, time_col: str) -> str:
+    """``longest_delay`` as a watermark delay."""
+    return f"{longest_delay(df, time_col)} seconds"
 
 
 def with_end_marker(df: DataFrame, time_col: str, values: dict) -> DataFrame:
@@ -167,21 +187,15 @@ def with_end_marker(df: DataFrame, time_col: str, values: dict) -> DataFrame:
 END_ITEM = -1
 
 
-def page_views_hourly(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
-    """Page views per event-time hour from a stream; each hour is written once, when the watermark closes it.
-
-    The watermark waits as long as the worst client clock is behind, so views
-    stamped far too early still form their own hours.
-    """
+def write_closed_hours(spark: SparkSession, views: DataFrame, delay: str, slices: int, base: str) -> DataFrame:
+    """View counts per event-time hour from a stream, each hour written once, when the watermark closes it."""
     use_rocksdb(spark)
-    base = job_dir(spark, "page_views_hourly")
-    views = behavior.views(behavior.behavior(spark, data_dir)).select("behavior", "ts", "recv_ts")
-    delay = measured_delay(views, "ts")
-    replay = Replay(with_end_marker(views, "ts", {"behavior": "pv"}), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    views = with_end_marker(views.select("ts", "recv_ts"), "ts", {})
+    replay = Replay(views, F.unix_micros("recv_ts"), slices, f"{base}/input")
     out = f"{base}/hours"
 
     def build(stream: DataFrame):
-        hours = (with_event_time(behavior.views(stream), "ts", delay).groupBy(F.window("event_time", "1 hour").alias("w"))
+        hours = (with_event_time(stream, "ts", delay).groupBy(F.window("event_time", "1 hour").alias("w"))
                  .agg(F.count(F.lit(1)).alias("pv_count")))
         rows = hours.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pv_count")
         return rows.writeStream.outputMode("append").format("parquet").option("path", out)
@@ -190,21 +204,52 @@ def page_views_hourly(spark: SparkSession, data_dir: str, slices: int = SLICES)
     return spark.read.parquet(out)
 
 
-def rank_closed_windows(spark: SparkSession, views: DataFrame, delay: str, slices: int, base: str) -> DataFrame:
-    """The five most viewed items of every hour-long window sliding by five minutes, written once it has closed."""
+def page_views_hourly(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Page views per event-time hour from a stream.
+
+    The watermark waits as long as the worst client clock is behind, so views
+    stamped far too early still form their own hours.
+    """
+    views = behavior.views(behavior.behavior(spark, data_dir))
+    return write_closed_hours(spark, views, measured_delay(views, "ts"), slices, job_dir(spark, "page_views_hourly"))
+
+
+def page_views_hourly_stream(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Page views per event-time hour from a stream that waits two hours for late views.
+
+    Views whose hour the watermark had passed when they arrived are left out
+    first, row by row, so the result does not depend on where batches end.
+    """
+    kept = behavior.drop_late(behavior.views(behavior.behavior(spark, data_dir)), 2 * behavior.HOUR,
+                              behavior.hour_start() + behavior.HOUR)
+    return write_closed_hours(spark, kept, "2 hours", slices, job_dir(spark, "page_views_hourly_stream"))
+
+
+def rank_closed_windows(spark: SparkSession, views: DataFrame, delay: str, slices: int, base: str,
+                        period: int | None = None) -> DataFrame:
+    """The five most viewed items of every hour-long window sliding by five minutes, written once it has closed.
+
+    With ``period`` the stream has one batch for each such span of arrival time, in seconds.
+    """
     use_rocksdb(spark)
     views = with_end_marker(views.select("item_id", "ts", "recv_ts"), "ts", {"item_id": END_ITEM})
-    replay = Replay(views, F.unix_micros("recv_ts"), slices, f"{base}/input")
+    replay = Replay(views, F.unix_micros("recv_ts"), slices, f"{base}/input", period and period * 1_000_000)
     out = f"{base}/ranking"
 
     def write(ranking: DataFrame, batch: int) -> None:
         ranking.write.mode("overwrite").parquet(f"{out}/batch={batch}")
 
     run_replayed(spark, replay, lambda stream: closed_window_top_k(
-        stream, "item_id", "ts", "1 hour", "5 minutes", 5, delay, write), f"{base}/checkpoint")
+        stream, "item_id", "ts", "1 hour", "5 minutes", 5, delay, write), f"{base}/checkpoint", restart=not period)
     return spark.read.parquet(out).select("window_end", "item_id", "view_count", "rank")
 
 
+def hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot items per sliding window from a stream in six-hour batches whose watermark is one hour behind."""
+    views = behavior.views(behavior.behavior(spark, data_dir))
+    return rank_closed_windows(spark, views, "1 hour", SLICES, job_dir(spark, "hot_items_stream"), SIX_HOURS)
+
+
 def hot_items_sliding(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Hot items per sliding window from a stream whose watermark waits for every stored view."""
     views = behavior.views(behavior.behavior(spark, data_dir))
@@ -221,27 +266,46 @@ def hot_items_stream_backfill(spark: SparkSession, data_dir: str, slices: int =
     return rank_closed_windows(spark, kept, "1 hour", slices, job_dir(spark, "hot_items_stream_backfill"))
 
 
-def divert_late_readings(spark: SparkSession, tagged: DataFrame, base: str, slices: int = SLICES) -> DataFrame:
+def divert_late_readings(spark: SparkSession, tagged: DataFrame, base: str, slices: int = SLICES,
+                         period: int | None = None, **sums: Column) -> DataFrame:
     """Late readings to a side table, the others to a stream of window counts; returns all readings as stored.
 
     ``<base>/readings`` has a folder for late readings (``is_late=true``) and
     one for the rest. ``<base>/window_counts`` is a keyed table of the rest's
-    counts by ``id`` and five-second window, where a reading that comes after
-    the watermark, but within the allowed lateness, revises its window.
+    counts, and any further ``sums``, by ``id`` and five-second window, where a
+    reading that comes after the watermark, but within the allowed lateness,
+    revises its window. With ``period`` the stream has one batch for each such
+    span of arrival time, in seconds.
     """
     use_rocksdb(spark)
     stored = write_routes(tagged, "is_late", f"{base}/readings")
-    replay = Replay(stored.where("NOT is_late"), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    replay = Replay(stored.where("NOT is_late"), F.unix_micros("recv_ts"), slices, f"{base}/input",
+                    period and period * 1_000_000)
     counts = KeyedTable(spark, f"{base}/window_counts", ["id", "window_start"])
 
     def build(stream: DataFrame):
-        revised = counts_with_lateness(stream, ["id"], "ts", "5 seconds", delay=2, allowed=2)
+        revised = counts_with_lateness(stream, ["id"], "ts", "5 seconds", delay=2, allowed=2, **sums)
         return revised.writeStream.outputMode("update").foreachBatch(lambda rows, batch: counts.upsert(rows, batch))
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_replayed(spark, replay, build, f"{base}/checkpoint", restart=not period)
     return stored
 
 
+def late_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and level sums per sensor and five-second window, read in six-hour batches, with late ones apart."""
+    base = job_dir(spark, "late_readings_stream")
+    tagged = sensors.tag_by_batch(sensors.readings(spark, data_dir), SIX_HOURS)
+    stored = divert_late_readings(spark, tagged, base, period=SIX_HOURS, accepted_count=F.count_if("is_accepted"),
+                                  vc_sum=F.sum("vc"))
+    keys = ["id", "window_start"]
+    late = stored.where("is_late").groupBy(*keys).agg(F.count(F.lit(1)).alias("late_count"))
+    schema = "id string, window_start timestamp, window_end timestamp, n bigint, accepted_count bigint, vc_sum bigint"
+    windows = KeyedTable(spark, f"{base}/window_counts", keys).read(schema).join(late, keys, "full")
+    counts = {"on_time_count": F.col("n") - F.col("accepted_count"), "accepted_count": F.col("accepted_count"),
+              "late_count": F.col("late_count")}
+    return windows.select(*keys, *[F.coalesce(c, F.lit(0)).alias(name) for name, c in counts.items()], "vc_sum")
+
+
 def late_readings_side_output(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Readings tagged on time or late; on-time ones are counted per window, late ones go to a side table."""
     return divert_late_readings(spark, sensors.tag_late(sensors.readings(spark, data_dir)),
@@ -295,51 +359,49 @@ def login_failure_bursts(spark: SparkSession, data_dir: str, slices: int = SLICE
     return spark.read.parquet(out).where(F.col("user_id") != -1)
 
 
-QUOTA_ROWS = StructType([StructField("ts", LongType()), StructField("arrival", LongType()),
-                         StructField("province", StringType()), StructField("city", StringType()),
-                         StructField("day_end", LongType())])
-QUOTA_OUTPUT = StructType([
-    StructField("user_id", LongType()), StructField("ad_id", LongType()), StructField("day", DateType()),
-    StructField("route", StringType()), StructField("ts", LongType()), StructField("province", StringType()),
-    StructField("city", StringType()), StructField("total_clicks", LongType()),
-    StructField("passed_clicks", LongType()), StructField("dropped_clicks", LongType()),
-    StructField("warned_at", LongType())])
+def filter_click_stream(spark: SparkSession, clicks: DataFrame, base: str, slices: int = SLICES,
+                        limit: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Passed clicks and warnings of the click-fraud filter, decided day by day on a stream.
 
+    Arriving clicks are stored by local day. A day is decided once the newest
+    click is so far past its end that no click of that day can still arrive;
+    clicks are then judged by event time, whatever order they came in. Each
+    micro-batch decides the days that it completes, in folders of its own, so
+    a batch that runs again after a failure replaces what it wrote.
+    """
+    wait = longest_delay(clicks, "ts")
+    replay = Replay(with_end_marker(clicks, "ts", {"user_id": -1, "ad_id": -1}), F.unix_micros("recv_ts"), slices,
+                    f"{base}/input")
+    held_schema = StructType([*clicks.schema.fields, StructField("batch", LongType()), StructField("day_no", LongType())])
 
-def click_quota_stream(clicks_stream: DataFrame, limit: int = 100, delay: str = "3 hours") -> DataFrame:
-    """Forwarded clicks (``route = 'pass'``) and day-end warnings (``route = 'warning'``) from a click stream."""
-    day = ads.utc_date(F.col("ts"), ads.LOCAL_OFFSET)
-    prepared = clicks_stream.select(
-        "user_id", "ad_id", day.alias("day"), "ts", F.unix_micros("recv_ts").alias("arrival"), "province", "city",
-        ((F.floor((F.col("ts") + ads.LOCAL_OFFSET) / 86400) + 1) * 86400 - ads.LOCAL_OFFSET).cast("long")
-        .alias("day_end"))
-    return ordered_alerts_stream(prepared, ["user_id", "ad_id", "day"], machines.click_quota(limit), QUOTA_ROWS,
-                                 "ts", ["ts", "arrival"], QUOTA_OUTPUT, delay)
+    def day_no(ts: Column) -> Column:
+        return F.floor((ts + ads.LOCAL_OFFSET) / 86400)
 
+    def settle(rows: DataFrame, batch: int) -> None:
+        rows.withColumn("day_no", day_no(F.col("ts"))).write.mode("overwrite").partitionBy("day_no").parquet(
+            f"{base}/held/batch={batch}")
+        rows.agg(F.max("ts").alias("ts")).write.mode("overwrite").parquet(f"{base}/newest/batch={batch}")
+        newest = spark.read.schema("ts bigint, batch bigint").parquet(f"{base}/newest")
+        day = day_no(F.col("ts") - wait)
+        done, due = newest.agg(F.max(F.when(F.col("batch") < batch, day)), F.max(day)).first()
+        if due is not None and due != done:
+            held = spark.read.schema(held_schema).parquet(f"{base}/held").where(F.col("day_no") < due)
+            fresh = held if done is None else held.where(F.col("day_no") >= done)
+            ads.filter_clicks(fresh.select(*clicks.columns), f"{base}/decided/batch={batch}", limit)
 
-def ad_click_blacklist_stream(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
-    """Click-fraud filter on a stream: passed clicks forwarded, one warning per user, ad and local day.
+    run_replayed(spark, replay, lambda stream: per_batch(stream, settle), f"{base}/checkpoint")
+    return tuple(spark.read.parquet(f"{base}/decided/*/{name}") for name in ("passed", "warnings"))
 
-    Every user, ad and day is a key with its own state and timer, so this
-    form suits a live feed; a backfill of stored clicks is cheaper as the
-    batch per-group limit (``ads.click_warnings``), which gives the same rows.
-    """
-    ship_package(spark)
-    use_rocksdb(spark)
-    base = job_dir(spark, "ad_click_blacklist")
-    delay = measured_delay(ads.clicks(spark, data_dir), "ts")
-    clicks = with_end_marker(ads.clicks(spark, data_dir), "ts", {"user_id": -1, "ad_id": -1})
-    replay = Replay(clicks, F.unix_micros("recv_ts"), slices, f"{base}/input")
-    out = f"{base}/routes"
 
-    def build(stream: DataFrame):
-        routed = click_quota_stream(stream, delay=delay)
-        return routed.writeStream.outputMode("append").partitionBy("route").format("parquet").option("path", out)
+def ad_click_blacklist(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Warnings of the click-fraud filter; the clicks that it passes are forwarded to a table beside them."""
+    return filter_click_stream(spark, ads.clicks(spark, data_dir), job_dir(spark, "ad_click_blacklist"), slices)[1]
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
-    warnings = spark.read.parquet(f"{out}/route=warning")
-    return warnings.where(F.col("user_id") != -1).select(
-        "user_id", "ad_id", "day", "total_clicks", "passed_clicks", "dropped_clicks", "warned_at")
+
+def ad_clicks_passed(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """Clicks that the click-fraud filter lets through; its warnings go to a table beside them."""
+    clicks = ads.clicks(spark, data_dir)
+    return filter_click_stream(spark, clicks, job_dir(spark, "ad_clicks_passed"), slices)[0].select(*clicks.columns)
 
 
 BEAT_OUTPUT = StructType([StructField("id", StringType()), StructField("fired", LongType()),
@@ -487,9 +549,14 @@ LOGIN_FAILURE_BURSTS_SQL = security.LOGIN_FAILURE_BURSTS_SQL
 SENSOR_NO_DROP_ALERTS_SQL = sensors.SENSOR_NO_DROP_ALERTS_SQL
 CONSECUTIVE_LOGIN_FAILURES_SQL = security.CONSECUTIVE_LOGIN_FAILURES_SQL
 PAYMENT_RECEIPT_RECONCILE_SQL = payments.PAYMENT_RECEIPT_RECONCILE_SQL
-AD_CLICK_BLACKLIST_STREAM_SQL = ads.AD_CLICK_BLACKLIST_SQL
+AD_CLICK_BLACKLIST_SQL = ads.AD_CLICK_BLACKLIST_SQL
+AD_CLICKS_PASSED_SQL = ads.AD_CLICKS_PASSED_SQL
+CHANNEL_BEHAVIOR_COUNTS_SQL = marketing.CHANNEL_BEHAVIOR_COUNTS_SQL
 SENSOR_HEARTBEAT_SQL = sensors.SENSOR_HEARTBEAT_SQL
 PAGE_VIEWS_HOURLY_SQL = behavior.PAGE_VIEWS_HOURLY_SQL
 HOT_ITEMS_SLIDING_SQL = behavior.HOT_ITEMS_SLIDING_SQL
 HOT_ITEMS_STREAM_BACKFILL_SQL = behavior.HOT_ITEMS_STREAM_BACKFILL_SQL
 LATE_READINGS_SIDE_OUTPUT_SQL = sensors.LATE_READINGS_SIDE_OUTPUT_SQL
+HOT_ITEMS_STREAM_SQL = behavior.HOT_ITEMS_STREAM_SQL
+PAGE_VIEWS_HOURLY_STREAM_SQL = behavior.PAGE_VIEWS_HOURLY_STREAM_SQL
+LATE_READINGS_STREAM_SQL = sensors.LATE_READINGS_STREAM_SQL

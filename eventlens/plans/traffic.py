@@ -44,17 +44,17 @@ def hot_url_ranking(reqs: DataFrame, size: int = 600, slide: int = 5, delay: int
                     allowed: int = 60, k: int = 5) -> DataFrame:
     """Top ``k`` GET URLs per sliding window, counting late rows while the window is open.
 
-    In arrival order the watermark is the largest event time seen so far minus
+    In arrival order the watermark is the largest GET event time seen so far minus
     ``delay``; a window accepts rows until the watermark passes its end plus
     ``allowed`` seconds. A row's earliest window still open is computed once
     per row, so windows are expanded only from per-pane totals.
     """
-    stamped = reqs.withColumn("_t", F.unix_seconds("ts")).withColumn("_arrival", F.unix_micros("recv_ts"))
+    gets = reqs.where(F.col("method") == "GET")
+    stamped = gets.select("url", "ts", "recv_ts").withColumn("_t", F.unix_seconds("ts")).withColumn("_arrival", F.unix_micros("recv_ts"))
     seen = prior_max(stamped, "_arrival", "_t", "_seen")
-    gets = seen.where(F.col("method") == "GET")
     # Open while seen < end + delay + allowed, i.e. start > seen - size - delay - allowed.
     first_open = (F.floor((F.col("_seen") - size - delay - allowed) / slide) + 1).cast("long") * slide
-    counts = sliding_window_sums(gets, ["url"], "_t", size, slide, {"hit_count": F.lit(1).cast("long")},
+    counts = sliding_window_sums(seen, ["url"], "_t", size, slide, {"hit_count": F.lit(1).cast("long")},
                                  first_start=first_open)
     best = top_k_per_group(counts, ["window_end"], [F.col("hit_count").desc(), F.col("url")], k)
     return best.select("window_end", "url", "hit_count", "rank")
@@ -101,10 +101,10 @@ seen AS (
   SELECT *, epoch(ts)::BIGINT AS t,
          max(epoch(ts)::BIGINT) OVER (ORDER BY epoch_us(recv_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
            AS prior
-  FROM requests
+  FROM requests WHERE method = 'GET'
 ), starts AS (
   SELECT url, prior, unnest(generate_series(t // 5 * 5 - 595, t // 5 * 5, 5)) AS s
-  FROM seen WHERE method = 'GET'
+  FROM seen
 ), counts AS (
   SELECT s, url, count(*) AS hit_count FROM starts WHERE prior IS NULL OR prior < s + 600 + 61 GROUP BY 1, 2
 ), ranked AS (

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlens.operators.ordered import quantile_bounds, range_bucket
 
@@ -15,44 +16,50 @@ from eventlens.operators.ordered import quantile_bounds, range_bucket
 class Replay:
     """Feed a stored table to a file-stream source in arrival-ordered slices.
 
-    The table is cut into ``slices`` ranges of a numeric arrival column
-    (bounds from ``approxQuantile``) and written once, partitioned by slice,
-    to a staging folder beside ``folder``. Releasing slice ``i`` moves its
-    files into ``folder`` (a rename, no data copy), so a file-stream reader
-    sees the rows arrive in order while the source is scanned only once.
-    This is the backfill path for stream jobs and the way tests drive them.
+    The table is cut by a numeric arrival column, either into ``slices`` ranges
+    of about equal size (bounds from ``approxQuantile``) or, with ``period``,
+    into one slice for each span of that length. It is written once,
+    partitioned by slice, to a staging folder beside ``folder``. Releasing a
+    slice moves its directory into ``folder``: one rename and no data copy on a
+    file system, so a file-stream reader sees a slice whole and in order while
+    the source is scanned only once. This is the backfill path for stream jobs
+    and the way tests drive them.
     """
 
-    def __init__(self, df: DataFrame, arrival: Column, slices: int, folder: str):
+    def __init__(self, df: DataFrame, arrival: Column, slices: int, folder: str, period: int | None = None):
         self.spark = df.sparkSession
         self.folder = folder.rstrip("/")
         self.staging = f"{self.folder}-staged"
         self.schema = df.schema
         tagged = df.withColumn("_arrival", arrival)
-        bounds = quantile_bounds(tagged, "_arrival", slices)
-        self.slices = len(bounds) + 1
-        (tagged.withColumn("slice_no", range_bucket(F.col("_arrival"), bounds)).drop("_arrival")
-         .write.partitionBy("slice_no").parquet(self.staging))
+        if period:
+            number = F.floor(F.col("_arrival") / period)
+        else:
+            number = range_bucket(F.col("_arrival"), quantile_bounds(tagged, "_arrival", slices))
+        tagged.withColumn("slice_no", number).drop("_arrival").write.partitionBy("slice_no").parquet(self.staging)
+        self._fs, self._path = self._file_system()
+        self._fs.mkdirs(self._path(self.folder))
+        staged = [status.getPath().getName() for status in self._fs.listStatus(self._path(self.staging))]
+        # Rows without an arrival time have a slice without a number; they come last.
+        self._names = sorted((n for n in staged if n.startswith("slice_no=")),
+                             key=lambda n: int(n[9:]) if n[9:].lstrip("-").isdigit() else float("inf"))
+        self.slices = max(len(self._names), 1)
+
+    def _file_system(self):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return path(self.staging).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def write(self, i: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        src = jvm.org.apache.hadoop.fs.Path(f"{self.staging}/slice_no={i}")
-        dst = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = src.getFileSystem(conf)
-        fs.mkdirs(dst)
-        if not fs.exists(src):
-            return
-        for status in fs.listStatus(src):
-            name = status.getPath().getName()
-            if name.endswith(".parquet"):
-                fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst, f"slice{i:05d}-{name}"))
+        """Release slice ``i``."""
+        if i < len(self._names):
+            name = self._names[i]
+            self._fs.rename(self._path(f"{self.staging}/{name}"), self._path(f"{self.folder}/{name}"))
 
     def stream(self, spark: SparkSession, files_per_trigger: int | None = None) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream.schema(StructType([*self.schema.fields, StructField("slice_no", LongType())]))
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        return reader.parquet(self.folder)
+        return reader.parquet(self.folder).drop("slice_no")
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = "5 seconds",
@@ -71,24 +78,29 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = "5 seco
 
 
 def run_replayed(spark: SparkSession, replay: Replay | list[Replay], build: Callable[..., DataStreamWriter],
-                 checkpoint: str) -> int:
-    """Append each slice, then run the query to completion from its checkpoint.
-
-    Every run is a fresh start of the same query, so each slice also checks
-    that state and progress resume from the checkpoint after a stop. Several
-    replays (one per input of a join) advance slice by slice together, and
-    ``build`` then receives one stream per replay. Returns the number of runs.
+                 checkpoint: str, restart: bool = True) -> int:
+    """Release each slice and let the query process it fully before the next. Returns the number of slices.
+
+    With ``restart`` every slice is a fresh start of the same query from its
+    checkpoint, so each also checks that state and progress resume after a
+    stop; otherwise one query runs through, which suits many small slices.
+    Several replays (one per input of a join) advance slice by slice together,
+    and ``build`` then receives one stream per replay.
     """
     replays = replay if isinstance(replay, list) else [replay]
     slices = max(r.slices for r in replays)
+    query = None if restart else start(build(*[r.stream(spark) for r in replays]), checkpoint, every=None)
     for i in range(slices):
         for r in replays:
-            if i < r.slices:
-                r.write(i)
+            r.write(i)
+        if not restart:
+            query.processAllAvailable()
+            continue
         query = start(build(*[r.stream(spark) for r in replays]), checkpoint, available_now=True)
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
+    query.stop()
     return slices
 
 
