@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast; larger ones are shuffled.
+# Dimension tables up to these limits are broadcast; larger ones are shuffled.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its rows and their size as text.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the table turns out to be large; then the join is left to a shuffle.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, used = df.limit(max_rows + 1).select(F.struct("*").alias("row")).agg(
+        F.count(F.lit(1)), F.sum(F.octet_length(F.to_json("row")))).first()
+    return F.broadcast(df) if n <= max_rows and (used or 0) <= max_bytes else df
 
 
 def lookup_first(df: DataFrame, dim: DataFrame, left_key: Column, dim_key: Column, order: str,
@@ -99,23 +102,19 @@ def asof_lookup(df: DataFrame, ts: str, ranges: DataFrame, value: str,
                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Attach the value whose range ``[start, end)`` holds ``ts``; null bounds are open.
 
-    A range table within ``max_rows`` is broadcast, so each row meets every
-    range in memory without a shuffle. A larger one is cut into ``bucket``-wide
-    slices of ``ts`` and joined on the slice number, an equi-join, so no row is
-    ever paired with all ranges.
+    Ranges are cut into ``bucket``-wide slices of ``ts`` and joined on the slice
+    number, an equi-join, so no row is ever compared with all ranges. Up to
+    ``max_rows`` sliced ranges are broadcast, which saves the shuffle.
     """
-    cond = ((F.col(start).isNull() | (df[ts] >= F.col(start)))
-            & (F.col(end).isNull() | (df[ts] < F.col(end))))
-    if ranges.limit(max_rows + 1).count() <= max_rows:
-        return df.join(F.broadcast(ranges), cond, "left").drop(start, end)
     lo, hi = df.agg(F.min(ts), F.max(ts)).first()
     if lo is None:
         return df.withColumn(value, F.lit(None).cast(ranges.schema[value].dataType))
     first = F.greatest(F.coalesce(F.col(start), F.lit(lo)), F.lit(lo))
     last = F.least(F.coalesce(F.col(end), F.lit(hi + 1)), F.lit(hi + 1)) - 1
     sliced = ranges.where(first <= last).withColumn(
-        "_slice", F.explode(F.sequence(F.floor(first / bucket), F.floor(last / bucket))))
-    sliced = sliced.withColumnRenamed("_slice", "_range_slice")
+        "_range_slice", F.explode(F.sequence(F.floor(first / bucket), F.floor(last / bucket))))
+    on = ((F.col("_slice") == F.col("_range_slice"))
+          & (F.col(start).isNull() | (F.col(ts) >= F.col(start))) & (F.col(end).isNull() | (F.col(ts) < F.col(end))))
     tagged = df.withColumn("_slice", F.floor(F.col(ts) / bucket))
-    on = (F.col("_slice") == F.col("_range_slice")) & cond
-    return tagged.join(sliced, on, "left").drop("_slice", "_range_slice", start, end)
+    return (tagged.join(bounded_broadcast(sliced, max_rows), on, "left")
+            .drop("_slice", "_range_slice", start, end))

@@ -63,6 +63,7 @@ def quantile_bounds(df: DataFrame, col: str, ranges: int | None = None,
     """Distinct cut points that split ``col`` into about ``ranges`` equal parts.
 
     Returns at most ``ranges - 1`` numbers, so the driver receives a bounded list.
+    ``rel_error`` is lowered where it would blur that many ranges.
     """
     spark = df.sparkSession
     if ranges is None:
@@ -72,7 +73,7 @@ def quantile_bounds(df: DataFrame, col: str, ranges: int | None = None,
     if n <= 1:
         return []
     probs = [i / n for i in range(1, n)]
-    cuts = df.approxQuantile(col, probs, rel_error)
+    cuts = df.approxQuantile(col, probs, min(rel_error, 0.5 / n))
     return sorted({float(c) for c in cuts if c is not None and c == c})
 
 
@@ -137,49 +138,6 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out: str = "prior_m
             .drop("_range", "_local_max", "_carry"))
 
 
-def adjacent(df: DataFrame, keys: Sequence[str], order: OrderSpec, cols: Sequence[str],
-             offset: int = 1, prefix: str = "prev_") -> DataFrame:
-    """Add the values of ``cols`` from the row ``offset`` places earlier (``lag``) or later."""
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    for c in cols:
-        df = df.withColumn(f"{prefix}{c}", F.lag(c, offset).over(w) if offset > 0
-                           else F.lead(c, -offset).over(w))
-    return df
-
-
-def sequence_number(df: DataFrame, keys: Sequence[str], order: OrderSpec, name: str = "seq") -> DataFrame:
-    """Number rows 1, 2, ... within each key in ``order``."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*_cols(order))))
-
-
-def moving_agg(df: DataFrame, keys: Sequence[str], order: OrderSpec, preceding: int,
-               aggs: dict[str, Column]) -> DataFrame:
-    """Aggregates over the current row and the ``preceding`` rows before it."""
-    w = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(-preceding, Window.currentRow)
-    for name, agg in aggs.items():
-        df = df.withColumn(name, agg.over(w))
-    return df
-
-
-def cumulative_by_value(df: DataFrame, keys: Sequence[str], order_col: str,
-                        aggs: dict[str, Column]) -> DataFrame:
-    """Aggregates over all rows of the key whose ``order_col`` is at most the current one."""
-    w = (Window.partitionBy(*keys).orderBy(order_col)
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    for name, agg in aggs.items():
-        df = df.withColumn(name, agg.over(w))
-    return df
-
-
-def running(df: DataFrame, keys: Sequence[str], order: OrderSpec, aggs: dict[str, Column]) -> DataFrame:
-    """Aggregates from the key's first row up to the current row."""
-    w = (Window.partitionBy(*keys).orderBy(*_cols(order))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for name, agg in aggs.items():
-        df = df.withColumn(name, agg.over(w))
-    return df
-
-
 class KeyedRanges:
     """Per-key ordered scans that split hot keys over many tasks.
 

@@ -8,9 +8,9 @@ from eventlens.plans import ads, behavior, commerce, sensors, traffic
 from tests.compare import data_dir
 
 BATCH_MODULES = ["ingest", "commerce", "ads", "behavior", "traffic", "security", "payments", "sensors",
-                 "marketing", "text"]
+                 "marketing", "text", "journeys"]
 WRITING_JOBS = {"visit_log_ingest", "access_log_ingest", "sensor_log_ingest", "top_products_by_area",
-                "behavior_daily_archive", "sensor_level_routing", "ad_click_blacklist"}
+                "behavior_daily_archive", "sensor_level_routing", "ad_click_blacklist", "products_ordered_together"}
 
 
 def plan(df) -> str:
@@ -80,3 +80,16 @@ def test_per_key_sequences_are_split_by_range(spark):
 def test_fine_sliding_windows_avoid_copying_into_every_window(spark):
     text = plan(ads.ad_clicks_by_province_sliding(spark, data_dir("sf0.001")))
     assert "sequence" in text and "_range" in text
+
+
+def test_threshold_lookup_is_a_hash_join(spark):
+    from eventlens.plans import sensors
+    plan = sensors.sensor_threshold_control(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_wide_tables_are_not_broadcast(spark):
+    from eventlens.operators.joins import bounded_broadcast
+    wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text")
+    assert bounded_broadcast(wide, max_bytes=5000) is wide
+    assert bounded_broadcast(wide, max_bytes=50_000) is not wide
