@@ -10,7 +10,7 @@ article text (menus, forms, adverts, comments and so on) are left out first.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -48,6 +48,21 @@ INLINE = {
     "ins", "kbd", "label", "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
     "tt", "u", "var", "wbr",
 }
+#: Elements that may stand in a head; any other, and text, ends it.
+HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "noframes"}
+CELLS = {"table", "caption", "td", "th", "object", "button"}
+LISTS = CELLS | {"ul", "ol", "menu"}
+#: Tags do not end an element beyond the innermost of these; ``CELLS`` holds for elements not named here.
+LIMITS = {"li": LISTS, "dt": CELLS | {"dl"}, "dd": CELLS | {"dl"}, "table": set()} | dict.fromkeys(
+    ("caption", "colgroup", "thead", "tbody", "tfoot", "tr", "td", "th"), {"table"})
+_ROWS = ("caption", "colgroup", "tr")
+#: Elements whose end tag may be left out before the start tag of another.
+ENDED_BY = dict.fromkeys((
+    "address", "article", "aside", "blockquote", "center", "details", "dir", "div", "dl", "fieldset", "figcaption",
+    "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "main", "menu", "nav", "ol",
+    "p", "pre", "search", "section", "summary", "table", "ul"), ("p",)) | {
+    "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "td": ("td", "th"), "th": ("td", "th"), "tr": _ROWS,
+} | dict.fromkeys(("thead", "tbody", "tfoot"), (*_ROWS, "thead", "tbody", "tfoot"))
 #: Kinds of tags that have a weight of their own; all others share one.
 TAGS = {"a", "article", "div", "h1", "h2", "h3", "li", "main", "p", "section", "span", "table", "td", "tr", "ul"}
 
@@ -75,34 +90,93 @@ def is_aside(name: str, rest: str, in_article: bool) -> bool:
     return bool(_HIDDEN.search(rest)) or not words.isdisjoint(ASIDE_WORDS) and words.isdisjoint(CONTENT_WORDS)
 
 
+class Elements:
+    """The elements open at one place of a page; end tags may be missing, as HTML allows."""
+
+    def __init__(self):
+        self.names: list[str | None] = []  # from the outermost; None for an inline element ended before its content
+        self.places = defaultdict(list)  # of every name in ``names``
+        self.blocks: list[int] = []
+        self.articles: list[int] = []  # outside the elements left out
+        self.aside: int | None = None  # the outermost element left out
+
+    def find(self, name: str) -> int | None:
+        """The place of the innermost element of a name that a tag can end here."""
+        if not self.places[name]:
+            return None
+        place = self.places[name][-1]
+        return None if any(p[-1] > place for n in LIMITS.get(name, CELLS) if (p := self.places[n])) else place
+
+    def cut(self, place: int) -> None:
+        """Ends the element at a place and all within it."""
+        for name in self.names[place:]:
+            if name:
+                self.places[name].pop()
+        del self.names[place:]
+        for places in (self.blocks, self.articles):
+            while places and places[-1] >= place:
+                places.pop()
+        if self.aside is not None and self.aside >= place:
+            self.aside = None
+
+    def before(self, name: str) -> None:
+        """Ends the elements that cannot go on before a start tag, or before text if the name is empty."""
+        if self.places["head"] and name not in HEAD:
+            self.cut(self.places["head"][-1])
+        for ended in ENDED_BY.get(name, ()):
+            if (place := self.find(ended)) is not None:
+                self.cut(place)
+
+    def start(self, name: str) -> None:
+        """Opens an element."""
+        place = len(self.names)
+        if name not in INLINE:
+            self.blocks.append(place)
+        if name in ARTICLE and self.aside is None:
+            self.articles.append(place)
+        self.places[name].append(place)
+        self.names.append(name)
+
+    def end(self, name: str) -> None:
+        """Ends the element of an end tag, if one is open; an inline element leaves the blocks within it open."""
+        place = self.find(name)
+        if place is None:
+            return
+        if name not in INLINE or not self.blocks or self.blocks[-1] < place:
+            self.cut(place)
+            return
+        self.places[name].pop()
+        self.names[place] = None
+        if self.aside == place:
+            self.aside = None
+
+
 def tokens(html: str) -> Iterator[Token]:
     """The tags and texts of a page in order; comments, scripts, styles and broken tags are left out."""
-    aside, depth = None, 0  # the outermost element left out, and how many of its name are open
-    article = links = lists = 0
+    opened = Elements()
     for m in _TOKEN.finditer(html):
         name = (m["name"] or "").lower()
         if m["text"] is not None:
-            kind = "link word" if links else "list word" if lists else "word"
-            yield Token(kind, m["text"], False, article > 0, aside is not None)
+            if not m["text"].isspace():
+                opened.before("")
+            kind = "link word" if opened.places["a"] else "list word" if opened.places["li"] else "word"
+            yield Token(kind, m["text"], False, bool(opened.articles), opened.aside is not None)
             continue
         if name == "br":
-            yield Token("word", " ", False, article > 0, aside is not None)
+            yield Token("word", " ", False, bool(opened.articles), opened.aside is not None)
         if not name or name == "br":
             continue
-        step = 0 if name in VOID else -1 if m["close"] else 1
-        if aside is None and step > 0 and is_aside(name, m["rest"], article > 0):
-            aside = name
-        yield Token(name if name in TAGS else "other", None, name not in INLINE, article > 0, aside is not None)
-        if name == aside:
-            depth += step
-            if depth <= 0:
-                aside, depth = None, 0
-        elif aside is None and name in ARTICLE:
-            article = max(0, article + step)
-        if name == "a":
-            links = int(step > 0)
-        elif name == "li":
-            lists = int(step > 0)
+        starts = not m["close"] and name not in VOID
+        if not m["close"]:
+            opened.before(name)
+        if starts and opened.aside is None and is_aside(name, m["rest"], bool(opened.articles)):
+            opened.aside = len(opened.names)
+        yield Token(name if name in TAGS else "other", None, name not in INLINE, bool(opened.articles),
+                    opened.aside is not None)
+        if starts:
+            opened.start(name)
+        elif m["close"]:
+            opened.end(name)
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:

@@ -94,3 +94,19 @@ def test_main_text_of_made_up_pages(spark):
     assert {k: found[k] for k in (1, 2, 3, 4)} == {1: text, 2: text, 3: text, 4: text}
     assert [found[k] for k in (5, 6, 7, 8, 9)] == ["", "", "", "", "Only a <tag>"]
     assert main_text.extract_main_text(table.limit(0)).count() == 0
+
+
+def test_left_out_elements_without_end_tags_end_with_their_place():
+    article = "<h1>The river</h1><p>It is long and light"
+    for page in (
+        "<body><p class=ad>Buy<div>%s</div>",
+        "<ul><li class=menu>Home<li>News</ul><main>%s</main>",
+        "<div><div class=ad>Buy<p>now</div></div><div>%s</div>",
+        "<div><section class=ad>Buy<p>now</div><div>%s</div>",
+        "<div><span class=ad>Buy</div><div>%s</div>",
+        "<table><tr><td class=menu>Home<td>%s</table>",
+        "<head><meta charset=utf-8><body>%s",
+    ):
+        assert main_text.main_text(page % article, main_text.PLAIN).endswith("The river\nIt is long and light"), page
+    open_menu = "<nav><ul><li>Home<li>News<p>Today</ul></nav>"
+    assert main_text.main_text(open_menu + article, main_text.PLAIN) == "The river\nIt is long and light"
