@@ -21,10 +21,27 @@ _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9]{4})")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _DIGITS = re.compile(r"[0-9]")
 
+#: Characters of an account number (IBAN) by country.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+
+
+def _account(groups: str, rest: str) -> re.Pattern:
+    """The part of an account number after its check digits, written together or in groups of four."""
+    return re.compile(f"(?: ?[A-Z0-9]{{4}}){{{groups}}}{rest}(?![A-Za-z0-9])")
+
+
+_ACCOUNT_REST = {n: _account(str(n // 4 - 1), f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n in set(ACCOUNT_LENGTHS.values())}
+_OTHER_REST = _account("2,7", "(?: ?[A-Z0-9]{1,3})?")
+
 #: Words that speak for a kind when they stand shortly before or after a span.
 CONTEXT = {
     "email": ("mail", "contact", "write", "kontakt", "correo", "courriel"),
@@ -73,6 +90,16 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers as long as their country has them; those of other countries reach as far as the pattern does."""
+    end = 0
+    for m in _ACCOUNT.finditer(text):
+        rest = _ACCOUNT_REST.get(ACCOUNT_LENGTHS.get(m[1]), _OTHER_REST).match(text, m.end())
+        if m.start() >= end and rest and mod97(text[m.start():rest.end()].replace(" ", "")):
+            end = rest.end()
+            yield m.start(), end
+
+
 def matches(pattern: re.Pattern, accept: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     """Spans of the pattern's matches, left to right, that pass ``accept``."""
     return lambda text: (m.span() for m in pattern.finditer(text) if accept(m[0]))
@@ -87,7 +114,7 @@ FINDERS = {
     "ip": matches(_IP, lambda m: all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.split("."))),
     "card": matches(_CARD, lambda m: 13 <= len(d := _digits(m)) <= 19 and luhn(d)),
     "phone": matches(_PHONE, lambda m: 9 <= len(_digits(m)) <= 15),
-    "iban": matches(_IBAN, lambda m: mod97(m.replace(" ", ""))),
+    "iban": accounts,
     "ssn": matches(_SSN, lambda m: True),
 }
 

@@ -147,6 +147,18 @@ def test_personal_data_spans_and_masking(spark):
     assert len(rows) == docs.count()
 
 
+def test_account_numbers_end_with_the_length_of_their_country():
+    # Well-known example numbers, not real accounts.
+    for text, numbers in {
+        "BE68539007547034 EUR": ["BE68539007547034"],
+        "to ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": ["ES91 2100 0418 4502 0005 1332"],
+        "GB12 BE68 5390 0754 7034 BE68539007547034 2024": ["BE68 5390 0754 7034", "BE68539007547034"],
+        "NO93 8601 1117 947 NOK": ["NO93 8601 1117 947"],
+        "BE68539007547035 EUR, BE685390075470341": [],
+    }.items():
+        assert [text[f["start"]:f["end"]] for f in pii.find(text) if f["kind"] == "iban"] == numbers
+
+
 def test_email_scan_equals_its_pattern():
     import random
 
