@@ -97,13 +97,16 @@ class Passages:
         return np.concatenate(found)
 
 
-def read_items(benchmark: DataFrame, id_col: str, text_col: str, window: int, run: int) -> tuple[list, list[Passages]]:
-    """The ids of a bounded part of the benchmark, and its passages by length of window."""
-    hashes, ids, by_length = WordHashes(), [], {}
+def read_items(benchmark: DataFrame, id_col: str, text_col: str, window: int, run: int) -> tuple[list[list], list[Passages]]:
+    """The ids of every text in a bounded part of the benchmark, and the passages of these texts by length of window."""
+    by_text = {}
     for row in benchmark.select(id_col, F.col(text_col).cast("binary").alias("text")).distinct().collect():
-        if words := words_of(row.text):
+        by_text.setdefault(row.text and bytes(row.text), []).append(row[0])
+    hashes, ids, by_length = WordHashes(), [], {}
+    for text, same in by_text.items():
+        if words := words_of(text):
             by_length.setdefault(min(window, len(words)), []).append((len(ids), hashes.array(words)))
-            ids.append(row[0])
+            ids.append(same)
     return ids, [Passages(items, length, run) for length, items in sorted(by_length.items())]
 
 
@@ -118,8 +121,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     other columns stay as they are; columns with those three names are replaced.
 
     The benchmark is searched in parts of about ``part_bytes`` of text, each
-    small enough for every task's memory; a larger benchmark takes a pass over
-    the texts for each part, with the results saved between passes.
+    small enough for every task's memory, also if many items have one text; a
+    larger benchmark takes a pass over the texts for each part, with the results
+    saved between passes.
     """
     size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     parts = -(-size // part_bytes) or 1
@@ -127,7 +131,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     found = docs.withColumns({"n_words": F.lit(None).cast("bigint"), "items": F.lit(None).cast(f"array<{kind}>"),
                               "hit_spans": F.lit(None).cast("array<struct<start:int,end:int>>")})
     for part in range(parts):
-        some = benchmark if parts == 1 else benchmark.where(F.pmod(F.xxhash64(item_text), F.lit(parts)) == part)
+        some = benchmark if parts == 1 else benchmark.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(parts)) == part)
         ids, passages = read_items(some, item_id, item_text, window, run)
         found = found.mapInArrow(_search(ids, passages, text_col), found.schema)
         if part + 1 < parts:
@@ -135,7 +139,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     return found
 
 
-def _search(ids: list, passages: list[Passages], text_col: str):
+def _search(ids: list[list], passages: list[Passages], text_col: str):
     """The scan of one part of the benchmark; adds to what earlier parts found."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -147,7 +151,7 @@ def _search(ids: list, passages: list[Passages], text_col: str):
     return step
 
 
-def _scan(batch: pa.RecordBatch, texts: pa.Array, ids: list, passages: list[Passages],
+def _scan(batch: pa.RecordBatch, texts: pa.Array, ids: list[list], passages: list[Passages],
           hashes: WordHashes) -> pa.RecordBatch:
     lists = [hashes.array(words_of(t.as_py())) for t in texts]
     sizes = np.array([len(h) for h in lists])
@@ -175,7 +179,7 @@ def _scan(batch: pa.RecordBatch, texts: pa.Array, ids: list, passages: list[Pass
         spans[row].append({"start": int(p - offsets[row]), "end": int(min(stop, offsets[row + 1]) - offsets[row])})
     items = [set(old or ()) for old in old_items]
     for first, item in pairs:
-        items[row_of[first]].add(ids[item])
+        items[row_of[first]].update(ids[item])
     results = {"n_words": sizes, "hit_spans": spans, "items": [sorted(i, key=lambda x: (x is None, x)) for i in items]}
     return pa.RecordBatch.from_arrays(
         [pa.array(results[f.name], f.type) if f.name in results else batch.column(f.name) for f in batch.schema],

@@ -130,6 +130,22 @@ def test_benchmark_passages_match_every_window(spark, part_bytes):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).where("size(hit_spans) > 0").count() == 0
 
 
+def test_benchmark_parts_stay_small_when_items_share_a_text(spark, monkeypatch):
+    text, sizes = "one two three four five six seven eight nine ten eleven twelve", []
+    items = spark.createDataFrame([(i, text) for i in range(200)], "item_id bigint, text string")
+    read = decontaminate.read_items
+
+    def measured(some, *args):
+        sizes.append(some.agg(F.sum(F.length("text"))).first()[0] or 0)
+        return read(some, *args)
+
+    monkeypatch.setattr(decontaminate, "read_items", measured)
+    docs = documents(spark, [f"so {text} thirteen", "one two three"], extra=False)
+    rows = decontaminate.find_passages(docs, items, part_bytes=200 * len(text) // 4).where("doc_id = 0").collect()
+    assert [(r["items"], [tuple(s) for s in r.hit_spans]) for r in rows] == [(list(range(200)), [(1, 13)])]
+    assert len(sizes) == 4 and sum(sizes) == 200 * len(text) and max(sizes) < sum(sizes) / 2
+
+
 def test_personal_data_spans_and_masking(spark):
     # Made-up addresses and numbers.
     text = ("Ünal: a.b@mail.example.com, x@@c.d@e.fg 10.0.0.1 300.1.1.1 1.2.3.4.5 card 4111 1111 1111 1111 or 4111111111111112 "
