@@ -7,16 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (decontaminate, license_scan, main_text, neighbours, pieces, pii, quality, sharding, simhash,
-                           toxicity)
-from eventlens.llm.common import fold, load
+from eventlens.llm import (decontaminate, license_scan, main_text, manifest, neighbours, pieces, pii, quality, sharding,
+                           simhash, source_audit, token_files, toxicity)
+from eventlens.llm.common import fold, load, lower_ascii
+from eventlens.session import job_dir
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer's model file in ``folder``, by default that named by TOKENIZER_DIR."""
-    return f"{folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    """A tokenizer's file in ``folder``, by default that named by TOKENIZER_DIR."""
+    return f"{folder or os.environ['TOKENIZER_DIR']}/{file}"
 
 
 def _joined(values: Column) -> Column:
@@ -119,3 +121,37 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proof of every document against the root of all, and whether a changed text is found out.
+
+    For a third of the documents, the row that is checked has its text in lower case.
+    """
+    def digest(text: Column) -> Column:
+        return manifest.record_digest("doc_id", "source", "lang", "n_chars", text)
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    rows = load(spark, data_dir, "documents").select(
+        "doc_id", "lang", digest(F.col("text")).alias("leaf"),
+        F.when(changed, digest(lower_ascii(F.col("text")))).alias("changed_leaf"))
+    folder = f"{job_dir(spark, 'manifest')}/documents"
+    manifest.store_manifest(rows, folder, "lang", "doc_id")
+    found = manifest.extract_proofs(spark, folder).withColumn(
+        "folded_root", manifest.folded(F.coalesce("changed_leaf", "leaf")))
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ from each other, and by which terms they stand out."""
+    return source_audit.audit_sources(load(spark, data_dir, "documents"))
+
+
+def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document written to binary token files and read back: its place, length and checksum."""
+    path = tokenizer_path(file=BYTE_TOKENIZER_FILE)
+    folder = f"{job_dir(spark, 'tokens')}/documents"
+    token_files.write_tokens(load(spark, data_dir, "documents"), folder, pieces.read_model(spark, path).decode(), end_id=2)
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
