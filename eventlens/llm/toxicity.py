@@ -1,161 +1,101 @@
-"""Toxic texts by class-conditional Kneser-Ney models of letters.
-
-Two models, of toxic and of ordinary labelled texts, give the probability of
-every letter after the three before it. Both fall back on one distribution of
-shorter contexts, counted over both classes, so an expression that neither has
-seen speaks for neither. The mean log-likelihood ratio of a letter becomes a
-probability by logistic regression on labelled texts, each measured by models
-that have not counted it.
+"""Toxic texts by class-conditional Kneser-Ney models of words.
+
+A word counts once for every labelled text that holds it, so a text that
+repeats itself says no more than another. The models of toxic and of ordinary
+texts discount their own counts and give what is left to the words' shared
+counts over both classes: a rare word leans on them, and one that only
+unlabelled texts hold speaks for neither class. A text is judged by the mean
+log-likelihood ratio of its words, and by its strongest toxic words, which a
+long text would dilute. Logistic regression turns both into a probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import fit_logistic, labelled, logistic
+from eventlens.llm.common import fit_logistic, labelled, saved
+from eventlens.operators.joins import bounded_broadcast
 
-#: Symbols of the models: the space, a to z, and the commonest bytes of other characters; the last stands for all others.
-SYMBOLS = 48
-ORDER = 4
 DISCOUNT = 0.75
-#: At most this many labelled texts calibrate the score.
+#: A word enters the models once so many labelled texts hold it.
+LEAST_TEXTS = 2
+#: About this many labelled texts calibrate the score.
 CALIBRATION_ROWS = 20_000
-#: Labelled texts are counted in so many parts; a part is measured by models of the others.
+#: Labelled texts are counted in so many parts; those that calibrate are measured by models of the other parts.
 PARTS = 3
-#: Neutral letters added to every text, so that a few letters alone say little.
-NEUTRAL = 50
-#: A mean ratio counts up to this limit, which texts of one repeated word would pass.
-LIMIT = 0.2
-
-_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
-
-
-def alphabet(common_bytes: list[int]) -> bytes:
-    """The symbol of every byte: 0 for a space, then a to z, the given bytes, and one for the rest."""
-    known = [32, *range(97, 123), *common_bytes][:SYMBOLS - 1]
-    return bytes(known.index(b) if b in known else SYMBOLS - 1 for b in range(256))
-
-
-def grams(text: bytes | None, symbols: bytes) -> np.ndarray:
-    """The number of every run of ``ORDER`` symbols in a text; words are set apart by one space."""
-    plain = b" " + b" ".join(text.translate(_LETTERS).split()) + b" " if text else b""
-    if len(plain) < ORDER:
-        return np.empty(0, np.int64)
-    x = np.frombuffer(plain.translate(symbols), np.uint8).astype(np.int32)
-    n = len(x) - ORDER + 1
-    number = x[:n].copy()
-    for i in range(1, ORDER):
-        number *= SYMBOLS
-        number += x[i:i + n]
-    return number
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """The log-likelihood ratio of class 1 to class 0 for every run of symbols, from the counts of both classes."""
-    shape = (SYMBOLS,) * ORDER
-
-    def smooth(n: np.ndarray, below: np.ndarray) -> np.ndarray:
-        total = n.sum(-1, keepdims=True)
-        back = DISCOUNT * (n > 0).sum(-1, keepdims=True, dtype=np.float32)
-        p = (np.maximum(n - np.float32(DISCOUNT), 0) + back * below) / np.maximum(total, 1)
-        return np.where(total > 0, p, below).astype(np.float32)
-
-    # How many different symbols stand before a run, over both classes: the counts of the shared shorter contexts.
-    kinds = [((counts[0] + counts[1]).reshape(shape) > 0).sum(0, dtype=np.float32)]
-    while kinds[-1].ndim > 1:
-        kinds.append((kinds[-1] > 0).sum(0, dtype=np.float32))
-    shared = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for n in reversed(kinds):
-        shared = smooth(n, shared)
-    toxic, ordinary = (smooth(c.reshape(shape).astype(np.float32), shared) for c in (counts[1], counts[0]))
-    return (np.log(toxic) - np.log(ordinary)).reshape(-1)
-
-
-def ratio(text: bytes | None, symbols: bytes, ratios: np.ndarray) -> float:
-    """The mean log-likelihood ratio of a text's letters, ``NEUTRAL`` ones included, within ``LIMIT``."""
-    found = grams(text, symbols)
-    return min(LIMIT, max(-LIMIT, float(ratios[found].sum(dtype=np.float64)) / (len(found) + NEUTRAL)))
-
-
-def count_grams(docs: DataFrame, text_col: str, symbols: bytes) -> np.ndarray:
-    """Counts of all runs by ``part`` and ``label``, over all rows: arrays of a fixed size."""
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2 * PARTS, SYMBOLS ** ORDER), np.int32)
-        for batch in batches:
-            for text, place in zip(batch.column("text"), batch.column("place").to_pylist()):
-                found, n = np.unique(grams(text.as_py(), symbols), return_counts=True)
-                total[place, found] += n.astype(np.int32)
-        for place, counts in enumerate(total):
-            found = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), place, np.int32)), pa.array(found),
-                                              pa.array(counts[found].astype(np.int64))], names=["place", "gram", "n"])
-
-    found = (docs.select(F.col(text_col).cast("binary").alias("text"), (2 * F.col("part") + F.col("label")).alias("place"))
-             .mapInArrow(step, "place int, gram bigint, n bigint").groupBy("place", "gram").agg(F.sum("n").alias("n"))
-             .toArrow())
-    counts = np.zeros((2 * PARTS, SYMBOLS ** ORDER), np.float32)
-    counts[found["place"].to_numpy(), found["gram"].to_numpy()] = found["n"].to_numpy()
-    return counts.reshape(PARTS, 2, -1)
-
-
-def common_bytes(docs: DataFrame, text_col: str) -> list[int]:
-    """The bytes of characters beyond ASCII, the commonest first, over all rows."""
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                total += np.bincount(np.frombuffer(text.as_py() or b"", np.uint8), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(128, 256)), pa.array(total[128:])], names=["byte", "n"])
-
-    found = (docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(step, "byte bigint, n bigint")
-             .groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0").orderBy(F.desc("n"), "byte").collect())
-    return [row.byte for row in found]
+#: Neutral words added to every text, so that a few words alone say little.
+NEUTRAL = 20
+#: How much more the strongest word counts than the next ones.
+SHARPNESS = 3.0
+
+
+def words_of(text: Column) -> Column:
+    """Lower-case runs of letters and of characters beyond ASCII."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-`{-\x7F]+"), lambda word: word != "")
+
+
+def word_ratios(known: DataFrame, text_col: str) -> DataFrame:
+    """For every word of the labelled texts, by its hash ``word``: ``ratios``, the log-likelihood ratios of toxic to ordinary texts.
+
+    The first ratios leave out one ``part`` of the texts each; the last one is of all texts.
+    """
+    held = known.select("part", "label", F.explode(F.array_distinct(words_of(F.col(text_col)))).alias("word"))
+    counts = saved(held.groupBy(F.xxhash64("word").alias("word")).agg(
+        *[F.count_if((F.col("part") == p) & (F.col("label") == c)).alias(f"n{c}_{p}") for p in range(PARTS) for c in (0, 1)])
+        .where(" + ".join(f"n{c}_{p}" for p in range(PARTS) for c in (0, 1)) + f" >= {LEAST_TEXTS}"))
+
+    def of(label: int, left_out: int) -> Column:
+        return sum((F.col(f"n{label}_{p}") for p in range(PARTS) if p != left_out), F.lit(0))
+
+    views = range(PARTS + 1)
+    sums = counts.agg(*[f(of(c, v)).alias(f"{name}{c}_{v}") for v in views for c in (0, 1)
+                        for name, f in (("all", F.sum), ("kinds", lambda n: F.count_if(n > 0)))]).first()
+
+    def ratio(view: int) -> Column:
+        total = sum(sums[f"all{c}_{view}"] or 0 for c in (0, 1))
+        shared = (of(0, view) + of(1, view)) / F.lit(float(max(total, 1)))
+        likelihood = [(F.greatest(of(c, view) - DISCOUNT, F.lit(0.0)) + DISCOUNT * sums[f"kinds{c}_{view}"] * shared)
+                      / F.lit(float(max(sums[f"all{c}_{view}"] or 0, 1))) for c in (0, 1)]
+        return F.when((likelihood[0] > 0) & (likelihood[1] > 0), F.log(likelihood[1] / likelihood[0])).otherwise(0.0)
+
+    return counts.select("word", F.array(*map(ratio, views)).alias("ratios"))
+
+
+def measure(rows: DataFrame, ratios: DataFrame, text_col: str, view: Column, keep: list[str]) -> DataFrame:
+    """One row for every text, with the columns ``keep``: its ``mean`` ratio, and how ``strong`` its most toxic words are."""
+    # Texts are numbered before their words become rows.
+    texts = rows.select(*keep, view.alias("_view"), F.monotonically_increasing_id().alias("_text"), F.col(text_col).alias("_words"))
+    words = texts.withColumn("_word", F.explode_outer(words_of(F.col("_words"))))
+    known = ratios.select(F.col("word").alias("_hash"), F.col("ratios").alias("_ratios"))
+    ratio = F.coalesce(F.get("_ratios", "_view"), F.lit(0.0))
+    return words.join(known, F.xxhash64("_word") == F.col("_hash"), "left").groupBy("_text", *keep).agg(
+        (F.sum(ratio) / (F.count("_word") + NEUTRAL)).alias("mean"),
+        (F.log1p(F.sum(F.expm1(SHARPNESS * F.greatest(ratio, F.lit(0.0))))) / SHARPNESS).alias("strong")).drop("_text")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: str | Column = "true", id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic") -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is toxic.
+    """``id_col`` and ``score``, the probability that a text is toxic, for every row of ``docs``.
 
-    The models count all labelled rows for which the condition
-    ``training`` holds. Only the text of a row enters its score. Texts without
-    letters, null ones included, get the score of a neutral text; without
-    labels of both classes all texts get the share of toxic labels, or 0.
+    The models count all labelled rows for which the condition ``training``
+    holds. Only the text of a row enters its score. Null and empty texts get
+    the score of a neutral text; repeated rows are scored each; other columns
+    are ignored, whatever their names. Without labels of both classes, all
+    texts get the share of toxic labels, or 0; an empty table gives no rows.
     """
     known = labelled(docs.where(training).select(id_col, text_col), labels, id_col, label_col)
     known = known.withColumn("part", F.pmod(F.xxhash64(id_col), F.lit(PARTS)).cast("int"))
-    symbols = alphabet(common_bytes(known, text_col))
-    counts = count_grams(known, text_col, symbols)
-    context = docs.sparkSession.sparkContext
-
-    # Each table has SYMBOLS ** ORDER numbers.
-    tables = context.broadcast([kneser_ney(counts.sum(0) - part) for part in counts])
-    sample = (_measured(known, text_col, symbols, tables, None).select(id_col, "score", "label")
-              .orderBy(F.xxhash64(id_col, F.lit(1))).limit(CALIBRATION_ROWS).toArrow())
-    tables.destroy()
-    score, label = sample["score"].to_numpy(), sample["label"].to_numpy()
-    if len(set(label.tolist())) < 2:
-        return docs.withColumn("score", F.lit(float(label.mean()) if len(label) else 0.0))
-    weights = fit_logistic(score[:, None], label)
-    return _measured(docs, text_col, symbols, context.broadcast([kneser_ney(counts.sum(0))]), weights)
-
-
-def _measured(rows: DataFrame, text_col: str, symbols: bytes, tables, weights: np.ndarray | None) -> DataFrame:
-    """``rows`` with ``score``: the probability, or without weights the mean ratio by the table of the row's ``part``."""
-    rows = rows.withColumn("score", F.lit(0.0))
-
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios = tables.value
-        for batch in batches:
-            texts = batch.column(text_col).cast(pa.binary())
-            parts = batch.column("part").to_pylist() if weights is None else [0] * len(batch)
-            values = np.array([ratio(t.as_py(), symbols, ratios[p]) for t, p in zip(texts, parts)])
-            place = batch.schema.get_field_index("score")
-            values = values if weights is None else logistic(values[:, None], weights)
-            yield batch.set_column(place, batch.schema.field(place), pa.array(values, pa.float64()))
-
-    return rows.mapInArrow(step, rows.schema)
+    toxic, count = known.agg(F.sum("label"), F.count(F.lit(1))).first()
+    if not toxic or toxic == count:
+        return docs.select(id_col, F.lit(toxic / count if count else 0.0).alias("score"))
+    ratios = bounded_broadcast(word_ratios(known, text_col))
+
+    chosen = F.pmod(F.xxhash64(id_col, F.lit(1)), F.lit(count)) < CALIBRATION_ROWS
+    sample = measure(known.where(chosen), ratios, text_col, F.col("part"), ["label"]).toPandas()
+    if sample["label"].nunique() < 2:
+        return docs.select(id_col, F.lit(toxic / count).alias("score"))
+    mean, strong, constant = fit_logistic(sample[["mean", "strong"]].to_numpy(), sample["label"].to_numpy()).tolist()
+    scored = measure(docs, ratios, text_col, F.lit(PARTS), [id_col])
+    return scored.select(id_col, (1 / (1 + F.exp(-(mean * F.col("mean") + strong * F.col("strong") + constant)))).alias("score"))
