@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import saved
+from eventlens.operators.joins import bounded_broadcast
 
 #: Terms in a matrix, sources in a matrix, and columns in one product.
 BLOCK_TERMS = 512
@@ -147,13 +148,13 @@ def audit_sources(docs: DataFrame, lang_col: str = "lang", source_col: str = "so
 
     # One row for each source.
     by_lang = Window.partitionBy("lang")
-    sources = counts.groupBy("lang", "source").agg(
+    sources = saved(counts.groupBy("lang", "source").agg(
         F.sum("n").alias("words"), F.count_if((F.col("term") != "") & F.col("once")).alias("terms")).select(
         "lang", "source", "words", F.sum("words").over(by_lang).alias("all_words"), F.sum("terms").over(by_lang).alias("terms"),
         F.floor((F.row_number().over(by_lang.orderBy("source")) - 1) / BLOCK_SOURCES).alias("set"),
-        F.floor((F.count(F.lit(1)).over(by_lang) - 1) / BLOCK_SOURCES).alias("last_set"))
+        F.floor((F.count(F.lit(1)).over(by_lang) - 1) / BLOCK_SOURCES).alias("last_set")))
 
-    kept = counts.where("term != ''").join(sources, ["lang", "source"]).select(
+    kept = counts.where("term != ''").join(bounded_broadcast(sources), ["lang", "source"]).select(
         "lang", "source", "term", "once", "set", "last_set", share(F.col("n"), F.col("words"), F.col("terms")).alias("p"),
         share(F.col("all_n"), F.col("all_words"), F.col("terms")).alias("q"), F.floor(F.log2("all_n")).alias("size"))
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
