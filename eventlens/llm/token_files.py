@@ -14,7 +14,6 @@ directory. All numbers are little-endian.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -27,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.llm.byte_pairs import BytePairEncoder
 from eventlens.llm.common import slices
 
 MAGIC = b"TOKENS01"
@@ -110,22 +110,15 @@ class TokenFile:
         return ids
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[np.ndarray, list[int], list[int]]]:
+def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
     """The ids of some texts at a time, how many each has, and the documents' ids."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    encoder = Tokenizer.from_str(tokenizer)
-    encoder.no_truncation()
-    encoder.no_padding()
+    encoder = BytePairEncoder(tokenizer)
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
         for s, e in slices(lengths, PIECE_BYTES):
             part = batch.slice(s, e - s)
-            found = encoder.encode_batch_fast([t or "" for t in part.column("text").to_pylist()], add_special_tokens=False)
-            lists = [[*x.ids, end_id] for x in found]
-            yield (np.fromiter((i for ids in lists for i in ids), np.uint32), [len(ids) for ids in lists],
-                   pc.fill_null(part.column("id"), int(NO_ID)).to_pylist())
+            ids, sizes = encoder.encode([t or "" for t in part.column("text").to_pylist()])
+            yield np.insert(ids, np.cumsum(sizes), end_id), sizes + 1, pc.fill_null(part.column("id"), int(NO_ID)).to_pylist()
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
@@ -156,7 +149,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
 
         for ids, lengths, doc_ids in _encoded(batches, tokenizer, end_id):
             held.append(ids)
-            sizes += lengths
+            sizes.extend(lengths)
             names += doc_ids
             if sum(map(len, held)) >= file_ids:
                 yield write()

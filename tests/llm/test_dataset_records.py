@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from eventlens.llm import jobs, manifest, source_audit, token_files
+from eventlens.llm import byte_pairs, jobs, manifest, source_audit, token_files
 
 from .rows import texts
 
@@ -183,3 +183,19 @@ def test_any_token_is_read_alone(tmp_path):
         for start, stop in [(0, 3000), (511, 513), (512, 1024), (5, 5), (2990, 3000)]:
             assert tokens.run(start, stop).tolist() == ids[start:stop].tolist()
         assert tokens.documents()[1].tolist() == ends.tolist()
+
+
+def test_words_are_encoded_as_in_whole_texts(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "WORDS_HELD", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, library = byte_pairs.BytePairEncoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
+    rnd = random.Random(3)
+    signs = ["a", "it's", "The", "don", "'t", "é", "日本", "42", "x1", "½", "²", "́", "&&&", ".", ",", "_", "<|endoftext|>", "<|", "\x85",
+             "\xa0", "᠎", "\x1c", "　", "\0", "😀"]
+    some = ["".join(rnd.choice(signs + [" "] * 12 + ["\n", "\t", "  "]) for _ in range(rnd.randint(0, 30))) for _ in range(4000)]
+    some += [t for t in texts() if t is not None]
+    for s in range(0, len(some), 100):
+        ids, sizes = encoder.encode(some[s:s + 100])
+        expected = [x.ids for x in library.encode_batch(some[s:s + 100], add_special_tokens=False)]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+    assert encoder.encode([])[0].tolist() == []
