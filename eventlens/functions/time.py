@@ -11,6 +11,15 @@ def utc_timestamp(text: Column, pattern: str) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
 
 
+#: The largest epoch second that a timestamp holds.
+LAST_SECOND = (2 ** 63 - 1) // 1_000_000
+
+
+def timestamp_or_null(epoch_seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; null beyond the range of timestamps."""
+    return F.timestamp_seconds(F.when(epoch_seconds.between(-LAST_SECOND, LAST_SECOND), epoch_seconds))
+
+
 def to_event_time(col: Column, unit: str) -> Column:
     """Epoch ``seconds`` or ``millis`` to a timestamp."""
     if unit == "seconds":

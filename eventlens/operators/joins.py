@@ -103,18 +103,20 @@ def asof_lookup(df: DataFrame, ts: str, ranges: DataFrame, value: str,
     """Attach the value whose range ``[start, end)`` holds ``ts``; null bounds are open.
 
     Ranges are cut into ``bucket``-wide slices of ``ts`` and joined on the slice
-    number, an equi-join, so no row is ever compared with all ranges. Up to
+    number, an equi-join, so no row is ever compared with all ranges. All times
+    before the first bound share one slice, and so do all after the last. Up to
     ``max_rows`` sliced ranges are broadcast, which saves the shuffle.
     """
-    lo, hi = df.agg(F.min(ts), F.max(ts)).first()
+    lo, hi = ranges.agg(F.min(F.least(start, end)), F.max(F.greatest(start, end))).first()
     if lo is None:
-        return df.withColumn(value, F.lit(None).cast(ranges.schema[value].dataType))
-    first = F.greatest(F.coalesce(F.col(start), F.lit(lo)), F.lit(lo))
-    last = F.least(F.coalesce(F.col(end), F.lit(hi + 1)), F.lit(hi + 1)) - 1
-    sliced = ranges.where(first <= last).withColumn(
-        "_range_slice", F.explode(F.sequence(F.floor(first / bucket), F.floor(last / bucket))))
+        lo = hi = 0
+    outer = lo // bucket - 1, hi // bucket + 1
+    first = F.coalesce(F.floor(F.col(start) / bucket), F.lit(outer[0]))
+    last = F.coalesce(F.floor((F.col(end) - 1) / bucket), F.lit(outer[1]))
+    sliced = ranges.where(F.coalesce(F.col(start) < F.col(end), F.lit(True))).withColumn(
+        "_range_slice", F.explode(F.sequence(first, last)))
     on = ((F.col("_slice") == F.col("_range_slice"))
           & (F.col(start).isNull() | (F.col(ts) >= F.col(start))) & (F.col(end).isNull() | (F.col(ts) < F.col(end))))
-    tagged = df.withColumn("_slice", F.floor(F.col(ts) / bucket))
+    tagged = df.withColumn("_slice", F.greatest(F.lit(outer[0]), F.least(F.lit(outer[1]), F.floor(F.col(ts) / bucket))))
     return (tagged.join(bounded_broadcast(sliced, max_rows), on, "left")
             .drop("_slice", "_range_slice", start, end))

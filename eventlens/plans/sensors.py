@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import floor_seconds
+from eventlens.functions.time import floor_seconds, timestamp_or_null
 from eventlens.operators.aggregates import fold_all, two_level_agg
 from eventlens.operators.joins import asof_lookup, validity_ranges
 from eventlens.operators.ordered import (KeyedRanges, global_scan, keyed_scan, moving_sums, prior_max,
@@ -381,7 +381,7 @@ def tag_late(rd: DataFrame, size: int = 5, delay: int = 2, allowed: int = 2) ->
     seen = prior_max(arrived, "_arrival", "ts", "_seen")
     start = floor_seconds(F.col("ts"), size)
     late = F.coalesce(F.col("_seen") - delay >= start + size + allowed, F.lit(False))
-    return seen.select("id", "ts", "vc", "recv_ts", F.timestamp_seconds(start).alias("window_start"),
+    return seen.select("id", "ts", "vc", "recv_ts", timestamp_or_null(start).alias("window_start"),
                        late.alias("is_late"))
 
 
@@ -400,7 +400,7 @@ def tag_by_batch(rd: DataFrame, period: int, size: int = 5, delay: int = 2, allo
     start = floor_seconds(F.col("ts"), size)
     late_by = F.coalesce(F.col("_watermark") - (start + size), F.lit(-1))
     return (rd.withColumn("_batch", batch).join(F.broadcast(clock), "_batch")
-            .select("id", "ts", "vc", "recv_ts", F.timestamp_seconds(start).alias("window_start"),
+            .select("id", "ts", "vc", "recv_ts", timestamp_or_null(start).alias("window_start"),
                     late_by.between(0, allowed - 1).alias("is_accepted"), (late_by >= allowed).alias("is_late")))
 
 

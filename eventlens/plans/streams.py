@@ -1,10 +1,10 @@
 """Jobs that run as Structured Streaming queries.
 
-Each job replays its stored table through a file-stream source in
-arrival-ordered slices and restarts the query from its checkpoint for every
-slice, exactly as a job resumes after a stop. Results land in idempotent
-sinks (a keyed upsert table or an append-only file table) and are read back
-from there.
+Most jobs read their stored table in place, in batches of files, and then
+resume from their checkpoint with a closing row that ends what is still open.
+Jobs whose batches follow the time of arrival replay the table in slices of
+it. Results land in idempotent sinks (a keyed upsert table or an append-only
+file table) and are read back from there.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from eventlens.plans import ads, behavior, marketing, payments, security, sensors, text
+from eventlens.plans import ads, behavior, marketing, payments, security, sensors, text, traffic
+from eventlens.functions.time import timestamp_or_null
 from eventlens.operators.ordered import prior_max
 from eventlens.session import job_dir
-from eventlens.sources.logs import sensor_readings
+from eventlens.sources.logs import access_requests, sensor_readings
 from eventlens.sources.sinks import write_routes
 from eventlens.sources.tables import load
-from eventlens.streaming.run import Replay, per_batch, pipe, run_replayed
+from eventlens.streaming.run import END_SECOND, Replay, StoredStream, per_batch, pipe, run_replayed, run_stored
 from eventlens.session import ship_package, use_rocksdb
 from eventlens.streaming.sinks import KeyedTable
 from eventlens.streaming import machines
@@ -28,28 +29,37 @@ from eventlens.streaming.state import ordered_alerts_stream, payment_timeouts_st
 from eventlens.streaming.windows import closed_window_top_k, counts_with_lateness, with_event_time
 
 SLICES = 2
+#: How long a stream waits for late rows, which arrive up to two hours after their event.
+DELAY_SECONDS = 3 * 3600
+DELAY = f"{DELAY_SECONDS} seconds"
 SIX_HOURS = 6 * 3600
 
 
-def word_count_stream_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def in_place(spark: SparkSession, data_dir: str, name: str, base: str = "", **last) -> StoredStream:
+    """Table ``name`` as a stream; with values of a ``last`` row, one that ends with it."""
+    last = last and {"recv_ts": END_SECOND, **last}
+    return StoredStream(spark, f"{data_dir.rstrip('/')}/{name}.parquet", last, f"{base}/end_{name}")
+
+
+def word_count_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming word count upserting changed counts into a keyed table by word."""
     base = job_dir(spark, "word_count_stream_upsert")
-    replay = Replay(load(spark, data_dir, "documents"), F.col("doc_id"), slices, f"{base}/input")
+    source = in_place(spark, data_dir, "documents")
     table = KeyedTable(spark, f"{base}/word_counts", ["word"])
 
     def build(stream: DataFrame):
         counts = text.word_counts(stream)
         return counts.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(rows, batch))
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_stored(source, build, f"{base}/checkpoint")
     return table.read().select("word", "word_count")
 
 
-def daily_top_ads_by_area(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def daily_top_ads_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live top three ads per day and area, re-ranked for the groups each micro-batch touches."""
     base = job_dir(spark, "daily_top_ads_by_area")
     cities = load(spark, data_dir, "city_info")
-    replay = Replay(load(spark, data_dir, "ad_clicks"), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    source = in_place(spark, data_dir, "ad_clicks")
     counts = KeyedTable(spark, f"{base}/counts", ["day", "area", "ad_id"])
     ranking = KeyedTable(spark, f"{base}/ranking", ["day", "area"])
 
@@ -65,50 +75,50 @@ def daily_top_ads_by_area(spark: SparkSession, data_dir: str, slices: int = SLIC
     def build(stream: DataFrame):
         return ads.daily_area_counts(stream, cities).writeStream.outputMode("update").foreachBatch(upsert_and_rank)
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_stored(source, build, f"{base}/checkpoint")
     return ranking.read().select("day", "area", F.explode("top").alias("t")).select(
         "day", "area", "t.ad_id", "t.click_count", "t.rank")
 
 
-def channel_counts_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def channel_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel and behaviour counts upserted into a document store under ``channel-behavior`` ids."""
     base = job_dir(spark, "channel_counts_upsert")
-    replay = Replay(load(spark, data_dir, "market_events"), F.col("ts"), slices, f"{base}/input")
+    source = in_place(spark, data_dir, "market_events")
     store = KeyedTable(spark, f"{base}/documents", ["doc_id"])
 
     def build(stream: DataFrame):
         docs = marketing.channel_documents(stream)
         return docs.writeStream.outputMode("update").foreachBatch(lambda rows, batch: store.upsert(rows, batch))
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_stored(source, build, f"{base}/checkpoint")
     return store.read().select("doc_id", "channel", "behavior", "event_count")
 
 
-def channel_behavior_counts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def channel_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per channel and behaviour, kept up to date as they arrive; a null channel is a group of its own."""
     base = job_dir(spark, "channel_behavior_counts")
-    replay = Replay(load(spark, data_dir, "market_events"), F.col("ts"), slices, f"{base}/input")
+    source = in_place(spark, data_dir, "market_events")
     table = KeyedTable(spark, f"{base}/counts", ["channel", "behavior"])
 
     def build(stream: DataFrame):
         counts = marketing.channel_counts(stream)
         return counts.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(rows, batch))
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_stored(source, build, f"{base}/checkpoint")
     return table.read().select("channel", "behavior", "event_count")
 
 
-def sensor_latest_upsert(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def sensor_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest reading and count, upserted by id into a keyed table."""
     base = job_dir(spark, "sensor_latest_upsert")
-    replay = Replay(load(spark, data_dir, "sensor_log"), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    source = in_place(spark, data_dir, "sensor_log")
     table = KeyedTable(spark, f"{base}/latest", ["id"])
 
     def build(stream: DataFrame):
         latest = sensors.latest_per_sensor(sensor_readings(stream))
         return latest.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(rows, batch))
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_stored(source, build, f"{base}/checkpoint")
     return table.read().select("id", "ts", "vc", "reading_count")
 
 
@@ -118,31 +128,27 @@ FROM sensor_readings_feed WHERE id = '{sensor}'
 """
 
 
-def sensor_filter_relay(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def sensor_filter_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sensor's readings relayed continuously from the CSV feed to a JSON text feed."""
     base = job_dir(spark, "sensor_filter_relay")
-    replay = Replay(load(spark, data_dir, "sensor_log"), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    source = in_place(spark, data_dir, "sensor_log")
     sink = f"{base}/json_feed"
-    for i in range(replay.slices):
-        replay.write(i)
-        query = pipe(spark, sensor_readings(replay.stream(spark)), "sensor_readings_feed",
-                     RELAY_SQL.format(sensor=sensors.RELAY_SENSOR), "text", sink, f"{base}/checkpoint",
-                     available_now=True)
-        query.awaitTermination()
+    pipe(spark, sensor_readings(source.stream()), "sensor_readings_feed", RELAY_SQL.format(sensor=sensors.RELAY_SENSOR),
+         "text", sink, f"{base}/checkpoint", available_now=True).awaitTermination()
     return spark.read.text(sink).select("value")
 
 
-def market_per_batch_counts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def market_per_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketing events counted per micro-batch and behaviour, with no state between batches."""
     base = job_dir(spark, "market_per_batch_counts")
-    replay = Replay(load(spark, data_dir, "market_events"), F.col("ts"), slices, f"{base}/input")
+    source = in_place(spark, data_dir, "market_events")
     out = f"{base}/counts"
 
     def count_batch(rows: DataFrame, batch: int) -> None:
         counts = rows.groupBy("behavior").agg(F.count(F.lit(1)).alias("event_count"))
         counts.write.mode("overwrite").parquet(f"{out}/batch_id={batch}")
 
-    run_replayed(spark, replay, lambda stream: per_batch(stream, count_batch), f"{base}/checkpoint")
+    run_stored(source, lambda stream: per_batch(stream, count_batch), f"{base}/checkpoint")
     return spark.read.parquet(out).select(F.col("batch_id").cast("long").alias("batch_id"), "behavior",
                                           "event_count")
 
@@ -184,6 +190,67 @@ def with_end_marker(df: DataFrame, time_col: str, values: dict) -> DataFrame:
     return df.unionByName(df.sparkSession.range(1).select(*[marker[c].alias(c) for c in df.columns]))
 
 
+def rank_url_stream(spark: SparkSession, source: StoredStream, base: str, size: int = 600, slide: int = 5, delay: int = 1,
+                    allowed: int = 60) -> DataFrame:
+    """The five most requested URLs of every sliding window, ranked again whenever requests come in for it.
+
+    A window takes requests until the newest event time is ``delay + allowed``
+    seconds past its end. So a micro-batch keeps only the requests of the last
+    minutes, beside one row that tells how far the log had come; it ranks the
+    windows that were open when it began, and its ranking of a window replaces
+    the one before. A batch that runs again replaces what it wrote.
+    """
+    ranking = KeyedTable(spark, f"{base}/ranking", ["window_end"])
+    columns = "url string, t long, first long"
+    clock = "arrival long, before long, at long"
+
+    def revise(lines: DataFrame, batch: int) -> None:
+        # Lines are parsed once; all further steps read three columns.
+        access_requests(lines).where(F.col("method") == "GET").select(
+            "url", F.unix_seconds("ts").alias("t"), F.unix_micros("recv_ts").alias("arrival")).write.mode(
+            "overwrite").parquet(f"{base}/gets/batch={batch}")
+        gets = spark.read.schema("url string, t long, arrival long").parquet(f"{base}/gets/batch={batch}")
+        held = spark.createDataFrame([], columns)
+        arrival = before = at = None
+        if batch:
+            held = spark.read.schema(columns).parquet(f"{base}/open/batch={batch - 1}")
+            arrival, before, at = spark.read.schema(clock).parquet(f"{base}/clock/batch={batch - 1}").first()
+        # Only requests with a strictly earlier arrival tell how far the log had come.
+        last_arrival, upto, until = (F.lit(v).cast("long") for v in (arrival, before, at))
+        carried = F.when(F.col("arrival") > last_arrival, F.greatest(upto, until)).otherwise(upto)
+        seen = F.greatest("seen", carried)
+        fresh = prior_max(gets, "arrival", "t", "seen").select(
+            "url", "t", traffic.first_open_window(seen, size, slide, delay, allowed).alias("first"))
+
+        def newest(*times: int | None) -> int | None:
+            return max((t for t in times if t is not None), default=None)
+
+        began, latest = newest(before, at), gets.agg(F.max("arrival")).first()[0]
+        if latest is not None:
+            is_last = F.col("arrival") == latest
+            first_ones, last_ones = gets.agg(F.max(F.when(~is_last, F.col("t"))), F.max(F.when(is_last, F.col("t")))).first()
+            before = newest(before, first_ones, None if latest == arrival else at)
+            arrival, at = latest, newest(last_ones, at if latest == arrival else None)
+        spark.createDataFrame([(arrival, before, at)], clock).write.mode("overwrite").parquet(f"{base}/clock/batch={batch}")
+
+        def opened(time: int | None) -> Column:
+            return traffic.first_open_window(F.lit(time).cast("long"), size, slide, delay, allowed)
+
+        requests = held.union(fresh)
+        still_open = F.coalesce(F.col("t") >= opened(newest(before, at)), F.lit(True))
+        requests.where(still_open).write.mode("overwrite").parquet(f"{base}/open/batch={batch}")
+        best = traffic.rank_urls(requests, size, slide, F.greatest("first", opened(began)))
+        ranking.upsert(best.groupBy("window_end").agg(F.collect_list(F.struct("rank", "url", "hit_count")).alias("top")), batch)
+
+    run_stored(source, lambda stream: per_batch(stream, revise), f"{base}/checkpoint")
+    return ranking.read().select("window_end", F.explode("top").alias("t")).select("window_end", "t.url", "t.hit_count", "t.rank")
+
+
+def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most requested GET URLs per ten-minute window sliding by five seconds, revised by requests up to a minute late."""
+    return rank_url_stream(spark, in_place(spark, data_dir, "access_log"), job_dir(spark, "hot_urls"))
+
+
 END_ITEM = -1
 
 
@@ -204,14 +271,31 @@ def write_closed_hours(spark: SparkSession, views: DataFrame, delay: str, slices
     return spark.read.parquet(out)
 
 
-def page_views_hourly(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
-    """Page views per event-time hour from a stream.
+def page_views_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per event-time hour from a stream that writes each hour once it closes.
 
-    The watermark waits as long as the worst client clock is behind, so views
+    The watermark follows the views that arrive within hours of their event.
+    The few whose client clock is wrong are counted apart and added, so views
     stamped far too early still form their own hours.
     """
+    use_rocksdb(spark)
+    base = job_dir(spark, "page_views_hourly")
+    source = in_place(spark, data_dir, "user_behavior", base, behavior="pv", ts=END_SECOND)
+    punctual = F.coalesce((F.unix_seconds("recv_ts") - F.col("ts")).between(0, DELAY_SECONDS), F.lit(False))
+
+    def per_hour(views: DataFrame) -> DataFrame:
+        hours = views.groupBy(F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("pv_count"))
+        return hours.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pv_count")
+
+    def build(stream: DataFrame):
+        closed = per_hour(with_event_time(behavior.views(stream).where(punctual), "ts", DELAY))
+        return closed.writeStream.outputMode("append").format("parquet").option("path", f"{base}/hours")
+
+    run_stored(source, build, f"{base}/checkpoint")
     views = behavior.views(behavior.behavior(spark, data_dir))
-    return write_closed_hours(spark, views, measured_delay(views, "ts"), slices, job_dir(spark, "page_views_hourly"))
+    stray = per_hour(views.where(~punctual).withColumn("event_time", F.timestamp_seconds("ts")))
+    closed = spark.read.schema(stray.schema).parquet(f"{base}/hours").where(F.unix_seconds("window_end") < END_SECOND)
+    return closed.union(stray).groupBy("window_start", "window_end").agg(F.sum("pv_count").alias("pv_count"))
 
 
 def page_views_hourly_stream(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
@@ -299,8 +383,7 @@ def late_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                   vc_sum=F.sum("vc"))
     keys = ["id", "window_start"]
     late = stored.where("is_late").groupBy(*keys).agg(F.count(F.lit(1)).alias("late_count"))
-    schema = "id string, window_start timestamp, window_end timestamp, n bigint, accepted_count bigint, vc_sum bigint"
-    windows = KeyedTable(spark, f"{base}/window_counts", keys).read(schema).join(late, keys, "full")
+    windows = KeyedTable(spark, f"{base}/window_counts", keys).read().join(late, keys, "full")
     counts = {"on_time_count": F.col("n") - F.col("accepted_count"), "accepted_count": F.col("accepted_count"),
               "late_count": F.col("late_count")}
     return windows.select(*keys, *[F.coalesce(c, F.lit(0)).alias(name) for name, c in counts.items()], "vc_sum")
@@ -312,22 +395,19 @@ def late_readings_side_output(spark: SparkSession, data_dir: str, slices: int =
                                 job_dir(spark, "late_readings_side_output"), slices)
 
 
-def order_pay_timeouts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def order_pay_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid, timed-out and orphan payments decided by event-time timers on a stream of order events."""
     ship_package(spark)
     use_rocksdb(spark)
     base = job_dir(spark, "order_pay_timeouts")
-    delay = measured_delay(payments.order_events(spark, data_dir), "event_time")
-    events = with_end_marker(payments.order_events(spark, data_dir), "event_time",
-                             {"order_id": -1, "event_type": "end", "tx_id": ""})
-    replay = Replay(events, F.unix_micros("recv_ts"), slices, f"{base}/input")
+    events = in_place(spark, data_dir, "order_events", base, order_id=-1, event_type="end", tx_id="", event_time=END_SECOND)
     out = f"{base}/decisions"
 
     def build(stream: DataFrame):
-        decided = payment_timeouts_stream(stream, delay=delay)
+        decided = payment_timeouts_stream(stream, delay=DELAY)
         return decided.writeStream.outputMode("append").format("parquet").option("path", out)
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_stored(events, build, f"{base}/checkpoint")
     return spark.read.parquet(out).where(F.col("order_id") != -1)
 
 
@@ -337,30 +417,26 @@ BURST_OUTPUT = StructType([StructField("user_id", LongType()), StructField("firs
                            StructField("last_fail_time", LongType()), StructField("fail_count", LongType())])
 
 
-def login_failure_bursts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def login_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure bursts from an event-time stream of logins, spans closed by event-time timers."""
     ship_package(spark)
     use_rocksdb(spark)
     base = job_dir(spark, "login_failure_bursts")
-    delay = measured_delay(security.logins(spark, data_dir), "event_time")
-    logins = with_end_marker(security.logins(spark, data_dir), "event_time",
-                             {"user_id": -1, "event_type": "end"})
-    replay = Replay(logins, F.unix_micros("recv_ts"), slices, f"{base}/input")
+    logins = in_place(spark, data_dir, "logins", base, user_id=-1, event_type="end", event_time=END_SECOND)
     out = f"{base}/bursts"
 
     def build(stream: DataFrame):
-        prepared = stream.select("user_id", "event_time", F.unix_micros("recv_ts").alias("arrival"),
+        prepared = stream.select("user_id", "event_time", "recv_ts", F.unix_micros("recv_ts").alias("arrival"),
                                  security.fail_first().alias("fail_first"), "event_type")
         bursts = ordered_alerts_stream(prepared, ["user_id"], machines.failure_bursts(2, 2), BURST_ROWS,
-                                       "event_time", security.event_order(), BURST_OUTPUT, delay)
+                                       "event_time", security.event_order(), BURST_OUTPUT, DELAY)
         return bursts.writeStream.outputMode("append").format("parquet").option("path", out)
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_stored(logins, build, f"{base}/checkpoint")
     return spark.read.parquet(out).where(F.col("user_id") != -1)
 
 
-def filter_click_stream(spark: SparkSession, clicks: DataFrame, base: str, slices: int = SLICES,
-                        limit: int = 100) -> tuple[DataFrame, DataFrame]:
+def filter_click_stream(spark: SparkSession, data_dir: str, base: str, limit: int = 100) -> tuple[DataFrame, DataFrame]:
     """Passed clicks and warnings of the click-fraud filter, decided day by day on a stream.
 
     Arriving clicks are stored by local day. A day is decided once the newest
@@ -369,9 +445,9 @@ def filter_click_stream(spark: SparkSession, clicks: DataFrame, base: str, slice
     micro-batch decides the days that it completes, in folders of its own, so
     a batch that runs again after a failure replaces what it wrote.
     """
+    clicks = ads.clicks(spark, data_dir)
     wait = longest_delay(clicks, "ts")
-    replay = Replay(with_end_marker(clicks, "ts", {"user_id": -1, "ad_id": -1}), F.unix_micros("recv_ts"), slices,
-                    f"{base}/input")
+    source = in_place(spark, data_dir, "ad_clicks", base, user_id=-1, ad_id=-1, ts=END_SECOND)
     held_schema = StructType([*clicks.schema.fields, StructField("batch", LongType()), StructField("day_no", LongType())])
 
     def day_no(ts: Column) -> Column:
@@ -389,53 +465,49 @@ def filter_click_stream(spark: SparkSession, clicks: DataFrame, base: str, slice
             fresh = held if done is None else held.where(F.col("day_no") >= done)
             ads.filter_clicks(fresh.select(*clicks.columns), f"{base}/decided/batch={batch}", limit)
 
-    run_replayed(spark, replay, lambda stream: per_batch(stream, settle), f"{base}/checkpoint")
+    run_stored(source, lambda stream: per_batch(stream, settle), f"{base}/checkpoint")
     return tuple(spark.read.parquet(f"{base}/decided/*/{name}") for name in ("passed", "warnings"))
 
 
-def ad_click_blacklist(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def ad_click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings of the click-fraud filter; the clicks that it passes are forwarded to a table beside them."""
-    return filter_click_stream(spark, ads.clicks(spark, data_dir), job_dir(spark, "ad_click_blacklist"), slices)[1]
+    return filter_click_stream(spark, data_dir, job_dir(spark, "ad_click_blacklist"))[1]
 
 
-def ad_clicks_passed(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def ad_clicks_passed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks that the click-fraud filter lets through; its warnings go to a table beside them."""
-    clicks = ads.clicks(spark, data_dir)
-    return filter_click_stream(spark, clicks, job_dir(spark, "ad_clicks_passed"), slices)[0].select(*clicks.columns)
+    passed = filter_click_stream(spark, data_dir, job_dir(spark, "ad_clicks_passed"))[0]
+    return passed.select(*ads.clicks(spark, data_dir).columns)
 
 
 BEAT_OUTPUT = StructType([StructField("id", StringType()), StructField("fired", LongType()),
                           StructField("last_reading_ts", LongType()), StructField("readings_in_interval", LongType())])
 
 
-def sensor_heartbeat(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def sensor_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor heartbeat timers in keyed state: fire every second while readings keep arriving."""
     ship_package(spark)
     use_rocksdb(spark)
     base = job_dir(spark, "sensor_heartbeat")
-    log = load(spark, data_dir, "sensor_log")
-    delay, last = (f(sensor_readings(log), "ts") for f in (measured_delay, end_of_input))
-    end = spark.range(1).select(F.lit(f"{END_SENSOR},{last},0").alias("line"),
-                                F.timestamp_seconds(F.lit(last)).alias("recv_ts"))
-    replay = Replay(log.unionByName(end), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    log = in_place(spark, data_dir, "sensor_log", base, line=f"{END_SENSOR},{END_SECOND},0")
     out = f"{base}/beats"
 
     def build(stream: DataFrame):
-        rd = sensor_readings(stream).select("id", "ts", F.unix_micros("recv_ts").alias("arrival"), "vc")
+        rd = sensor_readings(stream).select("id", "ts", "recv_ts", F.unix_micros("recv_ts").alias("arrival"), "vc")
         beats = ordered_alerts_stream(rd, ["id"], machines.heartbeat(1, 5), NO_DROP_ROWS, "ts",
-                                      ["ts", "arrival", "vc"], BEAT_OUTPUT, delay)
+                                      ["ts", "arrival", "vc"], BEAT_OUTPUT, DELAY)
         return beats.writeStream.outputMode("append").format("parquet").option("path", out)
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_stored(log, build, f"{base}/checkpoint")
     return spark.read.parquet(out).where(F.col("id") != END_SENSOR).select(
-        "id", F.timestamp_seconds("fired").alias("fired_at"), "last_reading_ts", "readings_in_interval")
+        "id", timestamp_or_null(F.col("fired")).alias("fired_at"), "last_reading_ts", "readings_in_interval")
 
 
 PAIR_OUTPUT = StructType([StructField("user_id", LongType()), StructField("first_time", LongType()),
                           StructField("second_time", LongType())])
 
 
-def consecutive_login_failures(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def consecutive_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two failures in a row in event order, less than five seconds apart, from a login stream.
 
     Logins wait in keyed state until the watermark passes them, so they are
@@ -444,19 +516,17 @@ def consecutive_login_failures(spark: SparkSession, data_dir: str, slices: int =
     ship_package(spark)
     use_rocksdb(spark)
     base = job_dir(spark, "consecutive_login_failures")
-    delay = measured_delay(security.logins(spark, data_dir), "event_time")
-    logins = with_end_marker(security.logins(spark, data_dir), "event_time", {"user_id": -1, "event_type": "end"})
-    replay = Replay(logins, F.unix_micros("recv_ts"), slices, f"{base}/input")
+    logins = in_place(spark, data_dir, "logins", base, user_id=-1, event_type="end", event_time=END_SECOND)
     out = f"{base}/pairs"
 
     def build(stream: DataFrame):
-        prepared = stream.select("user_id", "event_time", F.unix_micros("recv_ts").alias("arrival"),
+        prepared = stream.select("user_id", "event_time", "recv_ts", F.unix_micros("recv_ts").alias("arrival"),
                                  security.fail_first().alias("fail_first"), "event_type")
         pairs = ordered_alerts_stream(prepared, ["user_id"], machines.consecutive_failures(5, strict=True),
-                                      BURST_ROWS, "event_time", security.event_order(), PAIR_OUTPUT, delay)
+                                      BURST_ROWS, "event_time", security.event_order(), PAIR_OUTPUT, DELAY)
         return pairs.writeStream.outputMode("append").format("parquet").option("path", out)
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_stored(logins, build, f"{base}/checkpoint")
     return spark.read.parquet(out).where(F.col("user_id") != -1)
 
 
@@ -487,24 +557,19 @@ def reconcile_streams(pays: DataFrame, receipts_stream: DataFrame, before: int =
 END_TX = "__end__"
 
 
-def payment_receipt_reconcile(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def payment_receipt_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched, unreceipted and unpaid transactions from two watermarked streams."""
     base = job_dir(spark, "payment_receipt_reconcile")
     use_rocksdb(spark)
-    pay_delay = measured_delay(payments.order_events(spark, data_dir), "event_time")
-    receipt_delay = measured_delay(payments.receipts(spark, data_dir), "event_time")
-    pays = with_end_marker(payments.order_events(spark, data_dir), "event_time",
-                           {"order_id": -1, "event_type": "pay", "tx_id": END_TX})
-    got = with_end_marker(payments.receipts(spark, data_dir), "event_time", {"tx_id": END_TX})
-    replays = [Replay(pays, F.unix_micros("recv_ts"), slices, f"{base}/payments"),
-               Replay(got, F.unix_micros("recv_ts"), slices, f"{base}/receipts")]
+    tables = [in_place(spark, data_dir, "order_events", base, order_id=-1, event_type="pay", tx_id=END_TX, event_time=END_SECOND),
+              in_place(spark, data_dir, "receipts", base, tx_id=END_TX, event_time=END_SECOND)]
     out = f"{base}/reconciled"
 
     def build(pay_stream: DataFrame, receipt_stream: DataFrame):
-        rows = reconcile_streams(pay_stream, receipt_stream, delay=pay_delay, receipt_delay=receipt_delay)
+        rows = reconcile_streams(pay_stream, receipt_stream, delay=DELAY)
         return rows.writeStream.outputMode("append").format("parquet").option("path", out)
 
-    run_replayed(spark, replays, build, f"{base}/checkpoint")
+    run_stored(tables, build, f"{base}/checkpoint")
     return spark.read.parquet(out).where(F.col("tx_id") != END_TX)
 
 
@@ -515,25 +580,21 @@ NO_DROP_OUTPUT = StructType([StructField("id", StringType()), StructField("armed
 END_SENSOR = "__end__"
 
 
-def sensor_no_drop_alerts(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+def sensor_no_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-drop alerts from a stream of sensor lines, one event-time timer per sensor in keyed state."""
     ship_package(spark)
     use_rocksdb(spark)
     base = job_dir(spark, "sensor_no_drop_alerts")
-    log = load(spark, data_dir, "sensor_log")
-    delay, last = (f(sensor_readings(log), "ts") for f in (measured_delay, end_of_input))
-    end = spark.range(1).select(F.lit(f"{END_SENSOR},{last},0").alias("line"),
-                                F.timestamp_seconds(F.lit(last)).alias("recv_ts"))
-    replay = Replay(log.unionByName(end), F.unix_micros("recv_ts"), slices, f"{base}/input")
+    log = in_place(spark, data_dir, "sensor_log", base, line=f"{END_SENSOR},{END_SECOND},0")
     out = f"{base}/alerts"
 
     def build(stream: DataFrame):
-        rd = sensor_readings(stream).select("id", "ts", F.unix_micros("recv_ts").alias("arrival"), "vc")
+        rd = sensor_readings(stream).select("id", "ts", "recv_ts", F.unix_micros("recv_ts").alias("arrival"), "vc")
         alerts = ordered_alerts_stream(rd, ["id"], machines.no_drop(10), NO_DROP_ROWS, "ts",
-                                       ["ts", "arrival", "vc"], NO_DROP_OUTPUT, delay)
+                                       ["ts", "arrival", "vc"], NO_DROP_OUTPUT, DELAY)
         return alerts.writeStream.outputMode("append").format("parquet").option("path", out)
 
-    run_replayed(spark, replay, build, f"{base}/checkpoint")
+    run_stored(log, build, f"{base}/checkpoint")
     return spark.read.parquet(out).where(F.col("id") != END_SENSOR)
 
 
@@ -560,3 +621,4 @@ LATE_READINGS_SIDE_OUTPUT_SQL = sensors.LATE_READINGS_SIDE_OUTPUT_SQL
 HOT_ITEMS_STREAM_SQL = behavior.HOT_ITEMS_STREAM_SQL
 PAGE_VIEWS_HOURLY_STREAM_SQL = behavior.PAGE_VIEWS_HOURLY_STREAM_SQL
 LATE_READINGS_STREAM_SQL = sensors.LATE_READINGS_STREAM_SQL
+HOT_URLS_SQL = traffic.HOT_URLS_SQL

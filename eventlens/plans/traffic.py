@@ -1,16 +1,15 @@
-"""Web-traffic analytics over the access log: hits per hour of day, the hot
-URLs of sliding windows with late-row revision, and item-page requests next
-to the item's views."""
+"""Web-traffic analytics over the access log: hits per hour of day, the ranking
+of URLs in sliding windows, and item-page requests next to the item's views."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import full_match
 from eventlens.functions.time import hour_of_day, utc_date
 from eventlens.operators.aggregates import sliding_window_sums
-from eventlens.operators.ordered import prior_max, top_k_per_group
+from eventlens.operators.ordered import top_k_per_group
 from eventlens.plans.ingest import ACCESS_REQUESTS_SQL
 from eventlens.sources.logs import access_requests
 from eventlens.sources.tables import load
@@ -40,29 +39,16 @@ def hits_by_hour_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits_per_day_hour(requests(spark, data_dir))
 
 
-def hot_url_ranking(reqs: DataFrame, size: int = 600, slide: int = 5, delay: int = 1,
-                    allowed: int = 60, k: int = 5) -> DataFrame:
-    """Top ``k`` GET URLs per sliding window, counting late rows while the window is open.
-
-    In arrival order the watermark is the largest GET event time seen so far minus
-    ``delay``; a window accepts rows until the watermark passes its end plus
-    ``allowed`` seconds. A row's earliest window still open is computed once
-    per row, so windows are expanded only from per-pane totals.
-    """
-    gets = reqs.where(F.col("method") == "GET")
-    stamped = gets.select("url", "ts", "recv_ts").withColumn("_t", F.unix_seconds("ts")).withColumn("_arrival", F.unix_micros("recv_ts"))
-    seen = prior_max(stamped, "_arrival", "_t", "_seen")
-    # Open while seen < end + delay + allowed, i.e. start > seen - size - delay - allowed.
-    first_open = (F.floor((F.col("_seen") - size - delay - allowed) / slide) + 1).cast("long") * slide
-    counts = sliding_window_sums(seen, ["url"], "_t", size, slide, {"hit_count": F.lit(1).cast("long")},
-                                 first_start=first_open)
-    best = top_k_per_group(counts, ["window_end"], [F.col("hit_count").desc(), F.col("url")], k)
-    return best.select("window_end", "url", "hit_count", "rank")
+def first_open_window(seen: Column, size: int, slide: int, delay: int, allowed: int) -> Column:
+    """The earliest window start that still takes rows when ``seen`` is the newest event time: ``seen < end + delay + allowed``."""
+    return (F.floor((seen - size - delay - allowed) / slide) + 1).cast("long") * slide
 
 
-def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five most requested GET URLs per ten-minute window sliding by five seconds."""
-    return hot_url_ranking(requests(spark, data_dir))
+def rank_urls(gets: DataFrame, size: int, slide: int, first: Column, k: int = 5) -> DataFrame:
+    """The ``k`` most requested URLs of every sliding window; a request counts from the window start ``first`` on."""
+    counts = sliding_window_sums(gets, ["url"], "t", size, slide, {"hit_count": F.lit(1).cast("long")}, first_start=first)
+    best = top_k_per_group(counts, ["window_end"], [F.col("hit_count").desc(), F.col("url")], k)
+    return best.select("window_end", "url", "hit_count", "rank")
 
 
 def item_requests(reqs: DataFrame, events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import full_match, strict_int, strict_long
-from eventlens.functions.time import utc_timestamp
+from eventlens.functions.time import timestamp_or_null, utc_timestamp
 
 VISIT_COLUMNS = [
     "action_date", "user_id", "session_id", "page_id", "action_time", "search_keyword",
@@ -21,11 +21,9 @@ VISIT_COLUMNS = [
 ]
 
 ACCESS_COLUMNS = ["ip", "user_id", "ts", "method", "url", "status", "bytes", "recv_ts"]
-
-LAST_SECOND = (2 ** 63 - 1) // 1_000_000  # the largest epoch second that a timestamp holds
-
 SENSOR_COLUMNS = ["id", "ts", "event_time", "vc", "recv_ts"]
 
+
 def _id_list(text: Column) -> Column:
     """``null`` or comma-separated integers as an array of bigint (null for ``null``)."""
     return F.when(text != "null", F.transform(F.split(text, ",", -1), lambda x: x.try_cast("bigint")))
@@ -152,7 +150,7 @@ def parse_sensor_log(log: DataFrame, line: str = "line") -> DataFrame:
         (csv_ok | json_ok).alias("valid"),
         F.when(csv_ok, c_id).when(json_ok, j_id).alias("id"),
         ts.alias("ts"),
-        F.when(ts.between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds(ts)).alias("event_time"),
+        timestamp_or_null(ts).alias("event_time"),
         F.when(csv_ok, csv_vc).when(json_ok, j_vc).alias("vc"),
         F.col("recv_ts"),
     )

@@ -1,5 +1,5 @@
-"""Running streaming queries: replay of stored tables, checkpointed starts,
-and per-batch work."""
+"""Running streaming queries: stored tables read in place or replayed by arrival,
+checkpointed starts, and per-batch work."""
 
 from __future__ import annotations
 
@@ -44,6 +44,9 @@ class Replay:
         self._names = sorted((n for n in staged if n.startswith("slice_no=")),
                              key=lambda n: int(n[9:]) if n[9:].lstrip("-").isdigit() else float("inf"))
         self.slices = max(len(self._names), 1)
+        if not self._names:
+            # One file without rows, so that the stream still has a batch and its sinks a schema.
+            df.withColumn("slice_no", F.lit(0)).limit(0).write.mode("append").parquet(self.folder)
 
     def _file_system(self):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -62,6 +65,51 @@ class Replay:
         return reader.parquet(self.folder).drop("slice_no")
 
 
+#: A micro-batch reads files of a stored table up to about this size.
+BATCH_BYTES = 1 << 30
+#: The time of a closing row, in epoch seconds: the year 2200, later than any event.
+END_SECOND = 7_258_118_400
+
+
+class StoredStream:
+    """A stored table read as a stream from where it lies.
+
+    Files come in the order in which they were written, as a growing log has
+    them, in batches of bounded size. ``last`` gives values of a closing row
+    that ``close`` adds once the table has been read; its time lies so far
+    ahead that a watermark passes every open window and timer. Columns that
+    ``last`` leaves out are null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, last: dict | None = None, end: str = "",
+                 batch_bytes: int = BATCH_BYTES):
+        self.spark, self.path, self.last, self.end, self.batch_bytes = spark, path.rstrip("/"), last, end, batch_bytes
+        self.schema = spark.read.parquet(path).schema
+        if last:
+            spark.createDataFrame([], self.schema).write.parquet(end)
+
+    def stream(self) -> DataFrame:
+        # A pattern that only this path matches: by its plain name, a table of a single file is refused.
+        pattern = f"{self.path[:-1]}[{self.path[-1]}]"
+        rows = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", self.batch_bytes).parquet(pattern)
+        return rows.union(self.spark.readStream.schema(self.schema).parquet(self.end)) if self.last else rows
+
+    def close(self) -> None:
+        """Adds the closing row; a stream that starts again reads it last."""
+        values = [F.lit(self.last.get(f.name)).cast(f.dataType).alias(f.name) for f in self.schema]
+        self.spark.range(1).select(*values).write.mode("append").parquet(self.end)
+
+
+def run_stored(stored: StoredStream | list[StoredStream], build: Callable[..., DataStreamWriter], checkpoint: str) -> None:
+    """Runs a query over whole stored tables; with closing rows it then resumes from its checkpoint to end what is open."""
+    tables = stored if isinstance(stored, list) else [stored]
+    closing = [t for t in tables if t.last]
+    for add_last in ([False, True] if closing else [False]):
+        for table in closing if add_last else []:
+            table.close()
+        start(build(*[t.stream() for t in tables]), checkpoint, available_now=True).awaitTermination()
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = "5 seconds",
           available_now: bool = False) -> StreamingQuery:
     """Start a query that resumes from ``checkpoint`` with exactly-once state.

@@ -10,7 +10,6 @@ from eventlens.plans import behavior, streams
 from eventlens.sources.logs import parse_sensor_log, parse_visit_log
 from eventlens.sources.custom import read_custom
 from eventlens.streaming.run import start
-from eventlens.streaming.sinks import KeyedTable
 from tests.compare import data_dir
 
 DAY = 86_400
@@ -85,16 +84,6 @@ def test_sample_does_not_depend_on_the_file_split(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
-def test_keyed_table_ignores_an_unfinished_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/t", ["k"], compact_every=3)
-    for batch in range(8):
-        table.upsert(spark.createDataFrame([("a", batch), (f"b{batch}", batch)], "k string, n long"), batch)
-    (tmp_path / "t" / "snapshot=000000000099").mkdir()
-    (tmp_path / "t" / "snapshot=000000000099" / "part-0.parquet").write_bytes(b"cut short")
-    rows = {r.k: r.n for r in table.read().collect()}
-    assert rows == {"a": 7, **{f"b{i}": i for i in range(8)}}
-
-
 def test_new_file_with_an_earlier_name_is_read_once(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()

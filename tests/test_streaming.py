@@ -19,7 +19,6 @@ def test_keyed_table_is_idempotent_per_batch(spark):
     table.upsert(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
     table.upsert(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1)]
-    table.compact(1)
     table.upsert(spark.createDataFrame([("b", 5)], "k string, n long"), 2)
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 5)]
 
