@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import floor_seconds
+from eventlens.functions.time import floor_seconds, utc_date
 from eventlens.operators.aggregates import bitmap_distinct, count_map, salted_agg, sliding_window_sums
 from eventlens.operators.joins import bag_subtract
 from eventlens.operators.ordered import global_scan, prior_max, top_k_per_group
@@ -251,6 +251,28 @@ def new_visitors_running(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_visitors(behavior(spark, data_dir))
 
 
+def visitor_summaries(events: DataFrame) -> DataFrame:
+    """One row per hour with views: their number, and a sketch of the users that can be merged with others."""
+    return views(events).groupBy(hour_start().alias("hour")).agg(
+        F.count(F.lit(1)).alias("view_count"), F.hll_sketch_agg("user_id", F.lit(14)).alias("visitors"))
+
+
+def visitors_by_day_and_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and estimated distinct visitors per day and week, from stored summaries of the hours.
+
+    A sketch of this size is off by less than 1 % as a rule, whatever the number of users.
+    """
+    path = f"{job_dir(spark, 'visitor_summaries')}/hours"
+    visitor_summaries(behavior(spark, data_dir)).write.parquet(path)
+    day = utc_date(F.col("hour"))
+    periods = F.array(F.struct(F.lit("day").alias("grain"), day.alias("period_start")),
+                      F.struct(F.lit("week").alias("grain"), F.date_sub(day, F.weekday(day)).alias("period_start")))
+    hours = spark.read.parquet(path).select("view_count", "visitors", F.inline(periods))
+    return hours.groupBy("grain", "period_start").agg(
+        F.sum("view_count").alias("view_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("visitors")).cast("double").alias("visitor_estimate"))
+
+
 # --- Expected results as DuckDB SQL ------------------------------------------
 
 _VIEWS = "WITH v AS (SELECT *, ts - ts % 3600 AS h FROM user_behavior WHERE behavior = 'pv')"

@@ -12,7 +12,7 @@ from eventlens.operators.aggregates import share_summary
 from eventlens.operators.joins import bounded_broadcast
 from eventlens.operators.ordered import keyed_scan, top_k, top_k_per_group
 from eventlens.plans.ingest import VISIT_ACTIONS_SQL
-from eventlens.session import job_dir
+from eventlens.session import job_dir, ship_package
 from eventlens.sources.logs import visit_actions
 from eventlens.sources.tables import load
 
@@ -187,6 +187,34 @@ def search_keyword_pii_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_report(actions(spark, data_dir))
 
 
+@F.udtf(returnType="session_id string, start_time timestamp, page_path array<bigint>, page_count bigint, paid_position int")
+class PagePath:
+    """The path of one session, whose actions come in order; a page that follows itself is written once."""
+
+    def __init__(self):
+        self.session, self.start, self.path, self.paid = None, None, [], None
+
+    def eval(self, row):
+        if not self.path:
+            self.session, self.start = row["session_id"], row["action_time"]
+        if not self.path or self.path[-1] != row["page_id"]:
+            self.path.append(row["page_id"])
+        if self.paid is None and row["pays"]:
+            self.paid = len(self.path)
+
+    def terminate(self):
+        if self.path:
+            yield self.session, self.start, self.path, len(set(self.path)), self.paid
+
+
+def session_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of every session in order, and the place on that path of the first payment."""
+    ship_package(spark)
+    acts = actions(spark, data_dir).groupBy("session_id", "action_time", "page_id").agg(
+        F.bool_or(F.col("action_type") == "pay").alias("pays"))
+    return PagePath(acts.asTable().partitionBy("session_id").orderBy("action_time", "page_id"))
+
+
 # --- Expected results as DuckDB SQL ------------------------------------------
 
 _ACTIONS = f"WITH actions AS ({VISIT_ACTIONS_SQL})"
@@ -313,3 +341,16 @@ searches AS (
 SELECT masked_keyword, bool_or(has_mobile) AS has_mobile, count(*) AS search_count
 FROM searches GROUP BY masked_keyword
 """
+
+SESSION_PAGE_PATHS_SQL = f"""
+WITH acts AS ({VISIT_ACTIONS_SQL}), a AS (
+  SELECT session_id, action_time, page_id, bool_or(action_type = 'pay') AS pays FROM acts GROUP BY 1, 2, 3
+), turns AS (
+  SELECT *, page_id IS DISTINCT FROM lag(page_id) OVER w AS turn FROM a WINDOW w AS (PARTITION BY session_id ORDER BY action_time, page_id)
+), placed AS (
+  SELECT *, sum(turn::INT) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS place FROM turns
+)
+SELECT session_id, min(action_time) AS start_time, list(page_id ORDER BY place) FILTER (turn) AS page_path,
+       count(DISTINCT page_id) AS page_count, CAST(min(place) FILTER (pays) AS INTEGER) AS paid_position
+FROM placed GROUP BY 1
+"""

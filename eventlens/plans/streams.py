@@ -25,6 +25,7 @@ from eventlens.streaming.run import END_SECOND, Replay, StoredStream, per_batch,
 from eventlens.session import ship_package, use_rocksdb
 from eventlens.streaming.sinks import KeyedTable
 from eventlens.streaming import machines
+from eventlens.streaming.changelog import count_changes, left_join_changes
 from eventlens.streaming.state import ordered_alerts_stream, payment_timeouts_stream
 from eventlens.streaming.windows import closed_window_top_k, counts_with_lateness, with_event_time
 
@@ -598,6 +599,103 @@ def sensor_no_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).where(F.col("id") != END_SENSOR)
 
 
+def write_changes(build, sources: list[StoredStream], out: str, checkpoint: str) -> None:
+    """Runs a query over whole tables and appends its changes to the table ``out``, one folder for each batch."""
+    def write(rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{out}/batch={batch}")
+
+    # State that expires by the clock would otherwise ask for empty batches without end.
+    spark, name = sources[0].spark, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        run_stored(sources, lambda *streams: build(*streams).writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    finally:
+        spark.conf.set(name, before)
+
+
+def ad_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per ad as a changelog: every micro-batch takes back the count it changes and sends the new one."""
+    use_rocksdb(spark)
+    base = job_dir(spark, "ad_count_changelog")
+    write_changes(lambda clicks: count_changes(clicks, "ad_id"), [in_place(spark, data_dir, "ad_clicks")], f"{base}/changes",
+                  f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/changes").select("ad_id", "change", "op", F.col("n").alias("click_count"))
+
+
+def join_receipts(pays: DataFrame, receipts_stream: DataFrame, idle_seconds: float = 10) -> DataFrame:
+    """Payments with their receipts as changes; a transaction idle for ``idle_seconds`` is forgotten."""
+    left = payments.pay_rows(pays).select("tx_id", "order_id", F.col("event_time").alias("pay_time"),
+                                          F.unix_micros("recv_ts").alias("arrival"))
+    right = receipts_stream.select("tx_id", F.col("event_time").alias("receipt_time"), "pay_channel",
+                                   F.unix_micros("recv_ts").alias("arrival"))
+    return left_join_changes(left, right, "tx_id", "arrival", int(idle_seconds * 1000))
+
+
+def stream_left_join_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changelog of the left join of payments to receipts, whose state expires after ten idle seconds."""
+    use_rocksdb(spark)
+    base = job_dir(spark, "stream_left_join_ttl")
+    write_changes(join_receipts, [in_place(spark, data_dir, name) for name in ("order_events", "receipts")], f"{base}/changes",
+                  f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/changes").drop("batch")
+
+
+TAKEOVER_ROWS = StructType([*BURST_ROWS.fields, StructField("ip", StringType()), StructField("ip_order", StringType())])
+TAKEOVER_OUTPUT = StructType([StructField("user_id", LongType()), StructField("success_time", LongType()),
+                              StructField("ip", StringType()), StructField("fail_count", LongType()),
+                              StructField("first_fail_time", LongType())])
+
+
+def login_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that were probably broken into: a successful login after two or more failures within a minute."""
+    ship_package(spark)
+    use_rocksdb(spark)
+    base = job_dir(spark, "login_takeovers")
+    pattern = machines.repeated_then(
+        lambda row: row["event_type"] == "fail", lambda row: row["event_type"] == "success", 2, 60,
+        lambda times, row: (int(row["event_time"]), row["ip"], len(times), min(times)))
+
+    def build(stream: DataFrame):
+        logins = stream.select("user_id", "event_time", "recv_ts", F.unix_micros("recv_ts").alias("arrival"),
+                               security.fail_first().alias("fail_first"), "event_type", "ip",
+                               F.coalesce(F.concat(F.lit("="), "ip"), F.lit("")).alias("ip_order"))
+        found = ordered_alerts_stream(logins, ["user_id"], pattern, TAKEOVER_ROWS, "event_time",
+                                      ["event_time", "arrival", "fail_first", "ip_order"], TAKEOVER_OUTPUT, DELAY)
+        return found.writeStream.outputMode("append").format("parquet").option("path", f"{base}/takeovers")
+
+    source = in_place(spark, data_dir, "logins", base, user_id=-1, event_type="end", event_time=END_SECOND)
+    run_stored(source, build, f"{base}/checkpoint")
+    return spark.read.schema(TAKEOVER_OUTPUT).parquet(f"{base}/takeovers")
+
+
+def shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop actions of each user in sessions that end after half an hour without action, each written once it is over.
+
+    A late action joins the open sessions on both sides of it. Clocks are off
+    by up to two hours either way, so the watermark waits twice as long.
+    """
+    use_rocksdb(spark)
+    # Sessions of a busy user are merged within each task before they are sent to one.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    base = job_dir(spark, "shopping_sessions")
+    source = in_place(spark, data_dir, "user_behavior", base, user_id=-1, ts=END_SECOND)
+    off = F.abs(F.col("ts") * 1_000_000 - F.unix_micros("recv_ts"))
+
+    def build(stream: DataFrame):
+        actions = with_event_time(stream.where(off <= 7_200_000_000), "ts", "4 hours").dropDuplicates()
+        sessions = actions.groupBy("user_id", F.session_window("event_time", "30 minutes").alias("w")).agg(
+            F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+            F.count(F.lit(1)).alias("action_count"), F.size(F.collect_set("item_id")).cast("long").alias("item_count"),
+            F.count_if(F.col("behavior") == "pv").alias("view_count"), F.count_if(F.col("behavior") == "buy").alias("purchase_count"))
+        return sessions.drop("w").writeStream.outputMode("append").format("parquet").option("path", f"{base}/sessions")
+
+    run_stored(source, build, f"{base}/checkpoint")
+    schema = ("user_id long, session_start timestamp, session_end timestamp, action_count long, item_count long, "
+              "view_count long, purchase_count long")
+    return spark.read.schema(schema).parquet(f"{base}/sessions").where(F.unix_seconds("session_start") < END_SECOND)
+
+
 # --- Expected results as DuckDB SQL: a stream's final result equals the batch result
 
 WORD_COUNT_STREAM_UPSERT_SQL = text.WORD_COUNT_SQL
@@ -622,3 +720,29 @@ HOT_ITEMS_STREAM_SQL = behavior.HOT_ITEMS_STREAM_SQL
 PAGE_VIEWS_HOURLY_STREAM_SQL = behavior.PAGE_VIEWS_HOURLY_STREAM_SQL
 LATE_READINGS_STREAM_SQL = sensors.LATE_READINGS_STREAM_SQL
 HOT_URLS_SQL = traffic.HOT_URLS_SQL
+
+LOGIN_TAKEOVERS_SQL = """
+WITH l AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time, recv_ts, event_type, ip NULLS FIRST) AS n
+  FROM (SELECT DISTINCT * FROM logins WHERE event_type IN ('fail', 'success'))
+), s AS (
+  SELECT *, coalesce(lag(n) OVER (PARTITION BY user_id ORDER BY n), 0) AS before FROM l WHERE event_type = 'success'
+)
+SELECT s.user_id, s.event_time AS success_time, s.ip, count(*) AS fail_count, min(f.event_time) AS first_fail_time
+FROM s JOIN l f ON f.user_id = s.user_id AND f.n > s.before AND f.n < s.n AND f.event_time >= s.event_time - 60
+GROUP BY s.user_id, s.n, s.event_time, s.ip HAVING count(*) >= 2
+"""
+
+SHOPPING_SESSIONS_SQL = """
+WITH a AS (
+  SELECT DISTINCT * FROM user_behavior WHERE abs(ts * 1000000 - epoch_us(recv_ts)) <= 7200000000
+), cut AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800, true) AS begins FROM a
+), numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS s FROM cut
+)
+SELECT user_id, to_timestamp(min(ts)) AS session_start, to_timestamp(max(ts)) AS session_end, count(*) AS action_count,
+       count(DISTINCT item_id) AS item_count, count(*) FILTER (behavior = 'pv') AS view_count,
+       count(*) FILTER (behavior = 'buy') AS purchase_count
+FROM numbered GROUP BY user_id, s
+"""

@@ -76,16 +76,6 @@ def test_reconcile_bounds(spark):
     assert out == [("x", "matched", 100, 110), ("y", "no_payment", None, 94), ("y", "no_receipt", 100, None)]
 
 
-def test_ttl_left_join_changelog(spark):
-    # made-up payments and receipts; arrival seconds drive the idle expiry
-    events = _ts(spark, [(1, "pay", "a", 10, 10), (2, "pay", "b", 10, 10), (3, "pay", "c", 10, 10)], ORDER_SCHEMA)
-    recs = _ts(spark, [("a", "card", 12, 15), ("b", "bank", 30, 30), ("c", "cash", 5, 5)],
-               "tx_id string, pay_channel string, event_time long, recv_ts timestamp")
-    out = sorted((r.tx_id, r.seq, r.op, r.receipt_time) for r in payments.ttl_left_join(events, recs).collect())
-    assert out == [("a", 0, "+I", None), ("a", 1, "-D", None), ("a", 2, "+I", 12),
-                   ("b", 0, "+I", None), ("c", 0, "+I", 5)]
-
-
 def test_no_drop_alerts(spark):
     # made-up readings of one sensor: rising, a drop, a rise that outlives the timer, end of input
     data = [(0, 10), (3, 12), (11, 12), (12, 5), (13, 6), (30, 7), (31, 8)]
@@ -120,17 +110,6 @@ def test_processing_time_windows_count_every_click(spark):
     assert out["tumbling"] == n and out["session"] == n and 2 * n <= out["sliding"] <= 3 * n
 
 
-def test_changelog_modes_end_in_totals(spark):
-    d = data_dir("sf0.01")
-    clk = ads.clicks(spark, d)
-    totals = {r.ad_id: r.n for r in clk.groupBy("ad_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for mode in ("retract", "upsert"):
-        log = ads.count_changelog(clk, mode=mode).where(F.col("op") != "-U")
-        last = {r.ad_id: r.c for r in log.groupBy("ad_id").agg(
-            F.max_by("click_count", F.struct("batch_time", "seq")).alias("c")).collect()}
-        assert last == totals
-
-
 def test_message_round_trip(spark):
     d = data_dir("odd")
     clk = ads.clicks(spark, d).select(*ads.CLICK_COLUMNS)
@@ -138,59 +117,10 @@ def test_message_round_trip(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, clk.collect()), key=str)
 
 
-def test_market_batches_add_up(spark):
-    d = data_dir("sf0.01")
-    per_batch = streams.market_per_batch_counts(spark, d)
-    assert per_batch.select("batch_id").distinct().count() >= 2
-    got = {r.behavior: r.n for r in per_batch.groupBy("behavior").agg(F.sum("event_count").alias("n")).collect()}
-    want = {r.behavior: r.n for r in streams.load(spark, d, "market_events").groupBy("behavior")
-            .agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert got == want
-
-
-def test_ttl_left_join_equals_brute_force(spark):
-    d = data_dir("sf0.01")
-    events = payments.order_events(spark, d)
-    recs = payments.receipts(spark, d)
-    ttl = 10_000_000
-    arrivals = []
-    for r in events.where("event_type = 'pay'").collect():
-        arrivals.append((r.recv_ts, 0, r.event_time, r.tx_id, r.order_id, None))
-    for r in recs.collect():
-        arrivals.append((r.recv_ts, 1, r.event_time, r.tx_id, None, r.pay_channel))
-    arrivals.sort(key=lambda a: (a[3], a[0], a[1], a[2]))
-    lefts, rights, seqs, expected = {}, {}, {}, []
-
-    def us(t):
-        return int(t.timestamp() * 1_000_000)
-    for recv, side, et, tx, order, channel in arrivals:
-        now = us(recv)
-        live_l = [x for x in lefts.get(tx, []) if x["touched"] >= now - ttl]
-        live_r = [x for x in rights.get(tx, []) if x["touched"] >= now - ttl]
-
-        def emit(op, left, right):
-            n = seqs.get(tx, 0)
-            seqs[tx] = n + 1
-            expected.append((tx, n, op, left["order"], left["et"], right["et"] if right else None,
-                             right["channel"] if right else None))
-        if side == 0:
-            me = {"order": order, "et": et, "touched": now, "padded": not live_r}
-            for r in live_r:
-                r["touched"] = now
-                emit("+I", me, r)
-            if not live_r:
-                emit("+I", me, None)
-            live_l.append(me)
-        else:
-            me = {"et": et, "channel": channel, "touched": now}
-            for left in live_l:
-                if left["padded"]:
-                    emit("-D", left, None)
-                    left["padded"] = False
-                emit("+I", left, me)
-                left["touched"] = now
-            live_r.append(me)
-        lefts[tx], rights[tx] = live_l, live_r
-    got = sorted((r.tx_id, r.seq, r.op, r.order_id, r.pay_time, r.receipt_time, r.pay_channel)
-                 for r in payments.ttl_left_join(events, recs).collect())
-    assert got == sorted(expected)
+def test_market_batches_add_up(spark, tmp_path):
+    events = streams.load(spark, data_dir("sf0.01"), "market_events")
+    for half in (0, 1):
+        events.where(F.col("user_id") % 2 == half).write.mode("append").parquet(f"{tmp_path}/market_events.parquet")
+    got = {r.behavior: r.n for r in streams.market_per_batch_counts(spark, str(tmp_path)).groupBy("behavior").agg(
+        F.sum("event_count").alias("n")).collect()}
+    assert got == {r.behavior: r.n for r in events.groupBy("behavior").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -85,11 +85,12 @@ def test_line_quality_of_dirty_and_empty_logs(spark):
     assert rows(ingest.line_quality(parse_sensor_log(log.limit(0)), "sensor_log")) == [("sensor_log", 0, 0, 0, 0, 0)]
 
 
-def test_late_click_is_judged_by_its_own_time(spark):
+def test_late_click_is_judged_by_its_own_time(spark, tmp_path):
     # The click at T + 1 arrives last, a day later, and takes the second place of its day.
     times = [(T, 0), (T + 2, 2), (T + 3, 3), (T + 86400, 4), (T + 86401, 5), (T + 1, 6)]
     clicks = spark.createDataFrame([(1, 9, None, "c", ts, NOON + timedelta(seconds=s)) for ts, s in times], CLICKS)
-    passed, warnings = streams.filter_click_stream(spark, clicks, job_dir(spark, "click_stream_test"), slices=3, limit=3)
+    clicks.write.parquet(f"{tmp_path}/ad_clicks.parquet")
+    passed, warnings = streams.filter_click_stream(spark, str(tmp_path), job_dir(spark, "click_stream_test"), limit=3)
     assert sorted(r.ts - T for r in passed.collect()) == [0, 1, 86400, 86401]
     assert [(r.total_clicks, r.dropped_clicks, r.warned_at - T) for r in warnings.collect()] == [(4, 2, 2)]
     assert rows(ads.click_warnings(clicks, 3)) == rows(warnings)

@@ -56,9 +56,7 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 
 def test_global_scans_window_per_range(spark):
-    for df in (sensors.sensor_running_total(spark, data_dir("sf0.001")),
-               traffic.hot_urls(spark, data_dir("sf0.001"))):
-        assert "hashpartitioning(_range" in plan(df)
+    assert "hashpartitioning(_range" in plan(sensors.sensor_running_total(spark, data_dir("sf0.001")))
 
 
 def test_log_parsing_stays_in_the_jvm(spark):

@@ -1,12 +1,14 @@
 """Stored tables read in place as streams: several batches, late rows, far-off clocks and empty tables (all rows are made up)."""
 
+import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import sensors, streams
-from eventlens.session import job_dir
+from eventlens.session import job_dir, use_rocksdb
+from eventlens.streaming.changelog import count_changes
 from eventlens.streaming.run import StoredStream, per_batch, run_stored
 from tests.compare import data_dir
 
@@ -21,8 +23,8 @@ def table_of_files(spark, path, schema: str, files: list[list[tuple]]) -> str:
 
 
 def request(at: int, url: str, arrival: int) -> tuple:
-    time = (NOON + timedelta(seconds=at)).strftime("%d/%m/%Y:%H:%M:%S")
-    return f"10.0.0.1 - - {time} +0000 GET {url} 200 5", NOON + timedelta(seconds=arrival)
+    stamp = (NOON + timedelta(seconds=at)).strftime("%d/%m/%Y:%H:%M:%S")
+    return f"10.0.0.1 - - {stamp} +0000 GET {url} 200 5", NOON + timedelta(seconds=arrival)
 
 
 def test_a_late_request_changes_a_ranking(spark, tmp_path):
@@ -95,3 +97,38 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for table in ("documents", "ad_clicks", "city_info", "market_events", "sensor_log", "access_log", "user_behavior", "order_events"):
         spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_changes_add_up_to_the_counts_after_restarts(spark, tmp_path):
+    table, out = tmp_path / "clicks", f"{tmp_path}/changes"
+    use_rocksdb(spark)
+    for rows in ([(1,), (1,), (2,)], [(2,), (3,), (None,)], [(1,)]):
+        table_of_files(spark, table, "ad_id long", [rows])
+        # Each run starts anew from the checkpoint and finds one more file.
+        streams.write_changes(lambda clicks: count_changes(clicks, "ad_id"), [StoredStream(spark, str(table))], out, f"{tmp_path}/checkpoint")
+    changes = spark.read.parquet(out)
+    assert sorted((r.change, r.op, r.n) for r in changes.where("ad_id = 1").collect()) == [(1, "+I", 2), (2, "+U", 3), (2, "-U", 2)]
+    sign = F.when(F.col("op") == "-U", -F.col("n")).otherwise(F.col("n"))
+    assert {r.ad_id: r.n for r in changes.groupBy("ad_id").agg(F.sum(sign).alias("n")).collect()} == {1: 3, 2: 2, 3: 1, None: 1}
+
+
+@pytest.mark.parametrize("idle_seconds", [600, 1])
+def test_join_pads_takes_back_and_forgets(spark, tmp_path, idle_seconds):
+    use_rocksdb(spark)
+    pays, receipts, out = tmp_path / "pays", tmp_path / "receipts", f"{tmp_path}/changes"
+    order, found = 2**60 + 1, []
+    for paid, received in ((["a", "b"], ["c"]), (["c"], ["a"])):
+        table_of_files(spark, pays, "order_id long, event_type string, tx_id string, event_time long, recv_ts timestamp",
+                       [[(order, "pay", tx, 5, NOON) for tx in paid]])
+        table_of_files(spark, receipts, "tx_id string, pay_channel string, event_time long, recv_ts timestamp",
+                       [[(tx, "card", 6, NOON) for tx in received]])
+        time.sleep(1.5)
+        streams.write_changes(lambda p, r: streams.join_receipts(p, r, idle_seconds),
+                              [StoredStream(spark, str(t)) for t in (pays, receipts)], out, f"{tmp_path}/checkpoint")
+        rows = spark.read.parquet(out).select("tx_id", "op", "order_id", "receipt_time").collect()
+        found.append({tuple(r) for r in rows})
+    padded = {("a", "+I", order, None), ("b", "+I", order, None)}
+    assert found[0] == padded
+    # With a second of memory, the partners of the first run are forgotten, and the late payment stays without one.
+    late = {("a", "-D", order, None), ("a", "+I", order, 6), ("c", "+I", order, 6)} if idle_seconds > 1 else {("c", "+I", order, None)}
+    assert found[1] == padded | late
