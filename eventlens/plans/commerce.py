@@ -187,7 +187,8 @@ def search_keyword_pii_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_report(actions(spark, data_dir))
 
 
-@F.udtf(returnType="session_id string, start_time timestamp, page_path array<bigint>, page_count bigint, paid_position int")
+@F.udtf(returnType="session_id string, start_time timestamp, page_path array<bigint>, page_count bigint, paid_position int",
+        useArrow=True)
 class PagePath:
     """The path of one session, whose actions come in order; a page that follows itself is written once."""
 
