@@ -4,7 +4,8 @@ Every pair of neighbouring words of a document is joined with the same pair in
 the notice templates. A match votes for the diagonal "document position minus
 template position". A complete diagonal is an exact copy of the notice;
 incomplete neighbouring diagonals (words inserted, changed or left out) are
-merged into one span, which counts only if enough of the template is covered.
+merged into one span, which counts only if it covers enough of the template
+and is not much longer.
 """
 
 from __future__ import annotations
@@ -43,6 +44,10 @@ NOTICES = (
     Notice("bsd-text", "redistribution and use in source and binary forms with or without modification are permitted "
            "provided that the following conditions are met", False),
     Notice("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", False),
+    Notice("isc-text", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+           "hereby granted", False),
+    Notice("gpl-notice", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+           "general public license as published by the free software foundation", False),
 )
 
 GRAM = 2
@@ -56,7 +61,8 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NAMES + NOTICES, i
     Returns ``id_col``, ``n_words`` and ``matches``, an array of (notice, label,
     exact, start, end, coverage) with word positions from 0 and exclusive ends,
     ordered by start. There is one row for each input row: a repeated row gives
-    a repeated result, a null or empty text has no words and no matches.
+    a repeated result, a null or empty text has no words and no matches, and an
+    empty table gives no rows. Other columns are left out, whatever their names.
     """
     grams_per_notice = [len(n.words.split()) - GRAM + 1 for n in notices]
     if min(grams_per_notice, default=1) < 1:
@@ -86,10 +92,13 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NAMES + NOTICES, i
     complete = F.size("voted") == F.col("kind.grams")
     votes = votes.where(F.col("notice").eqNullSafe(-1) | complete | ~F.col("kind.exact"))
 
-    # Incomplete diagonals of one notice form a span while they stay close in the text and in their offset.
+    # Incomplete diagonals of one notice form a span while they stay close in the text and in their offset. A single
+    # pair may be a chance repeat from elsewhere in the notice, as "the software" is, so its offset decides nothing.
     near = Window.partitionBy("id", "text_key", "notice", "whole").orderBy("start", "diagonal")
-    apart = ((F.col("start") > F.lag("end").over(near) + max_shift)
-             | (F.abs(F.col("diagonal") - F.lag("diagonal").over(near)) > max_shift))
+    before = near.rowsBetween(Window.unboundedPreceding, -1)
+    several = F.when(F.col("n") > 1, F.col("diagonal"))
+    jump = F.abs(several - F.last(several, ignorenulls=True).over(before)) > max_shift
+    apart = (F.col("start") > F.max("end").over(before) + max_shift) | F.coalesce(jump, F.lit(False))
     spans = (votes.withColumn("whole", F.when(F.coalesce(complete, F.lit(True)), F.col("diagonal")))
              .withColumn("first", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("first").over(near))
@@ -97,7 +106,8 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NAMES + NOTICES, i
              .agg(F.first("kind").alias("kind"), F.min("start").alias("start"), F.max("end").alias("end"),
                   F.size(F.array_distinct(F.flatten(F.collect_list("voted")))).alias("covered"), F.max("n").alias("n")))
     coverage = F.col("covered") / F.col("kind.grams")
-    found = F.when((F.col("notice") >= 0) & (coverage >= min_coverage),
+    short = F.col("end") - F.col("start") <= 1.5 * (F.col("kind.grams") + GRAM)
+    found = F.when((F.col("notice") >= 0) & (coverage >= min_coverage) & short,
                    F.struct("start", "end", "notice", F.col("kind.label").alias("label"),
                             F.col("kind.exact").alias("exact"), coverage.alias("coverage")))
     counted = F.col("notice") == -1

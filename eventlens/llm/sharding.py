@@ -71,14 +71,17 @@ def assign_shards(rows: DataFrame, key: str, shards: int = 16, points: int = 64,
     null key has a place of its own. Rows that are equal in all columns are
     counted before any shuffle and dealt out again at the end, and the rows of
     one key are ranked in parts of about ``cell_rows``, so neither a frequent
-    key nor a frequent row ends up in one task. An empty input gives no rows.
+    key nor a frequent row ends up in one task. Columns named ``shard`` or
+    ``slot`` are replaced. An empty input gives no rows.
     """
-    spark, columns = rows.sparkSession, rows.columns
+    spark, given = rows.sparkSession, [c for c in rows.columns if c not in ("shard", "slot")]
+    columns = [f"_value{i}" for i in range(len(given))]  # the table's names never meet those used here
+    key, rows = columns[given.index(key)], rows.select(*given).toDF(*columns)
     cell = F.pmod(F.xxhash64(key), F.lit(CELLS)).cast("int")
     counted = saved(rows.groupBy(*columns).agg(F.count("*").alias("_n")).withColumn("_cell", cell))
     by_cell = {r._cell: r.n for r in counted.groupBy("_cell").agg(F.sum("_n").alias("n")).collect()}  # CELLS at most
     if not by_cell:
-        return rows.select("*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+        return rows.toDF(*given).select("*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     moves = fill_ring(by_cell, ring_owners(spark, shards, points), shards)
     names = ("cell", "from", "to", "shard", "slot")
     plan = F.from_json(F.lit(json.dumps([dict(zip(names, m)) for m in moves])),
@@ -101,4 +104,5 @@ def assign_shards(rows: DataFrame, key: str, shards: int = 16, points: int = 64,
               .withColumn("_rank", F.col("_rank") + F.col("_copy")))
     placed = ranked.join(plan, (F.col("_cell") == F.col("_to_cell")) & (F.col("_rank") >= F.col("_from"))
                          & (F.col("_rank") < F.col("_to")))
-    return placed.select(*columns, "shard", (F.col("_slot") + F.col("_rank") - F.col("_from")).alias("slot"))
+    slot = F.col("_slot") + F.col("_rank") - F.col("_from")
+    return placed.select(*columns, "shard", slot).toDF(*given, "shard", "slot")

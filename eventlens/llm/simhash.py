@@ -204,9 +204,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Texts whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest id that links reach, the own one included
     (null ids do not count; null if there is no other). Texts without words
-    have fingerprint zero and are linked like any others. Repeated rows stay.
+    have fingerprint zero and are linked like any others. Repeated rows stay;
+    columns of the two new names are replaced. An empty table gives no rows.
     """
-    prints = saved(fingerprints(docs, text_col, size))
+    prints = saved(fingerprints(docs.drop("fingerprint", "component_id"), text_col, size))
     return with_components(prints, id_col, distance)
 
 
@@ -224,16 +225,16 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          distance: int = 3) -> DataFrame:
     """One row of each group of near-duplicate texts: that with the smallest id, then the smallest hash of its columns.
 
-    Null ids come last. Of rows equal in every column, one stays.
+    Null ids come last. Of rows equal in every column, one stays. An empty table gives no rows.
     """
     row = F.xxhash64(*docs.columns)
     prints = saved(fingerprints(docs.select(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
                                                      row.alias("row")).alias("place"), text_col), text_col, size))
     found = with_components(prints, "place", distance)
     kept = saved(found.groupBy("component_id").agg(F.count_if(F.col("place").eqNullSafe(F.col("component_id"))).alias("copies"))
-                 .select(F.col("component_id.row").alias("_row"), "copies"))
+                 .select(F.col("component_id.row").alias("_row"), F.col("copies").alias("_copies")))
     stay = docs.withColumn("_row", row).join(kept, "_row")
-    once = stay.where("copies = 1")
-    if not kept.where("copies > 1").isEmpty():
-        once = once.union(stay.where("copies > 1").dropDuplicates(["_row"]))
+    once = stay.where("_copies = 1")
+    if not kept.where("_copies > 1").isEmpty():
+        once = once.union(stay.where("_copies > 1").dropDuplicates(["_row"]))
     return once.select(*docs.columns)

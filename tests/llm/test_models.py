@@ -110,3 +110,36 @@ def test_left_out_elements_without_end_tags_end_with_their_place():
         assert main_text.main_text(page % article, main_text.PLAIN).endswith("The river\nIt is long and light"), page
     open_menu = "<nav><ul><li>Home<li>News<p>Today</ul></nav>"
     assert main_text.main_text(open_menu + article, main_text.PLAIN) == "The river\nIt is long and light"
+
+
+def test_articles_survive_common_page_shapes():
+    article = "<h1>The river</h1><p>It is long and light</p>"
+    text = "The river\nIt is long and light"
+    for page in (
+        "<body><svg class='i'/><article>%s</article>",
+        "<body><svg><path d='M0'><article>%s</article>",
+        "<body><svg-icon name=x></svg-icon><main>%s</main>",
+        "<form id=aspnetForm><div class=menu>Home</div><article>%s</article></form>",
+        "<form id=aspnetForm><div>%s</div></form>",
+        "<div class='site social'><article>%s</article><div class=social>Like</div></div>",
+        "<article>%s<div class=related><h1>More</h1></div></article>",
+        "<article data-share='search' class=post>%s</article>",
+    ):
+        assert main_text.main_text(page % article, main_text.PLAIN) == text, page
+    for part, expected in (
+        ('<h2 id="related-work">Related work</h2>', "Related work"), ('<h2 id="search">Search</h2>', "Search"),
+        ('<p>See <a title="A hidden gem" href="/m">the old mill</a></p>', "See the old mill"),
+        ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds</p>", "So a=2 holds"),
+        ("<p hidden>Not this</p><p>This</p>", "This"), ("<p style='color:red; display: none'>Not this</p><p>This</p>", "This"),
+    ):
+        assert main_text.main_text(f"<article>{article}{part}</article>", main_text.PLAIN) == f"{text}\n{expected}", part
+
+
+def test_scan_finds_articles_that_nothing_marks():
+    links = "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(9))
+    menu = f"<div class=x7><ul>{links}</ul></div>"
+    article = "<h1>Mill</h1><p>It is long and light and runs by the river</p><ul><li>old</li></ul>"
+    text = "Mill\nIt is long and light and runs by the river\nold"
+    assert main_text.main_text(f"<body>{menu}<div class=x8>{article}</div>{menu}", main_text.PLAIN) == text
+    card = f"<article class=card><ul>{links}</ul></article>"  # a marked element that is not the article
+    assert main_text.main_text(f"<body>{card}<article>{article}</article>{card}", main_text.PLAIN) == text

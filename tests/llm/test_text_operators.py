@@ -43,6 +43,25 @@ def test_altered_notice_is_one_span_and_half_a_notice_is_none(spark):
     assert license_scan.find_notices(docs.limit(0)).count() == 0
 
 
+def test_notices_as_their_licences_print_them(spark):
+    printed = {
+        "mit-text": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+                    'documentation files (the "Software"), to deal in the Software without restriction, including',
+        "bsd-text": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided "
+                    "that the following conditions are met:",
+        "apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file',
+        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy",
+        "isc-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                    "granted, provided that",
+        "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                      "Public License as published by the Free Software Foundation, either version 3",
+    }
+    docs = documents(spark, [f"the software {t} in the software" for t in printed.values()] + [f"{t} {t}" for t in printed.values()], False)
+    found = {r.doc_id: [m.label for m in r.matches if not m.exact] for r in license_scan.find_notices(docs).where("doc_id < 12").collect()
+             if r.doc_id < 11}
+    assert found == {i: [label] * (1 + i // 6) for i, label in enumerate([*printed, *printed]) if i < 11}
+
+
 @pytest.mark.parametrize("cell_rows", [1_000_000, 7])
 def test_shards_are_even_and_slots_gapless_with_hot_rows(spark, cell_rows):
     rows = spark.range(900).selectExpr("if(id < 300, 7, id) AS k", "if(id % 3 = 0, 'x', string(id)) AS v")
@@ -55,6 +74,18 @@ def test_shards_are_even_and_slots_gapless_with_hot_rows(spark, cell_rows):
     assert sharding.assign_shards(rows.limit(0), "k", 7).count() == 0
 
 
+def test_clashing_columns_are_kept_or_replaced(spark):
+    rows = documents(spark, ["the river", "the river", "light"]).withColumns(
+        {c: F.lit("old") for c in ("shard", "slot", "_n", "_cell", "copies", "root", "fingerprint", "component_id")})
+    placed = sharding.assign_shards(rows, "doc_id", 2)
+    assert placed.columns == [c for c in rows.columns if c not in ("shard", "slot")] + ["shard", "slot"]
+    assert {(r.shard, r._n) for r in placed.collect()} == {(0, "old"), (1, "old")}
+    assert {(r.doc_id, r.component_id, r.root) for r in simhash.near_duplicate_groups(rows).collect()} == {
+        (0, 0, "old"), (1, 0, "old"), (2, 2, "old"), (None, 0, "old")}
+    kept = simhash.drop_near_duplicates(rows)
+    assert kept.columns == rows.columns and {(r.doc_id, r.copies) for r in kept.collect()} == {(0, "old"), (2, "old")}
+
+
 def test_one_more_shard_moves_few_rows(spark):
     rows = spark.range(20_000)
     before = {r.id: r.shard for r in sharding.assign_shards(rows, "id", 10).collect()}
