@@ -12,7 +12,7 @@ import pytest
 from tests.compare import assert_same, data_dir, duck
 
 MODULES = ["ingest", "commerce", "ads", "behavior", "traffic", "security", "payments", "sensors",
-           "marketing", "text", "journeys", "streams"]
+           "marketing", "text", "journeys", "streams", "reports"]
 
 
 def _pairs():
