@@ -57,9 +57,9 @@ def test_notices_as_their_licences_print_them(spark):
                       "Public License as published by the Free Software Foundation, either version 3",
     }
     docs = documents(spark, [f"the software {t} in the software" for t in printed.values()] + [f"{t} {t}" for t in printed.values()], False)
-    found = {r.doc_id: [m.label for m in r.matches if not m.exact] for r in license_scan.find_notices(docs).where("doc_id < 12").collect()
-             if r.doc_id < 11}
-    assert found == {i: [label] * (1 + i // 6) for i, label in enumerate([*printed, *printed]) if i < 11}
+    found = {r.doc_id: [m.label for m in r.matches if not m.exact] for r in license_scan.find_notices(docs).collect()}
+    expected = {i: [label] * (1 + i // 6) for i, label in enumerate([*printed, *printed])}
+    assert found == expected | {None: []}  # the row without an id has no notice
 
 
 @pytest.mark.parametrize("cell_rows", [1_000_000, 7])
