@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import sensors, streams
 from eventlens.session import job_dir, use_rocksdb
+from eventlens.streaming import changelog
 from eventlens.streaming.changelog import count_changes
 from eventlens.streaming.run import StoredStream, per_batch, run_stored
 from tests.compare import data_dir
@@ -132,3 +133,22 @@ def test_join_pads_takes_back_and_forgets(spark, tmp_path, idle_seconds):
     # With a second of memory, the partners of the first run are forgotten, and the late payment stays without one.
     late = {("a", "-D", order, None), ("a", "+I", order, 6), ("c", "+I", order, 6)} if idle_seconds > 1 else {("c", "+I", order, None)}
     assert found[1] == padded | late
+
+
+def test_keys_that_share_a_state_are_joined_apart(spark, tmp_path, monkeypatch):
+    use_rocksdb(spark)
+    monkeypatch.setattr(changelog, "BUCKETS", 1)
+    at = lambda seconds: NOON + timedelta(seconds=seconds)
+    # Made-up payments and receipts: a is paid before its receipt, b after it, c has no receipt, d comes twice on both sides.
+    table_of_files(spark, tmp_path / "pays", "order_id long, event_type string, tx_id string, event_time long, recv_ts timestamp",
+                   [[(1, "pay", "a", 1, at(1)), (2, "pay", "b", 2, at(4)), (3, "pay", "c", 3, at(2)), (4, "pay", "d", 4, at(1)),
+                     (5, "pay", "d", 5, at(6))]])
+    table_of_files(spark, tmp_path / "receipts", "tx_id string, pay_channel string, event_time long, recv_ts timestamp",
+                   [[("a", "card", 11, at(3)), ("b", "card", 12, at(3)), ("d", "card", 13, at(5)), ("d", "card", 14, at(7))]])
+    streams.write_changes(streams.join_receipts, [StoredStream(spark, f"{tmp_path}/{t}") for t in ("pays", "receipts")],
+                          f"{tmp_path}/changes", f"{tmp_path}/checkpoint")
+    rows = [(r.tx_id, r.op, r.order_id, r.receipt_time) for r in spark.read.parquet(f"{tmp_path}/changes/batch=0").collect()]
+    assert [r for r in rows if r[0] == "d"] == [
+        ("d", "+I", 4, None), ("d", "-D", 4, None), ("d", "+I", 4, 13), ("d", "+I", 5, 13), ("d", "+I", 4, 14), ("d", "+I", 5, 14)]
+    assert [r for r in rows if r[0] != "d"] == [
+        ("a", "+I", 1, None), ("c", "+I", 3, None), ("a", "-D", 1, None), ("a", "+I", 1, 11), ("b", "+I", 2, 12)]
