@@ -4,7 +4,7 @@ keywords with personal data masked."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import flag_mobile_numbers, mask_emails
@@ -12,7 +12,7 @@ from eventlens.operators.aggregates import share_summary
 from eventlens.operators.joins import bounded_broadcast
 from eventlens.operators.ordered import keyed_scan, top_k, top_k_per_group
 from eventlens.plans.ingest import VISIT_ACTIONS_SQL
-from eventlens.session import job_dir, ship_package
+from eventlens.session import job_dir
 from eventlens.sources.logs import visit_actions
 from eventlens.sources.tables import load
 
@@ -187,33 +187,26 @@ def search_keyword_pii_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_report(actions(spark, data_dir))
 
 
-@F.udtf(returnType="session_id string, start_time timestamp, page_path array<bigint>, page_count bigint, paid_position int",
-        useArrow=True)
-class PagePath:
-    """The path of one session, whose actions come in order; a page that follows itself is written once."""
+def page_paths(acts: DataFrame) -> DataFrame:
+    """One row per session: its pages in order, a page that follows itself written once, and the place of the first payment."""
+    steps = acts.groupBy("session_id", "action_time", "page_id").agg(F.bool_or(F.col("action_type") == "pay").alias("pays"))
+    sessions = steps.groupBy("session_id").agg(F.sort_array(F.collect_list(F.struct("action_time", "page_id", "pays"))).alias("steps"))
 
-    def __init__(self):
-        self.session, self.start, self.path, self.paid = None, None, [], None
+    def turns(part: Column) -> Column:
+        """The steps of ``part``, the first ones of a session, that come to another page."""
+        return F.filter(part, lambda x, i: (i == 0) | ~F.get("steps", i - 1)["page_id"].eqNullSafe(x["page_id"]))
 
-    def eval(self, row):
-        if not self.path:
-            self.session, self.start = row["session_id"], row["action_time"]
-        if not self.path or self.path[-1] != row["page_id"]:
-            self.path.append(row["page_id"])
-        if self.paid is None and row["pays"]:
-            self.paid = len(self.path)
-
-    def terminate(self):
-        if self.path:
-            yield self.session, self.start, self.path, len(set(self.path)), self.paid
+    paid = F.array_position(F.transform("steps", lambda x: F.coalesce(x["pays"], F.lit(False))), True)
+    paths = sessions.select("session_id", F.get("steps", F.lit(0))["action_time"].alias("start_time"),
+                            F.transform(turns(F.col("steps")), lambda x: x["page_id"]).alias("page_path"),
+                            F.when(paid > 0, F.size(turns(F.slice("steps", 1, paid.cast("int"))))).alias("paid_position"))
+    return paths.select("session_id", "start_time", "page_path",
+                        F.size(F.array_distinct("page_path")).cast("long").alias("page_count"), "paid_position")
 
 
 def session_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of every session in order, and the place on that path of the first payment."""
-    ship_package(spark)
-    acts = actions(spark, data_dir).groupBy("session_id", "action_time", "page_id").agg(
-        F.bool_or(F.col("action_type") == "pay").alias("pays"))
-    return PagePath(acts.asTable().partitionBy("session_id").orderBy("action_time", "page_id"))
+    return page_paths(actions(spark, data_dir))
 
 
 # --- Expected results as DuckDB SQL ------------------------------------------
