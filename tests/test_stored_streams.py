@@ -1,5 +1,6 @@
 """Stored tables read in place as streams: several batches, late rows, far-off clocks and empty tables (all rows are made up)."""
 
+import os
 import time
 from datetime import datetime, timedelta, timezone
 
@@ -7,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import sensors, streams
-from eventlens.session import job_dir, use_rocksdb
-from eventlens.streaming import changelog
+from eventlens.session import job_dir, shared_dir, use_rocksdb
+from eventlens.streaming import changelog, state
 from eventlens.streaming.changelog import count_changes
 from eventlens.streaming.run import StoredStream, per_batch, run_stored
 from tests.compare import data_dir
@@ -152,3 +153,35 @@ def test_keys_that_share_a_state_are_joined_apart(spark, tmp_path, monkeypatch):
         ("d", "+I", 4, None), ("d", "-D", 4, None), ("d", "+I", 4, 13), ("d", "+I", 5, 13), ("d", "+I", 4, 14), ("d", "+I", 5, 14)]
     assert [r for r in rows if r[0] != "d"] == [
         ("a", "+I", 1, None), ("c", "+I", 3, None), ("a", "-D", 1, None), ("a", "+I", 1, 11), ("b", "+I", 2, 12)]
+
+
+def test_orders_and_users_that_share_a_state_are_decided_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "BUCKETS", 1)
+    start = int(NOON.timestamp())
+    # Made-up orders: 1 is paid in time, 2 too late, 3 never, and 4 was never created.
+    orders = [(1, "create", "", 0), (2, "create", "", 5), (3, "create", "", 9), (1, "pay", "a", 900), (1, "create", "", 20),
+              (2, "pay", "b", 906), (4, "pay", "d", 7)]
+    table_of_files(spark, tmp_path / "order_events.parquet", "order_id long, event_type string, tx_id string, event_time long, recv_ts timestamp",
+                   [[(order, kind, tx, start + t, NOON + timedelta(seconds=t)) for order, kind, tx, t in orders]])
+    found = {(r.order_id, r.status, r.create_time and r.create_time - start, r.pay_time and r.pay_time - start, r.tx_id)
+             for r in streams.order_pay_timeouts(spark, str(tmp_path)).collect()}
+    assert found == {(1, "paid", 0, 900, "a"), (2, "timeout", 5, None, None), (2, "orphan_pay", None, 906, "b"),
+                     (3, "timeout", 9, None, None), (4, "orphan_pay", None, 7, "d")}
+    # Made-up logins of two users at the same times; only the second one's failures are cancelled by a success.
+    logins = [(user, kind, t) for user, last in ((1, "fail"), (2, "success")) for kind, t in (("fail", 0), ("fail", 1), (last, 2))]
+    table_of_files(spark, tmp_path / "logins.parquet", "user_id long, ip string, event_type string, event_time long, recv_ts timestamp",
+                   [[(user, "10.0.0.1", kind, start + t, NOON + timedelta(seconds=t)) for user, kind, t in logins]])
+    assert [tuple(r) for r in streams.login_failure_bursts(spark, str(tmp_path)).collect()] == [(1, start, start + 2, 3)]
+
+
+def test_a_view_is_kept_once_for_all_its_windows(spark, tmp_path):
+    start = int(NOON.timestamp())
+    views = [(1, "pv", start + t, NOON + timedelta(seconds=t)) for t in (0, 10, 20, 400)]
+    table_of_files(spark, tmp_path / "user_behavior.parquet", "item_id long, behavior string, ts long, recv_ts timestamp", [views])
+    panes = f"{shared_dir(spark)}/eventlens/panes"
+    before = set(os.listdir(panes)) if os.path.isdir(panes) else set()
+    counts = sorted(r.view_count for r in streams.hot_items_sliding(spark, str(tmp_path)).collect())
+    assert counts == [1, 3] + [4] * 11
+    query, = set(os.listdir(panes)) - before
+    kept = spark.read.parquet(f"{panes}/{query}/counts/batch=0", f"{panes}/{query}/counts/batch=1").where("item_id = 1")
+    assert {(r.pane - start, r.n) for r in kept.collect()} <= {(0, 3), (300, 1), (0, 2), (0, 1)}
