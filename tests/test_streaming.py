@@ -217,3 +217,28 @@ def test_text_readers_handle_bad_lines(spark):
         fh.write('{"name": "ann", "age": 30}\n{"name": "bo"}\n')
     people = tables.read_json(spark, f"{base}/json")
     assert sorted((r.name, r.age) for r in people.collect()) == [("ann", 30), ("bo", None)]
+
+
+def test_windows_are_ranked_from_running_sums_of_whole_items(spark, monkeypatch):
+    from eventlens.streaming import windows
+    # So few remembered windows that they share places.
+    monkeypatch.setattr(windows, "FLOORS", 4)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        # Made-up counts: many ties, gaps, times before 1970 and an item without an id.
+        counts = {(item or None, (item * 7 + i * i) % 40 * 300 - 3000): 1 + (item + i) % 3 for item in range(12) for i in range(9)}
+        panes = spark.createDataFrame([(item, pane, n) for (item, pane), n in counts.items()], "item_id long, pane long, n long")
+        for length, step in ((3600, 300), (1200, 600), (300, 300)):
+            expected = {}
+            for end in range(-3000 // step * step, 15000, step):
+                sums = {}
+                for (item, pane), n in counts.items():
+                    if end - length <= pane < end and 0 < end <= 9000:
+                        sums[item] = sums.get(item, 0) + n
+                best = sorted(sums.items(), key=lambda s: (-s[1], s[0] or 0))[:3]
+                expected |= {(end, item): n for item, n in best}
+            whole = panes.coalesce(1).sortWithinPartitions("item_id", "pane")
+            got = windows.best_of_windows(whole, "item_id", 300, length, step, 3, 9000, 0).collect()
+            assert len(got) == len(expected) and {(r.end, r.item_id): r.view_count for r in got} == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
