@@ -185,3 +185,12 @@ def test_a_view_is_kept_once_for_all_its_windows(spark, tmp_path):
     query, = set(os.listdir(panes)) - before
     kept = spark.read.parquet(f"{panes}/{query}/counts/batch=0", f"{panes}/{query}/counts/batch=1").where("item_id = 1")
     assert {(r.pane - start, r.n) for r in kept.collect()} <= {(0, 3), (300, 1), (0, 2), (0, 1)}
+
+
+def test_watermark_waits_for_views_that_arrive_together(spark):
+    start = int(NOON.timestamp())
+    # Made-up views: the second pair arrives at one time, 50 seconds apart by their own clocks.
+    views = spark.createDataFrame([(start - 60, NOON - timedelta(minutes=2)), (start, NOON), (start - 50, NOON)], "ts long, recv_ts timestamp")
+    assert streams.longest_delay(views, "ts") == 51
+    assert streams.longest_delay(views.union(spark.createDataFrame([(start - 90, None)], views.schema)), "ts") == 91
+    assert streams.longest_delay(views.limit(0), "ts") == 1
