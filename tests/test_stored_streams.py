@@ -194,3 +194,20 @@ def test_watermark_waits_for_views_that_arrive_together(spark):
     assert streams.longest_delay(views, "ts") == 51
     assert streams.longest_delay(views.union(spark.createDataFrame([(start - 90, None)], views.schema)), "ts") == 91
     assert streams.longest_delay(views.limit(0), "ts") == 1
+
+
+def test_only_actions_of_open_sessions_are_kept(spark, tmp_path):
+    start = int(NOON.timestamp())
+    # Made-up actions: user 1 is done long before the end, user 2 is active until then.
+    actions = [(user, 7, 1, "pv", start + t, NOON + timedelta(seconds=t))
+               for user, t in ((1, 0), (1, 1800), (1, 3601), (2, 0), (2, 40_000), (2, 41_800), (3, 43_000))]
+    table_of_files(spark, tmp_path / "user_behavior.parquet",
+                   "user_id long, item_id long, category_id int, behavior string, ts long, recv_ts timestamp", [actions])
+    runs = f"{shared_dir(spark)}/eventlens/shopping_sessions"
+    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    found = sorted((r.user_id, int(r.session_start.timestamp()) - start, r.action_count)
+                   for r in streams.shopping_sessions(spark, str(tmp_path)).collect())
+    assert found == [(1, 0, 2), (1, 3601, 1), (2, 0, 1), (2, 40_000, 2), (3, 43_000, 1)]
+    run, = set(os.listdir(runs)) - before
+    assert {(r.user_id, r.ts - start) for r in spark.read.parquet(f"{runs}/{run}/open/batch=0").collect()} == {
+        (2, 40_000), (2, 41_800), (3, 43_000)}
