@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import mask_emails
 from eventlens.functions.time import utc_date
 from eventlens.operators.joins import bounded_broadcast
+from eventlens.operators.layout import spread
 from eventlens.operators.ordered import keyed_scan
 from eventlens.plans.ingest import ACCESS_REQUESTS_SQL, VISIT_ACTIONS_SQL
 from eventlens.session import job_dir
@@ -101,9 +102,10 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
 
     A user's funnel needs only three times: the first view, the first choice
     from then on, and the last purchase. They come from aggregations, so no
-    user's rows are sorted or held together.
+    user's rows are sorted or held together, in tasks of a bounded number of rows.
     """
     keys = ["user_id", "category_id"]
+    events = spread(events.select(*keys, "behavior", "ts"), *keys)
     is_view, is_buy = F.col("behavior") == "pv", F.col("behavior") == "buy"
     viewers = (events.where(F.col("behavior").isin("pv", "buy")).groupBy(*keys)
                .agg(F.min(F.when(is_view, F.col("ts"))).alias("viewed"), F.max(F.when(is_buy, F.col("ts"))).alias("last_buy"))

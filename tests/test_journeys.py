@@ -2,6 +2,9 @@
 
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
+from eventlens.operators.layout import spread
 from eventlens.plans import ads, ingest, journeys, streams
 from eventlens.session import job_dir
 from eventlens.sources.logs import parse_sensor_log, visit_actions
@@ -94,3 +97,12 @@ def test_late_click_is_judged_by_its_own_time(spark, tmp_path):
     assert sorted(r.ts - T for r in passed.collect()) == [0, 1, 86400, 86401]
     assert [(r.total_clicks, r.dropped_clicks, r.warned_at - T) for r in warnings.collect()] == [(4, 2, 2)]
     assert rows(ads.click_warnings(clicks, 3)) == rows(warnings)
+
+
+def test_tasks_keep_their_size_as_a_table_grows(spark):
+    keyed = spark.range(400).selectExpr("id % 100 AS k")
+    for times in (1, 4):
+        table = keyed.crossJoin(spark.range(times).select())
+        places = spread(table, "k", rows=20).select("k", F.spark_partition_id().alias("task"))
+        assert places.distinct().count() == 100
+        assert places.agg(F.max("task")).first()[0] >= 15 * times
