@@ -55,8 +55,7 @@ PROFILE_COUNTS = ["view_count", "purchase_count", "ad_click_count", "login_count
 def _activity(rows: DataFrame, last_seen: Column, **counts: Column) -> DataFrame:
     """One log's share of the profiles: its counts, zero for those of other logs."""
     return rows.select("user_id", *[counts.get(c, F.lit(0)).cast("bigint").alias(c) for c in PROFILE_COUNTS],
-                       counts.get("favourite", F.lit(None)).cast("struct<views:bigint,minus_category:int>")
-                       .alias("favourite"), last_seen.cast("bigint").alias("last_seen"))
+                       counts.get("favourite", F.lit(None)).cast("bigint").alias("favourite"), last_seen.cast("bigint").alias("last_seen"))
 
 
 def activity_profiles(events: DataFrame, clicks: DataFrame, logins: DataFrame, marketing: DataFrame,
@@ -65,13 +64,15 @@ def activity_profiles(events: DataFrame, clicks: DataFrame, logins: DataFrame, m
 
     Behaviour is first counted per user and category, and visits per user and
     session; all logs then meet in one aggregation, which Spark starts before
-    the shuffle, so a very active user sends few rows.
+    the shuffle, so a very active user sends few rows. A favourite is one
+    number, views before category, since values of fixed size need no sort.
     """
     one = F.lit(1)
+    events = spread(events.select("user_id", "category_id", "behavior", "ts"), "user_id", "category_id")
     per_category = events.groupBy("user_id", "category_id").agg(
         F.count_if(F.col("behavior") == "pv").alias("views"), F.count_if(F.col("behavior") == "buy").alias("buys"),
         F.max("ts").alias("last"))
-    favourite = F.when(F.col("views") > 0, F.struct("views", (-F.col("category_id")).alias("minus_category")))
+    favourite = F.when(F.col("views") > 0, F.col("views") * (1 << 32) - F.col("category_id"))
     sessions = visits.groupBy("user_id", "session_id").agg(F.max(F.unix_seconds("action_time")).alias("last"))
     logs = [
         _activity(per_category, F.col("last"), view_count=F.col("views"), purchase_count=F.col("buys"),
@@ -83,10 +84,12 @@ def activity_profiles(events: DataFrame, clicks: DataFrame, logins: DataFrame, m
         _activity(sessions, F.col("last"), visit_count=one),
         _activity(requests.where(F.col("user_id").isNotNull()), F.unix_seconds("ts"), request_count=one),
     ]
+    # The category is an int: what a multiple of 2**32 lacks or exceeds by at most 2**31.
+    category = (1 << 31) - 1 - F.pmod(F.col("favourite") + ((1 << 31) - 1), F.lit(1 << 32))
     return (reduce(DataFrame.unionByName, logs).groupBy("user_id")
             .agg(*[F.sum(c).alias(c) for c in PROFILE_COUNTS], F.max("favourite").alias("favourite"),
                  F.max("last_seen").alias("last_seen"))
-            .select("user_id", *PROFILE_COUNTS, (-F.col("favourite.minus_category")).alias("favourite_category"),
+            .select("user_id", *PROFILE_COUNTS, category.cast("int").alias("favourite_category"),
                     "last_seen"))
 
 

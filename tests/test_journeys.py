@@ -106,3 +106,17 @@ def test_tasks_keep_their_size_as_a_table_grows(spark):
         places = spread(table, "k", rows=20).select("k", F.spark_partition_id().alias("task"))
         assert places.distinct().count() == 100
         assert places.agg(F.max("task")).first()[0] >= 15 * times
+
+
+def test_favourites_are_found_without_a_sort(spark, capsys):
+    # Made-up views: user 1 has a tie, user 2 a category at either end of the int range, user 3 none.
+    views = [(1, 5), (1, 5), (1, 4), (1, 4), (1, 3), (2, -2**31), (2, 2**31 - 1), (4, 2**31 - 1)]
+    events = spark.createDataFrame([(u, c, "pv", 10) for u, c in views] + [(3, 1, "buy", 10)],
+                                   "user_id long, category_id int, behavior string, ts long")
+    others = [spark.createDataFrame([], s) for s in (
+        "user_id long, ts long", "user_id long, event_time long, event_type string", "user_id long, ts long",
+        "user_id long, session_id string, action_time timestamp", "user_id long, ts timestamp")]
+    profiles = journeys.activity_profiles(events, *others)
+    assert {r.user_id: r.favourite_category for r in profiles.collect()} == {1: 4, 2: -2**31, 3: None, 4: 2**31 - 1}
+    profiles.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
