@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import sensors, streams
 from eventlens.session import job_dir, shared_dir, use_rocksdb
-from eventlens.streaming import changelog, state
+from eventlens.streaming import changelog, run, state
 from eventlens.streaming.changelog import count_changes
 from eventlens.streaming.run import StoredStream, per_batch, run_stored
 from tests.compare import data_dir
@@ -174,6 +174,28 @@ def test_orders_and_users_that_share_a_state_are_decided_apart(spark, tmp_path,
     assert [tuple(r) for r in streams.login_failure_bursts(spark, str(tmp_path)).collect()] == [(1, start, start + 2, 3)]
 
 
+def test_keyed_state_has_few_tasks_however_many_shuffle_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run, "STATE_TASKS", 1)
+    start = int(NOON.timestamp())
+    # Made-up logins: each of the users fails twice.
+    table_of_files(spark, tmp_path / "logins.parquet", "user_id long, ip string, event_type string, event_time long, recv_ts timestamp",
+                   [[(user, "10.0.0.1", "fail", start + t, NOON + timedelta(seconds=t)) for user in range(20) for t in (0, 1)]])
+    jobs = f"{shared_dir(spark)}/eventlens/login_failure_bursts"
+    known = set(os.listdir(jobs)) if os.path.isdir(jobs) else set()
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20")
+    try:
+        found = streams.login_failure_bursts(spark, str(tmp_path)).collect()
+        assert spark.conf.get(name) == "20"
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(tuple(r) for r in found) == [(user, start, start + 1, 2) for user in range(20)]
+    job, = set(os.listdir(jobs)) - known
+    stores = [d for d in os.listdir(f"{jobs}/{job}/checkpoint/state/0") if d.isdigit()]
+    assert len(stores) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_a_view_is_kept_once_for_all_its_windows(spark, tmp_path):
     start = int(NOON.timestamp())
     views = [(1, "pv", start + t, NOON + timedelta(seconds=t)) for t in (0, 10, 20, 400)]
