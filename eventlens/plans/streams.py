hot_urls: leave out rare URLs before windows are sorted

Symptom: hot_urls spilled to disk while it ranked the URLs of its sliding windows; a task held up to 403 MB on 6.5 million requests.
Evidence: Every URL of every window was sorted to keep five of them, and the spill came from this stage alone. The first open window of each request was also worked out three times, with a shuffle each.
Fix: A window keeps only URLs with at least as many requests as the fifth URL of a five-minute pane inside it. Requests are stored once with their first open window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 996 -> 808 s, shuffle 1.04 -> 0.78 GB, spill 1.20 -> 0.00 GB, read 0.63 -> 0.50 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 1026 -> 168 MB; at 6 GB of input CPU 3786 -> 1582 s, shuffle 4.84 -> 3.61 GB, spill 11.08 -> 0.00 GB, read 3.77 -> 3.25 GB, longest task 171 -> 23 s, peak JVM execution memory of a task 1410 -> 570 MB; with hot keys, at 1 GB of input CPU 964 -> 623 s, shuffle 1.04 -> 0.78 GB, spill 1.20 -> 0.00 GB, read 0.63 -> 0.50 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 1026 -> 168 MB.

@@ -238,7 +238,9 @@ def rank_url_stream(spark: SparkSession, source: StoredStream, base: str, size:
         def opened(time: int | None) -> Column:
             return traffic.first_open_window(F.lit(time).cast("long"), size, slide, delay, allowed)
 
-        requests = held.union(fresh)
+        # Stored, since three steps read them and their first windows take a sort to find.
+        held.union(fresh).write.mode("overwrite").parquet(f"{base}/requests/batch={batch}")
+        requests = spark.read.schema(columns).parquet(f"{base}/requests/batch={batch}")
         still_open = F.coalesce(F.col("t") >= opened(newest(before, at)), F.lit(True))
         requests.where(still_open).write.mode("overwrite").parquet(f"{base}/open/batch={batch}")
         best = traffic.rank_urls(requests, size, slide, F.greatest("first", opened(began)))

@@ -44,10 +44,32 @@ def first_open_window(seen: Column, size: int, slide: int, delay: int, allowed:
     return (F.floor((seen - size - delay - allowed) / slide) + 1).cast("long") * slide
 
 
+def able_to_rank(counts: DataFrame, gets: DataFrame, size: int, first: Column, k: int) -> DataFrame:
+    """Window counts of URLs, without most of those that lie below the ``k`` highest of their window.
+
+    Every window holds a whole pane of half its size. The ``k``-th URL of that
+    pane has at least its requests there in the window, so no URL with fewer
+    can rank.
+    """
+    half = (size + 1) // 2
+    pane = F.floor(F.col("t") / half) * half
+    # A late request counts here only if all windows around its pane take it.
+    in_all = F.coalesce(first <= pane + half - size, F.lit(True))
+    in_panes = gets.where(in_all).groupBy("url", pane.alias("pane")).agg(F.count(F.lit(1)).alias("least"))
+    least = top_k_per_group(in_panes, ["pane"], [F.col("least").desc()], k).where(F.col("rank") == k).select("pane", "least")
+    held = F.ceil(F.unix_seconds("window_start") / half) * half
+    # At most one row per pane of the log is broadcast.
+    return counts.join(F.broadcast(least), held == F.col("pane"), "left").where(
+        F.coalesce(F.col("hit_count") >= F.col("least"), F.lit(True))).select(counts.columns)
+
+
 def rank_urls(gets: DataFrame, size: int, slide: int, first: Column, k: int = 5) -> DataFrame:
-    """The ``k`` most requested URLs of every sliding window; a request counts from the window start ``first`` on."""
+    """The ``k`` most requested URLs of every sliding window; a request counts from the window start ``first`` on.
+
+    Rarely requested URLs make up most of the counts, and are left out before the sort.
+    """
     counts = sliding_window_sums(gets, ["url"], "t", size, slide, {"hit_count": F.lit(1).cast("long")}, first_start=first)
-    best = top_k_per_group(counts, ["window_end"], [F.col("hit_count").desc(), F.col("url")], k)
+    best = top_k_per_group(able_to_rank(counts, gets, size, first, k), ["window_end"], [F.col("hit_count").desc(), F.col("url")], k)
     return best.select("window_end", "url", "hit_count", "rank")
 
 

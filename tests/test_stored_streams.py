@@ -1,13 +1,15 @@
 """Stored tables read in place as streams: several batches, late rows, far-off clocks and empty tables (all rows are made up)."""
 
 import os
+import random
 import time
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import sensors, streams
+from eventlens.plans import sensors, streams, traffic
 from eventlens.session import job_dir, shared_dir, use_rocksdb
 from eventlens.streaming import changelog, run, state
 from eventlens.streaming.changelog import count_changes
@@ -49,6 +51,33 @@ def test_a_late_request_changes_a_ranking(spark, tmp_path):
     assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
 
 
+def test_rare_urls_are_left_out_before_windows_are_sorted(spark):
+    rng = random.Random(3)
+    # Five popular pages and many rare ones; late requests count from a later window on.
+    urls = ["/a", "/b", "/c", "/d", "/e"] * 60 + [f"/item/{i}" for i in range(150)]
+    data = []
+    for url in urls * 2:
+        t = rng.randrange(0, 120)
+        data.append((url, t, rng.choice([None, None, None, t - t % 5 - 40, t - t % 5 - 10])))
+    data += [("/x", 500, None), ("/y", 503, None), ("/y", 503, None)]  # a quiet time with fewer than five urls
+    gets = spark.createDataFrame(data, "url string, t long, first long")
+    expected = Counter()
+    for url, t, first in data:
+        for start in range(t // 5 * 5 - 55, t // 5 * 5 + 1, 5):
+            if first is None or start >= first:
+                expected[start, url] += 1
+    best = []
+    for start in {s for s, _ in expected}:
+        ranked = sorted((-n, url) for (s, url), n in expected.items() if s == start)[:5]
+        best += [(start + 60, url, -n, rank) for rank, (n, url) in enumerate(ranked, 1)]
+    found = traffic.rank_urls(gets, 60, 5, F.col("first")).select(F.unix_seconds("window_end"), "url", "hit_count", "rank")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, best))
+
+    counts = spark.createDataFrame([(datetime.fromtimestamp(s, timezone.utc), url, n) for (s, url), n in expected.items()],
+                                   "window_start timestamp, url string, hit_count long")
+    assert traffic.able_to_rank(counts, gets, 60, F.col("first"), 5).count() < counts.count() / 3
+
+
 def test_batches_follow_the_files_and_leave_the_table_alone(spark, tmp_path):
     path = table_of_files(spark, tmp_path / "t", "n long", [[(1,)], [(2,), (3,)], [(4,)]])
     sizes = []
