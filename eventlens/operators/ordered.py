search_outcomes: log lines are shuffled once

Symptom: search_outcomes wrote 2585 MB of shuffle data for 9.4 million log lines, whose table takes 88 MB.
Evidence: Lines were shuffled twice to drop repeats, again by session to put them in order, and once more to sum up every session, although few sessions are split over several tasks.
Fix: The ordered scan drops repeated lines itself, since they are neighbours there. For rows that all have a time, it sums up only keys that a bound between two ranges can split, and deals rows over as many tasks as there are ranges.
Effect: at 1 GB of input CPU 835 -> 658 s, shuffle 2.73 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.50 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 304 -> 104 MB; at 6 GB of input CPU 3790 -> 2436 s, shuffle 17.49 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 3.02 GB, longest task 41 -> 48 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 888 -> 677 s, shuffle 2.73 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.50 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 304 -> 104 MB.

@@ -12,10 +12,14 @@ it is safe at any data size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.layout import partition_by
+
 OrderSpec = Sequence[str | Column]
 
 
@@ -150,36 +154,59 @@ class KeyedRanges:
     a range. Window functions then run per key and range, and a summary
     table with one row per key and range carries counts, sums, maxima and
     neighbouring rows across range boundaries.
+
+    ``filled`` tells that no row lacks ``by``. Then only keys whose hash
+    equals that of a bound can have several ranges, so the summary leaves out
+    nearly all keys.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], by: str,
-                 ranges: int | None = None, unit: str = "seconds"):
-        self.keys, self.order = list(keys), list(order)
+                 ranges: int | None = None, unit: str = "seconds", filled: bool = False):
+        self.keys, self.order, self.filled = list(keys), list(order), filled
         # Epoch seconds stay below 2**31 and epoch microseconds below 2**51 until
         # 2038 and 2041, so the scaled order value lies in [0, 1) and a double
         # still resolves about half a second of it next to a 20-bit hash.
         scale = float(1 << (31 if unit == "seconds" else 51))
-        spot = (F.pmod(F.xxhash64(*self.keys), F.lit(1 << 20)).cast("double")
-                + F.col(by).cast("double") / scale)
+        key_hash, part = F.pmod(F.xxhash64(*self.keys), F.lit(1 << 20)), F.col(by).cast("double") / scale
+        if filled:
+            # Times beyond those years stay at the ends of their key's ranges.
+            part = F.least(F.greatest(part, F.lit(0.0)), F.lit(1 - 2.0 ** -31))
+        spot = key_hash.cast("double") + part
         probe = df.select(spot.alias("_spot")).where(F.col("_spot").isNotNull())
         bounds = quantile_bounds(probe, "_spot", ranges, rel_error=0.005)
         self.df = df.withColumn("_range", range_bucket(spot, bounds) if bounds else F.lit(0))
+        self._cut = F.lit(True)
+        if filled:
+            self._cut = key_hash.isin(sorted({int(b) for b in bounds}))
+            # As many tasks as ranges, each with about as many rows to sort as a range has.
+            self.df = partition_by(self.df, len(bounds) + 1, [*self.keys, "_range"])
         self._local = Window.partitionBy(*self.keys, "_range").orderBy(*_cols(self.order))
         self._across = Window.partitionBy(*self.keys).orderBy("_range")
 
     def scan(self, df: DataFrame | None = None, seq: str | None = None, sums: dict[str, str] | None = None,
              maxima: dict[str, Column] | None = None, lag: Sequence[str] = (), lead: Sequence[str] = (),
-             lag_prefix: str = "prev_", lead_prefix: str = "next_") -> DataFrame:
+             lag_prefix: str = "prev_", lead_prefix: str = "next_", repeats: bool = True) -> DataFrame:
         """Add, per key in order: ``seq`` (1, 2, ...), running ``sums``, running ``maxima``
         (of any orderable expression), and the previous (``lag``) or next (``lead``) row's values.
 
         ``df`` defaults to the ranged input; a later scan may pass an earlier
-        scan's output, which still carries the ``_range`` column.
+        scan's output, which still carries the ``_range`` column. Without
+        ``repeats``, rows of a key that are equal in ``order`` count once; they
+        are neighbours in the scan, so this takes no exchange of its own.
         """
-        base = self.df if df is None else df
+        def once(rows: DataFrame) -> DataFrame:
+            if repeats:
+                return rows
+            same = reduce(and_, [F.lag(c).over(self._local).eqNullSafe(F.col(c)) for c in self.order])
+            return rows.withColumn("_same", same).where("NOT _same").drop("_same")
+
+        rows = self.df if df is None else df
+        if self.filled:
+            rows = rows.where(reduce(and_, [F.col(k).isNotNull() for k in self.keys]))
+        base = once(rows.where(self._cut))
         sums, maxima = sums or {}, maxima or {}
         frame = self._local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = base.withColumn("_lrn", F.row_number().over(self._local))
+        local = once(rows).withColumn("_lrn", F.row_number().over(self._local))
         for name, col in sums.items():
             local = local.withColumn(f"_ls_{name}", F.sum(col).over(frame))
         for name, expr in maxima.items():
@@ -206,12 +233,12 @@ class KeyedRanges:
             carry.append(F.lag("_last").over(self._across).alias("_prev_last"))
         if lead:
             carry.append(F.lead("_first").over(self._across).alias("_next_first"))
-        # One row per key and range: small next to the rows it annotates.
-        out = local.join(summary.select(*carry), [*self.keys, "_range"])
+        # One row per key and range: small next to the rows it annotates. Keys without one have a single range.
+        out = local.join(summary.select(*carry), [*self.keys, "_range"], "left" if self.filled else "inner")
         if seq:
-            out = out.withColumn(seq, (F.col("_lrn") + F.col("_rows_before")).cast("long"))
+            out = out.withColumn(seq, (F.col("_lrn") + F.coalesce("_rows_before", F.lit(0))).cast("long"))
         for name in sums:
-            out = out.withColumn(name, F.col(f"_ls_{name}") + F.col(f"_off_{name}"))
+            out = out.withColumn(name, F.col(f"_ls_{name}") + F.coalesce(f"_off_{name}", F.lit(0)))
         for name in maxima:
             out = out.withColumn(name, F.greatest(f"_lm_{name}", f"_offm_{name}"))
         for c in lag:
@@ -232,9 +259,9 @@ class KeyedRanges:
 
 
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], by: str,
-               ranges: int | None = None, unit: str = "seconds", **kwargs) -> DataFrame:
+               ranges: int | None = None, unit: str = "seconds", filled: bool = False, **kwargs) -> DataFrame:
     """One ``KeyedRanges.scan`` with the range column dropped afterwards."""
-    kr = KeyedRanges(df, keys, order, by, ranges, unit)
+    kr = KeyedRanges(df, keys, order, by, ranges, unit, filled)
     return kr.done(kr.scan(**kwargs))
 
 

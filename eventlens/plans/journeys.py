@@ -178,12 +178,14 @@ def searches_with_outcome(lines: DataFrame) -> DataFrame:
 
     A running count of searches numbers each session's stretches; every
     stretch begins with its search. Long sessions are split over tasks.
+    Repeated lines meet in this scan and count once.
     """
-    acts = (parse_visit_log(lines.select("line").distinct()).where("valid")
+    acts = (parse_visit_log(lines.select("line")).where("valid")
             .select("session_id", F.unix_seconds("action_time").alias("t"), "page_id", "line", "action_type",
                     search_keyword(F.col("search_keyword")).alias("keyword"))
             .withColumn("is_search", F.when(F.col("action_type") == "search", 1).otherwise(0)))
-    numbered = keyed_scan(acts, ["session_id"], ["t", "page_id", "line"], "t", sums={"search_no": "is_search"})
+    numbered = keyed_scan(acts, ["session_id"], ["t", "page_id", "line"], "t", filled=True, sums={"search_no": "is_search"},
+                          repeats=False)
     kind = F.col("action_type")
     searches = numbered.where(F.col("search_no") > 0).groupBy("session_id", "search_no").agg(
         F.max("keyword").alias("keyword"), F.bool_or(kind == "click").alias("clicked"),

@@ -71,6 +71,16 @@ def test_search_leads_to_the_actions_before_the_next_search(spark):
     assert rows(journeys.searches_with_outcome(lines)) == [("hat", 1, 0, 0, 0, 1), ("red shoes", 2, 1, 1, 1, 0)]
 
 
+def test_repeated_searches_take_no_exchange_of_their_own(spark):
+    lines = visits(spark, [("a", 1, 1, "search", "hat"), ("a", 1, 1, "search", "hat"), ("a", 1, 1, "search", "cap"), ("a", 2, 2, "click", "5"),
+                           ("a", 2, 2, "click", "5"), ("b", 1, 1, "search", "hat"), ("b", 1, 1, "search", "hat")])
+    found = journeys.searches_with_outcome(lines)
+    # Searches of the same second and page follow in the order of their lines.
+    assert rows(found) == [("cap", 1, 0, 0, 0, 1), ("hat", 2, 1, 0, 0, 1)]
+    plan = found._jdf.queryExecution().toString()
+    assert "hashpartitioning(session_id" in plan and "hashpartitioning(line" not in plan
+
+
 def test_landing_pages_and_baskets(spark):
     acts = visit_actions(visits(spark, [
         ("a", 9, 1, "click", "5"), ("a", 4, 1, "click", "5"), ("a", 2, 11, "pays", "1"), ("b", 4, 30, "click", "5"),

@@ -251,6 +251,29 @@ def test_keyed_ranges_split_a_hot_key_and_carry_across_ranges(spark):
     assert keyed_scan(df, ["k"], ["t", "id"], "t", ranges=12, seq="seq").count() == len(data)
 
 
+def test_keyed_scan_counts_repeats_once_and_summarizes_only_split_keys(spark):
+    from eventlens.operators.ordered import KeyedRanges
+    rng = random.Random(5)
+    # Most rows have one key; some times lie before 1970 or far ahead.
+    data = [("hot", rng.randrange(0, 1 << 31), i, i % 7) for i in range(600)] + [("hot", t, 1, 5) for t in (-9, 1 << 31, 1 << 40)]
+    data += [(f"k{i % 90}", rng.randrange(0, 1 << 31), i, 3) for i in range(300)]
+    rows_with_repeats = data + data[::3] + data[::9] + [(None, 4, 4, 4)]
+    df = spark.createDataFrame(rows_with_repeats, "k string, t long, id long, v long")
+    kr = KeyedRanges(df, ["k"], ["t", "id"], "t", ranges=12, filled=True)
+    assert kr.df.where("k = 'hot'").select("_range").distinct().count() >= 6
+    assert kr.df.where(kr._cut).select("k").distinct().count() < 20
+    out = kr.done(kr.scan(seq="seq", sums={"run": "v"}, maxima={"mx": F.col("v")}, lag=["v"], lead=["t"], repeats=False))
+    expected = []
+    for key in {d[0] for d in data}:
+        ordered = sorted((t, i, v) for k, t, i, v in data if k == key)
+        for n, (t, i, v) in enumerate(ordered):
+            values = [x[2] for x in ordered[:n + 1]]
+            expected.append((key, t, i, v, n + 1, sum(values), max(values), values[-2] if n else None,
+                             ordered[n + 1][0] if n + 1 < len(ordered) else None))
+    got = out.select("k", "t", "id", "v", "seq", "run", "mx", "prev_v", "next_t").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
 def test_csv_messages_round_trip_and_time_labels(spark):
     from eventlens.functions.codec import decode, encode
     from eventlens.functions.time import hour_of_day, time_label, to_event_time, utc_date
