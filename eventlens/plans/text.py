first_seen_words: first places are found without sorting every word

Symptom: first_seen_words spilled 1471 MB to disk over 0.5 GB of documents.
Evidence: The least pair of document and position has no fixed size, so Spark sorted every word of every text before it kept one row per word. A task held up to 386 MB for this.
Fix: Document and position form one decimal number, whose least value Spark keeps in a hash table with one entry per word.
Effect: at 1 GB of input CPU 731 -> 489 s, shuffle 0.40 -> 0.41 GB, spill 1.93 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 64 -> 45 s, peak JVM execution memory of a task 805 -> 201 MB; at 6 GB of input CPU 3584 -> 2056 s, shuffle 2.02 -> 2.14 GB, spill 11.53 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 95 -> 64 s, peak JVM execution memory of a task 805 -> 235 MB; with hot keys, at 1 GB of input CPU 239 -> 191 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 369 -> 84 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +34,23 @@ def word_count_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(counts, [F.col("word_count").desc(), F.col("word")], 3).select("rank", "word", "word_count")
 
 
+#: Positions in a text are below this number.
+POSITIONS = 1 << 31
+
+
 def first_occurrences(docs: DataFrame, text: str = "text", doc: str = "doc_id") -> DataFrame:
-    """Each word's first occurrence in document order: document and 1-based position."""
-    exploded = docs.select(doc, F.posexplode(words(F.col(text))).alias("_pos", "word"))
-    firsts = exploded.groupBy("word").agg(F.min(F.struct(F.col(doc), F.col("_pos"))).alias("_first"))
-    return firsts.select("word", F.col(f"_first.{doc}").alias(doc),
-                         (F.col("_first._pos") + 1).cast("long").alias("position"))
+    """Each word's first occurrence in document order: document, an integer, and 1-based position.
+
+    A place is one number, document before position, since the least of values
+    of fixed size is found without sorting the words. A missing document
+    number comes before all others.
+    """
+    start = F.coalesce(F.col(doc).cast("decimal(20)"), F.lit(Decimal(-(1 << 63) - 1))) * POSITIONS
+    exploded = docs.select(start.alias("_start"), F.posexplode(words(F.col(text))).alias("_pos", "word"))
+    firsts = exploded.groupBy("word").agg(F.min(F.col("_start") + F.col("_pos")).alias("_place"))
+    position = F.pmod("_place", F.lit(POSITIONS))
+    return firsts.select("word", ((F.col("_place") - position) / POSITIONS).try_cast(docs.schema[doc].dataType).alias(doc),
+                         (position + 1).cast("long").alias("position"))
 
 
 def first_seen_words(spark: SparkSession, data_dir: str) -> DataFrame:

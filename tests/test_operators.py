@@ -69,6 +69,20 @@ def test_words_split_on_space_and_line_breaks_only(spark):
         ("a", 3, 2), ("a\tb", 1, 1), ("c", 1, 2), ("d", 1, 3)]
 
 
+def test_first_occurrences_need_no_sort(spark):
+    low, high = -(1 << 63), (1 << 63) - 1
+    df = spark.createDataFrame([(high, "z y"), (7, "b a b"), (7, "a c b"), (low, "d c"), (-1, "e d"), (0, "e f"), (5, ""), (5, None)],
+                               "doc_id long, text string")
+    found = first_occurrences(df)
+    assert dict(found.dtypes) == {"word": "string", "doc_id": "bigint", "position": "bigint"}
+    assert rows(found, "word", "doc_id", "position") == [
+        ("a", 7, 1), ("b", 7, 1), ("c", low, 2), ("d", low, 1), ("e", -1, 1), ("f", 0, 2), ("y", high, 2), ("z", high, 1)]
+    assert "Sort" not in found._jdf.queryExecution().toString()
+    # Documents without a number come first.
+    unnumbered = first_occurrences(df.union(spark.createDataFrame([(None, "g z")], df.schema))).where("word IN ('g', 'z')")
+    assert rows(unnumbered, "word", "doc_id", "position") == [("g", None, 1), ("z", None, 2)]
+
+
 def test_percent_rounds_half_to_even(spark):
     df = spark.createDataFrame([(1, 32), (3, 160), (1, 160), (212, 1000), (1, 3), (2, 3), (5, 5)], "n long, d long")
     got = [r[0] for r in df.select(percent_half_even(F.col("n"), F.col("d"))).collect()]
